@@ -17,13 +17,13 @@ DAU_COLUMNS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs", "log_dat
 HOURS = [f"{h:02d}" for h in range(24)]
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The row with the smallest ``order`` tuple per key.
+def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """The first row per key by ``order`` (column names sort ascending, or sort Columns).
 
     ``row_number() == 1`` plans a partial group limit before the shuffle, so each map task
     sends at most one row per key: a hot key costs no more than any other.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() if isinstance(c, str) else c for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import json
 import math
@@ -34,12 +35,23 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=True))
     if isinstance(v, dict):
         return json.dumps({str(k): _norm(x) for k, x in sorted(v.items(), key=lambda kv: str(kv[0]))}, sort_keys=True)
     if isinstance(v, (list, tuple)):
         return json.dumps([_norm(x) for x in v])
     if hasattr(v, "asDict"):
         return _norm(v.asDict(recursive=True))
+    if isinstance(v, str) and v[:1] in "{[":
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
