@@ -42,7 +42,7 @@ def cdc_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return CF.kept_entries(_binlog(spark, data_dir))
 
 
-_KEPT_SQL = """
+KEPT_ENTRIES_SQL = """
 kept AS (
   SELECT DISTINCT seq, executed_at, after_rows FROM binlog_entries
   WHERE database = 'shop' AND table_name = 'order_info' AND entry_type = 'ROWDATA' AND event_type = 'INSERT'
@@ -52,7 +52,7 @@ msgs AS (
   FROM kept, generate_series(1, len(after_rows)) AS t(pos)
 )"""
 
-CDC_FILTER_SQL = f"WITH {_KEPT_SQL} SELECT seq, executed_at, CAST(len(after_rows) AS INTEGER) AS n_rows FROM kept"
+CDC_FILTER_SQL = f"WITH {KEPT_ENTRIES_SQL} SELECT seq, executed_at, CAST(len(after_rows) AS INTEGER) AS n_rows FROM kept"
 
 
 def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return CF.order_messages(_binlog(spark, data_dir))
 
 
-CDC_FLATTEN_SQL = f"WITH {_KEPT_SQL} SELECT seq, pos, columns FROM msgs"
+CDC_FLATTEN_SQL = f"WITH {KEPT_ENTRIES_SQL} SELECT seq, pos, columns FROM msgs"
 
 
 def cdc_row_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def cdc_row_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _JSON_SQL = f"""
-WITH {_KEPT_SQL},
+WITH {KEPT_ENTRIES_SQL},
 cells AS (
   SELECT seq, pos, i, columns[i].name AS name, columns[i].value AS value
   FROM msgs, generate_series(1, len(columns)) AS t(i)
@@ -107,7 +107,7 @@ def _field_sql(name: str) -> str:
     return f"list_filter(columns, lambda c: c.name = '{name}')[-1].value AS {name}"
 
 
-_FIELDS_SQL = f"""
+ORDER_ROWS_SQL = f"""
 fields AS (SELECT seq, pos, {', '.join(_field_sql(f) for f in O.ORDER_FIELDS)} FROM msgs),
 parsed AS (
   SELECT * REPLACE (TRY_CAST(total_amount AS DECIMAL(16,2)) AS total_amount) FROM fields
@@ -125,7 +125,7 @@ orders AS (
   ) WHERE rn = 1
 )"""
 
-ORDER_PARSE_SQL = f"WITH {_KEPT_SQL}, {_FIELDS_SQL} SELECT seq, pos, {', '.join(O.ORDER_FIELDS)} FROM parsed"
+ORDER_PARSE_SQL = f"WITH {KEPT_ENTRIES_SQL}, {ORDER_ROWS_SQL} SELECT seq, pos, {', '.join(O.ORDER_FIELDS)} FROM parsed"
 
 
 def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_REJECTS_SQL = f"""
-{_JSON_SQL}, {_FIELDS_SQL.split('parsed AS')[0].rstrip().rstrip(',')}
+{_JSON_SQL}, {ORDER_ROWS_SQL.split('parsed AS')[0].rstrip().rstrip(',')}
 SELECT f.seq, f.pos,
        CASE WHEN f.id IS NULL OR f.id = '' THEN 'no_key' ELSE 'no_time' END AS reason, o.value
 FROM fields f JOIN objects o ON o.seq = f.seq AND o.pos = f.pos
@@ -154,7 +154,7 @@ def order_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_DATE_HOUR_SQL = f"""
-WITH {_KEPT_SQL}, {_FIELDS_SQL}
+WITH {KEPT_ENTRIES_SQL}, {ORDER_ROWS_SQL}
 SELECT seq, pos, create_time, split_part(create_time, ' ', 1) AS create_date,
        split_part(substr(create_time, strpos(create_time, ' ') + 1), ':', 1) AS create_hour
 FROM fields WHERE strpos(create_time, ' ') > 0
@@ -168,7 +168,7 @@ def order_mask_phone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_MASK_PHONE_SQL = f"""
-WITH {_KEPT_SQL}, {_FIELDS_SQL}
+WITH {KEPT_ENTRIES_SQL}, {ORDER_ROWS_SQL}
 SELECT seq, pos, substr(consignee_tel, 1, 4) || '*******' AS consignee_tel FROM fields
 """
 
@@ -178,7 +178,7 @@ def order_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_table(spark, data_dir)
 
 
-ORDER_TABLE_REBUILD_SQL = f"WITH {_KEPT_SQL}, {_FIELDS_SQL} SELECT * FROM orders"
+ORDER_TABLE_REBUILD_SQL = f"WITH {KEPT_ENTRIES_SQL}, {ORDER_ROWS_SQL} SELECT * FROM orders"
 
 
 def gmv_total(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
@@ -187,7 +187,7 @@ def gmv_total(spark: SparkSession, data_dir: str, date: str | None = None) -> Da
 
 
 GMV_TOTAL_SQL = f"""
-WITH {_KEPT_SQL}, {_FIELDS_SQL}
+WITH {KEPT_ENTRIES_SQL}, {ORDER_ROWS_SQL}
 SELECT create_date, CAST(sum(total_amount) AS DOUBLE) AS amount FROM orders GROUP BY create_date
 """
 
@@ -198,7 +198,7 @@ def gmv_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GMV_HOURLY_SQL = f"""
-WITH {_KEPT_SQL}, {_FIELDS_SQL}
+WITH {KEPT_ENTRIES_SQL}, {ORDER_ROWS_SQL}
 SELECT create_date, create_hour, CAST(sum(total_amount) AS DOUBLE) AS amount FROM orders GROUP BY ALL
 """
 
@@ -219,7 +219,7 @@ def sales_by_province(spark: SparkSession, data_dir: str, date: str | None = Non
 
 
 SALES_BY_PROVINCE_SQL = f"""
-WITH {_KEPT_SQL}, {_FIELDS_SQL}
+WITH {KEPT_ENTRIES_SQL}, {ORDER_ROWS_SQL}
 SELECT p.id AS province_id, p.name, count(o.id) AS orders,
        coalesce(CAST(sum(o.total_amount) AS DOUBLE), 0.0) AS amount
 FROM base_province p LEFT JOIN orders o ON o.province_id = CAST(p.id AS VARCHAR)

@@ -45,7 +45,7 @@ def _norm(v):
         return _norm(v.asDict(recursive=True))
     if isinstance(v, str) and v[:1] in "{[":
         try:
-            return json.dumps(json.loads(v), sort_keys=True)
+            return json.dumps(_json_numbers(json.loads(v)), sort_keys=True)
         except ValueError:
             return v
     if isinstance(v, datetime.datetime):
@@ -57,6 +57,16 @@ def _norm(v):
     return v
 
 
+def _json_numbers(x):
+    if isinstance(x, bool) or x is None or isinstance(x, str):
+        return x
+    if isinstance(x, (int, float)):
+        return round(float(x), 6)
+    if isinstance(x, list):
+        return [_json_numbers(i) for i in x]
+    return {k: _json_numbers(i) for k, i in x.items()}
+
+
 def _rows(records):
     out = [tuple(_norm(x) for x in r) for r in records]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
