@@ -7,12 +7,15 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
 def wall_clock(epoch_ms: Column, tz: str = "UTC") -> Column:
     """Local wall-clock time (timestamp_ntz) of an instant given in epoch milliseconds."""
-    utc = F.timestamp_add("MILLISECOND", epoch_ms, _EPOCH)
+    utc = F.timestamp_add("MILLISECOND", epoch_ms, _epoch())
     if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
