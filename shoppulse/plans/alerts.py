@@ -14,7 +14,7 @@ def event_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return AL.window_counts(AL.window_rows(actions(spark, data_dir)))
 
 
-_WINDOWS_SQL = f"""
+ALERT_WINDOWS_SQL = f"""
 WITH {VALID_ACTIONS_SQL},
 win AS (SELECT a.*, (a.ts // 5000) * 5000 - k * 5000 AS window_start FROM actions a, range(6) t(k)),
 groups AS (
@@ -39,7 +39,7 @@ coll AS (
 ),
 alerts AS (SELECT mid, window_start, window_end, uids, item_ids, events FROM coll WHERE len(uids) >= 3)"""
 
-EVENT_SLIDING_WINDOW_SQL = f"""{_WINDOWS_SQL}
+EVENT_SLIDING_WINDOW_SQL = f"""{ALERT_WINDOWS_SQL}
 SELECT mid, window_start, window_start + 30000 AS window_end, count(*) AS n_events,
        count(DISTINCT uid) + max(CASE WHEN uid IS NULL THEN 1 ELSE 0 END) AS n_accounts
 FROM win GROUP BY mid, window_start
@@ -51,7 +51,7 @@ def events_until_click(spark: SparkSession, data_dir: str) -> DataFrame:
     return AL.until_click(AL.window_groups(AL.window_rows(actions(spark, data_dir))))
 
 
-EVENTS_UNTIL_CLICK_SQL = f"""{_WINDOWS_SQL}
+EVENTS_UNTIL_CLICK_SQL = f"""{ALERT_WINDOWS_SQL}
 SELECT mid, window_start, CAST(len(prefix) AS INTEGER) AS n_kept, cpos > 0 AS clicked,
        list_transform(prefix, lambda e: e.evid) AS events
 FROM pre
@@ -64,7 +64,7 @@ def alert_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("mid", "window_start", "uids", "item_ids", "events")
 
 
-ALERT_COLLECT_SQL = f"{_WINDOWS_SQL} SELECT mid, window_start, uids, item_ids, events FROM coll"
+ALERT_COLLECT_SQL = f"{ALERT_WINDOWS_SQL} SELECT mid, window_start, uids, item_ids, events FROM coll"
 
 
 def alert_filter(spark: SparkSession, data_dir: str, min_accounts: int = AL.MIN_ACCOUNTS) -> DataFrame:
@@ -72,7 +72,7 @@ def alert_filter(spark: SparkSession, data_dir: str, min_accounts: int = AL.MIN_
     return AL.alerts(actions(spark, data_dir), min_accounts)
 
 
-ALERT_FILTER_SQL = f"{_WINDOWS_SQL} SELECT * FROM alerts"
+ALERT_FILTER_SQL = f"{ALERT_WINDOWS_SQL} SELECT * FROM alerts"
 
 
 def coupon_alert_strict(spark: SparkSession, data_dir: str, min_accounts: int = AL.MIN_ACCOUNTS) -> DataFrame:
@@ -80,7 +80,7 @@ def coupon_alert_strict(spark: SparkSession, data_dir: str, min_accounts: int =
     return AL.strict_rule(AL.collect(AL.window_groups(AL.window_rows(actions(spark, data_dir)))), min_accounts)
 
 
-COUPON_ALERT_STRICT_SQL = f"""{_WINDOWS_SQL}
+COUPON_ALERT_STRICT_SQL = f"""{ALERT_WINDOWS_SQL}
 SELECT mid, window_start, window_end, uids, item_ids, events FROM coll WHERE len(uids) >= 3 AND NOT clicked
 """
 
@@ -121,7 +121,7 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return AL.preview(AL.alerts(actions(spark, data_dir)))
 
 
-STREAM_PREVIEW_SQL = f"""{_WINDOWS_SQL}
+STREAM_PREVIEW_SQL = f"""{ALERT_WINDOWS_SQL}
 SELECT window_end, CAST(rank AS INTEGER) AS rank, mid, CAST(len(uids) AS INTEGER) AS n_accounts FROM (
   SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY mid) AS rank FROM alerts
 ) WHERE rank <= 10
@@ -133,7 +133,7 @@ def alert_device_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return AL.device_summary(AL.alerts(actions(spark, data_dir)))
 
 
-ALERT_DEVICE_SUMMARY_SQL = f"""{_WINDOWS_SQL},
+ALERT_DEVICE_SUMMARY_SQL = f"""{ALERT_WINDOWS_SQL},
 dated AS (SELECT *, strftime(make_timestamp(window_end * 1000), '%Y-%m-%d') AS alert_date FROM alerts),
 acc AS (SELECT alert_date, mid, count(DISTINCT u) AS accounts FROM (SELECT alert_date, mid, unnest(uids) AS u FROM dated)
         GROUP BY ALL)
