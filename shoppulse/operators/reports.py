@@ -107,3 +107,20 @@ def day_over_day(daily: DataFrame) -> DataFrame:
     pct = F.when(F.col("previous").isNotNull() & (F.col("previous") != 0),
                  F.lit(100.0) * (F.col("value") - F.col("previous")) / F.col("previous"))
     return out.withColumn("pct", pct)
+
+
+def dashboard_payloads(dau: DataFrame, orders: DataFrame, date: str, yesterday: str) -> DataFrame:
+    """The dashboard's three payload rows (total, dau, order_amount) from a DAU table and an order
+    table. New devices are counted from the DAU rows: a device's earliest DAU row is its first
+    start ever."""
+    from shoppulse.operators import activity as A
+    from shoppulse.operators import orders as O
+    dau_day = A.dau_total(dau, date).select(F.col("dau").alias("value"))
+    first = A.first_seen(dau, "mid")
+    new_day = first.where(F.col("log_date") == date).agg(F.count(F.lit(1)).alias("value"))
+    revenue_day = O.gmv_total(orders, date).select(F.col("amount").alias("value"))
+    total = tiles_json(tiles(dau_day, new_day, revenue_day))
+    dau_maps = hour_map(A.dau_hourly(dau), "dau", "log_date", "log_hour", "dau")
+    gmv_maps = hour_map(O.gmv_hourly(orders), "order_amount", "create_date", "create_hour", "amount")
+    return (total.unionByName(day_pair_json(dau_maps, "dau", date, yesterday))
+            .unionByName(day_pair_json(gmv_maps, "order_amount", date, yesterday)))

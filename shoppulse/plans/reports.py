@@ -99,12 +99,8 @@ FROM gmv_hourly WHERE value IS NOT NULL GROUP BY day
 
 def report_json(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
     """The dashboard's JSON payloads of a date: the tiles, and today/yesterday hour maps per metric."""
-    raw, dau, orders, day, yesterday = _inputs(spark, data_dir, date)
-    total = R.tiles_json(_tiles(raw, dau, orders, day))
-    dau_maps = R.hour_map(A.dau_hourly(dau), "dau", "log_date", "log_hour", "dau")
-    gmv_maps = R.hour_map(O.gmv_hourly(orders), "order_amount", "create_date", "create_hour", "amount")
-    return (total.unionByName(R.day_pair_json(dau_maps, "dau", day, yesterday))
-            .unionByName(R.day_pair_json(gmv_maps, "order_amount", day, yesterday)))
+    _, dau, orders, day, yesterday = _inputs(spark, data_dir, date)
+    return R.dashboard_payloads(dau, orders, day, yesterday)
 
 
 REPORT_JSON_SQL = f"""{_REPORT_BASE_SQL},

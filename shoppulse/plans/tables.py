@@ -43,7 +43,7 @@ def seen_set_append(spark: SparkSession, data_dir: str, target: str | None = Non
     """Append every valid start's (log_date, mid) to an empty seen set and read the set back."""
     root = _target(spark, target, "seen_set")
     T.append_seen(spark, starts(spark, data_dir, dedup=False), f"{root}/seen")
-    return spark.read.parquet(f"{root}/seen").select("log_date", "mid")
+    return T.read_stored(spark, f"{root}/seen", "seen").select("log_date", "mid")
 
 
 SEEN_SET_APPEND_SQL = f"WITH {VALID_STARTS_SQL} SELECT DISTINCT log_date, mid FROM starts"
@@ -55,7 +55,7 @@ def seen_set_scan(spark: SparkSession, data_dir: str, date: str | None = None,
     root = _target(spark, target, "seen_set")
     s = starts(spark, data_dir, dedup=False)
     T.append_seen(spark, s, f"{root}/seen")
-    day = date or latest_value(spark.read.parquet(f"{root}/seen"), "log_date")
+    day = date or latest_value(T.read_stored(spark, f"{root}/seen", "seen"), "log_date")
     return T.read_seen(spark, f"{root}/seen", day)
 
 
@@ -69,7 +69,7 @@ def serving_scan(spark: SparkSession, data_dir: str, date: str | None = None,
     """Store the DAU table, then read one date from it (default: the latest), pruning the rest."""
     root = _target(spark, target, "serving")
     T.write_dau(A.dau_rows(starts(spark, data_dir, dedup=False)), f"{root}/dau")
-    table = spark.read.parquet(f"{root}/dau")
+    table = T.read_stored(spark, f"{root}/dau", "dau")
     day = date or latest_value(table, "log_date")
     return T.read_dau(spark, f"{root}/dau", day)
 

@@ -37,10 +37,40 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+# Declared schemas of the stored tables, partition columns included, so that reading a table
+# back never infers a type from folder names (a date-like or numeric text stays text).
+_ORDER_TEXT = ("id string, province_id string, consignee string, order_comment string, consignee_tel string, "
+               "order_status string, payment_way string, user_id string, img_url string, "
+               "total_amount decimal(16,2), expire_time string, delivery_address string, create_time string, "
+               "operate_time string, tracking_no string, parent_order_id string, out_trade_no string, "
+               "trade_body string")
+_ALERT_FIELDS = ("mid string, window_start bigint, window_end bigint, uids array<string>, "
+                 "item_ids array<string>, events array<string>")
+STORED_SCHEMAS = {
+    "dau": ("mid string, uid string, appid string, area string, os string, ch string, type string, "
+            "vs string, log_hour string, ts bigint, log_date string"),
+    "dau_stream": ("mid string, uid string, appid string, area string, os string, ch string, type string, "
+                   "vs string, log_hour string, ts bigint, log_date string, batch_id bigint"),
+    "seen": "mid string, log_date string",
+    "orders": f"{_ORDER_TEXT}, create_hour string, seq bigint, pos int, create_date string",
+    "alerts": f"{_ALERT_FIELDS}, alert_date string",
+    "alerts_stream": f"{_ALERT_FIELDS}, batch_id bigint",
+    "preview": "window_end bigint, rank int, mid string, n_accounts int, batch_id bigint",
+    "late": "seq bigint, mid string, ts bigint, window_start bigint, watermark bigint, batch_id bigint",
+    "progress": "max_ts bigint, batch_id bigint",
+    "rejects": "seq bigint, reason string, value string, batch_id bigint",
+    "order_rejects": "seq bigint, pos int, reason string, value string, batch_id bigint",
+    "live_dau": "dau bigint, log_date string",
+    "gmv_hourly": "create_hour string, amount double, create_date string",
+    "topics": "post_id bigint, value string, topic string",
+    "archive": "value string, log_date string",
+}
+
+
+def read_stored(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """A stored table read with its declared schema."""
+    reader = spark.read.schema(STORED_SCHEMAS[kind])
+    return reader.text(path) if kind == "archive" else reader.parquet(path)
 
 
 # --- DAU table and seen set -------------------------------------------------------------------
@@ -56,7 +86,7 @@ def write_dau(dau: DataFrame, path: str) -> None:
 
 def read_dau(spark: SparkSession, path: str, date: str | None = None) -> DataFrame:
     """The DAU table (11 columns); with ``date``, only that partition is read."""
-    t = spark.read.parquet(path)
+    t = read_stored(spark, path, "dau")
     if date is not None:
         t = t.where(F.col("log_date") == date)
     return t.select(*DAU_COLUMNS)
@@ -66,7 +96,7 @@ def append_seen(spark: SparkSession, starts: DataFrame, path: str) -> None:
     """Add (log_date, mid) pairs not yet in the seen set; appending the same starts adds nothing."""
     keys = starts.select("log_date", "mid").distinct()
     if path_exists(spark, path):
-        keys = keys.join(spark.read.parquet(path).select("log_date", "mid"), ["log_date", "mid"], "left_anti")
+        keys = keys.join(read_stored(spark, path, "seen").select("log_date", "mid"), ["log_date", "mid"], "left_anti")
     keys.write.mode("append").partitionBy("log_date").parquet(path)
 
 
@@ -77,7 +107,7 @@ def replace_seen(starts: DataFrame, path: str) -> None:
 
 def read_seen(spark: SparkSession, path: str, date: str) -> DataFrame:
     """One day's seen devices (partition pruned)."""
-    return spark.read.parquet(path).where(F.col("log_date") == date).select("mid")
+    return read_stored(spark, path, "seen").where(F.col("log_date") == date).select("mid")
 
 
 # --- Order table ------------------------------------------------------------------------------
@@ -85,31 +115,34 @@ def read_seen(spark: SparkSession, path: str, date: str) -> DataFrame:
 ORDER_VERSION_COLUMNS = ORDER_TABLE_COLUMNS + ["seq", "pos"]
 
 
-def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, staging_root: str) -> None:
+def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, staging_root: str) -> list[str]:
     """Merge order versions into the order table: one row per id, the highest (seq, pos) wins.
 
     Rewrites only the create_date partitions the batch touches: the dates of its rows and the
     dates where its ids are stored now. The merged partitions are staged first, because a job
-    may not overwrite files it is reading.
+    may not overwrite files it is reading. Returns the touched dates (one per calendar day, a
+    short list).
     """
     batch = first_per_key(orders.select(*ORDER_VERSION_COLUMNS), ["id"],
                           [F.col("seq").desc(), F.col("pos").desc()])
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*ORDER_VERSION_COLUMNS)
+        stored = read_stored(spark, path, "orders").select(*ORDER_VERSION_COLUMNS)
         moved_from = stored.join(batch.select("id"), "id", "left_semi").select("create_date")
         touched = batch.select("create_date").union(moved_from).distinct()
+        dates = [r["create_date"] for r in touched.collect()]
         affected = stored.join(touched, "create_date", "left_semi")
         merged = first_per_key(affected.unionByName(batch), ["id"], [F.col("seq").desc(), F.col("pos").desc()])
         stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex}"
         merged.write.partitionBy("create_date").parquet(stage)
-        overwrite_partitions(spark.read.parquet(stage).select(*ORDER_VERSION_COLUMNS), path, ["create_date"])
+        overwrite_partitions(read_stored(spark, stage, "orders").select(*ORDER_VERSION_COLUMNS), path, ["create_date"])
         remove_own(spark, stage)
-    else:
-        overwrite_partitions(batch, path, ["create_date"])
+        return dates
+    overwrite_partitions(batch, path, ["create_date"])
+    return [r["create_date"] for r in read_stored(spark, path, "orders").select("create_date").distinct().collect()]
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ORDER_TABLE_COLUMNS)
+    return read_stored(spark, path, "orders").select(*ORDER_TABLE_COLUMNS)
 
 
 # --- Alerts, archive, topics ------------------------------------------------------------------
@@ -121,7 +154,7 @@ def write_alerts(alerts: DataFrame, path: str) -> None:
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("alert_date", "mid", "window_start", "window_end", "uids",
+    return read_stored(spark, path, "alerts").select("alert_date", "mid", "window_start", "window_end", "uids",
                                            "item_ids", "events")
 
 
@@ -132,7 +165,7 @@ def archive_logs(accepted: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    t = spark.read.text(path)
+    t = read_stored(spark, path, "archive")
     return t.select("log_date", F.substring_index("value", "\t", 1).cast("bigint").alias("post_id"),
                     F.expr("substring(value, instr(value, '\t') + 1)").alias("value"))
 
@@ -143,4 +176,4 @@ def publish_topics(accepted: DataFrame, path: str) -> None:
 
 
 def read_topics(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("topic", "post_id", "value")
+    return read_stored(spark, path, "topics").select("topic", "post_id", "value")

@@ -2,6 +2,7 @@
 
 from shoppulse.sources.tables import (
     TABLE_SCHEMAS,
+    read_stream_input,
     read_stream_table,
     read_table,
     table_path,

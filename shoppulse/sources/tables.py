@@ -60,14 +60,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_stream_table(spark: SparkSession, path: str, name: str,
+def read_stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a folder of Parquet files holding rows of table ``name``.
+    """Streaming read of the Parquet files of table ``name`` in ``folder``.
 
-    New files dropped into the folder are picked up by later micro-batches; the source's
-    offsets live in the query checkpoint, so a restart resumes after the last committed file.
+    ``file_glob`` restricts the files taken (for a folder shared by several tables). New files
+    dropped into the folder are picked up by later micro-batches; the source's offsets live in
+    the query checkpoint, so a restart resumes after the last committed file.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
+
+
+def read_stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a data folder read as a stream (``<name>.parquet`` files only)."""
+    return read_stream_table(spark, data_dir, name, file_glob=f"{name}.parquet")
