@@ -64,7 +64,7 @@ def row_json(columns: Column) -> Column:
 
 def column_value(columns: Column, name: str) -> Column:
     """The value of the last column called ``name``, null when there is none."""
-    return F.element_at(F.filter(columns, lambda c: c["name"] == name), -1)["value"]
+    return F.try_element_at(F.filter(columns, lambda c: c["name"] == name), F.lit(-1))["value"]
 
 
 def order_messages(binlog: DataFrame, dedup: bool = True) -> DataFrame:

@@ -52,7 +52,7 @@ msgs AS (
   FROM kept, generate_series(1, len(after_rows)) AS t(pos)
 )"""
 
-CDC_FILTER_SQL = f"WITH {KEPT_ENTRIES_SQL} SELECT seq, executed_at, CAST(len(after_rows) AS INTEGER) AS n_rows FROM kept"
+CDC_FILTER_SQL = f"WITH {KEPT_ENTRIES_SQL} SELECT seq, executed_at, CAST(coalesce(len(after_rows), 0) AS INTEGER) AS n_rows FROM kept"
 
 
 def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
