@@ -61,11 +61,27 @@ def process_late(batch: DataFrame, batch_id: int, root: str, delay_ms: int = AL.
         acts.unpersist()
 
 
+# With several stateful operators allowed, Spark filters late rows against the watermark of the
+# previous micro-batch. The alert rule judges each action against the watermark in force for its
+# own batch, which is Spark's single-operator behaviour; a query copies the session settings when
+# it starts, so the setting is pinned for the alert query alone.
+_LATE_FILTER_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
 def start_alert_stream(msgs: DataFrame, root: str, trigger: dict | None = None):
     """Start the alert query and the late-action query; returns both."""
     trig = trigger or {"processingTime": "5 seconds"}
-    alerts_q = start(windowed_actions(msgs), lambda df, bid: process_windows(df, bid, root),
-                     f"{root}/checkpoint/alerts", trig)
+    spark = msgs.sparkSession
+    previous = spark.conf.get(_LATE_FILTER_CONF, None)
+    spark.conf.set(_LATE_FILTER_CONF, "false")
+    try:
+        alerts_q = start(windowed_actions(msgs), lambda df, bid: process_windows(df, bid, root),
+                         f"{root}/checkpoint/alerts", trig)
+    finally:
+        if previous is None:
+            spark.conf.unset(_LATE_FILTER_CONF)
+        else:
+            spark.conf.set(_LATE_FILTER_CONF, previous)
     late_q = start(msgs, lambda df, bid: process_late(df, bid, root), f"{root}/checkpoint/late", trig)
     return alerts_q, late_q
 
