@@ -52,9 +52,14 @@ def window_counts(win: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
 
 
 def window_groups(win: DataFrame, order_cols=("ts", "seq")) -> DataFrame:
-    """Per (mid, window_start): ``evs``, the window's actions sorted by ``order_cols``."""
+    """Per (mid, window_start): ``evs``, the window's actions sorted by ``order_cols``.
+
+    A message re-delivered under the same seq is an exact copy, so copies collapse here and the
+    actions need no separate dedup shuffle.
+    """
     fields = [F.col(c) for c in order_cols] + [F.col("evid"), F.col("uid"), F.col("itemid")]
-    return win.groupBy("mid", "window_start").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("evs"))
+    evs = F.array_sort(F.array_distinct(F.collect_list(F.struct(*fields))))
+    return win.groupBy("mid", "window_start").agg(evs.alias("evs"))
 
 
 def click_position(evs: Column) -> Column:

@@ -46,10 +46,12 @@ def route(variant: Column) -> Column:
 
 def accepted_logs(posts: DataFrame) -> DataFrame:
     """Accepted posts: post_id, topic, ts (receive time), log_date (UTC), value (stamped JSON)."""
-    ok = checked(posts).where(F.col("valid"))
     ms = epoch_ms(F.col("received_at"))
-    return ok.select("post_id", route(F.col("_v")).alias("topic"), ms.alias("ts"),
-                     day_text(ms).alias("log_date"), stamped_value(F.col("_v"), ms).alias("value"))
+    row = F.struct(F.col("post_id"), route(F.col("_v")).alias("topic"), ms.alias("ts"),
+                   day_text(ms).alias("log_date"), stamped_value(F.col("_v"), ms).alias("value"))
+    # A generator drops rejected posts, so the body is parsed once for the check and the fields.
+    kept = checked(posts).select(F.explode(F.when(F.col("valid"), F.array(row))).alias("_r"))
+    return kept.select("_r.*")
 
 
 def rejected_posts(posts: DataFrame) -> DataFrame:

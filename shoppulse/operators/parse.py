@@ -26,26 +26,30 @@ ACTION_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "type", "evid", "pgi
 REJECT_COLUMNS = ["seq", "reason", "value"]
 
 
-def _checked(msgs: DataFrame) -> DataFrame:
-    """Adds the parsed variant ``_v`` and the reject ``reason`` (null for a valid message)."""
-    v = J.parse_variant(F.col("value"))
-    with_v = msgs.withColumn("_v", v)
-    reason = (
-        F.when(~J.is_object_text(F.col("value"), F.col("_v")) | F.col("_v").isNull(), F.lit("bad_json"))
-        .when(F.coalesce(J.field_kind(F.col("_v"), "mid"), F.lit("")) != "STRING", F.lit("no_key"))
-        .when(F.coalesce(J.field_kind(F.col("_v"), "ts"), F.lit("")) != "BIGINT", F.lit("no_time"))
+def _reason(text, variant):
+    """The first failing reason of a message, null for a valid one."""
+    return (
+        F.when(~J.is_object_text(text, variant) | variant.isNull(), F.lit("bad_json"))
+        .when(F.coalesce(J.field_kind(variant, "mid"), F.lit("")) != "STRING", F.lit("no_key"))
+        .when(F.coalesce(J.field_kind(variant, "ts"), F.lit("")) != "BIGINT", F.lit("no_time"))
     )
-    return with_v.withColumn("reason", reason)
 
 
 def _typed(msgs: DataFrame, fields: list[str], tz: str, dedup: bool, with_arrival: bool) -> DataFrame:
-    checked = _checked(msgs).where(F.col("reason").isNull())
+    """Valid rows with typed fields, parsing each message once.
+
+    Validity and fields come from one projection over the parsed variant; the generator that
+    drops invalid rows keeps the optimizer from copying the parse into a separate filter.
+    """
+    parsed = msgs.select("seq", "value", "kafka_ts", J.parse_variant(F.col("value")).alias("_v"))
+    v = F.col("_v")
     cols = [F.col("seq")]
-    cols += [J.field_text(F.col("_v"), f).alias(f) for f in fields]
-    cols.append(J.field_long(F.col("_v"), "ts").alias("ts"))
+    cols += [J.field_text(v, f).alias(f) for f in fields]
+    cols.append(J.field_long(v, "ts").alias("ts"))
     if with_arrival:
         cols.append(epoch_ms(F.col("kafka_ts")).alias("kafka_ms"))
-    rows = checked.select(*cols)
+    valid = _reason(F.col("value"), v).isNull()
+    rows = parsed.select(F.explode(F.when(valid, F.array(F.struct(*cols)))).alias("_r")).select("_r.*")
     rows = rows.withColumn("log_date", day_text(F.col("ts"), tz)).withColumn("log_hour", hour_text(F.col("ts"), tz))
     if dedup:
         rows = rows.dropDuplicates(["seq"])
@@ -64,5 +68,7 @@ def parse_actions(msgs: DataFrame, tz: str = "UTC", dedup: bool = True, with_arr
 
 def rejects(msgs: DataFrame) -> DataFrame:
     """One row per distinct seq whose message is not valid: seq, reason, value as received."""
-    bad = _checked(msgs).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    checked = msgs.withColumn("_v", J.parse_variant(F.col("value")))
+    bad = checked.withColumn("reason", _reason(F.col("value"), F.col("_v"))).where(
+        F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     return bad.dropDuplicates(["seq"])

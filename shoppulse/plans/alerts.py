@@ -48,7 +48,7 @@ FROM win GROUP BY mid, window_start
 
 def events_until_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device window: the actions up to and including the first clickItem."""
-    return AL.until_click(AL.window_groups(AL.window_rows(actions(spark, data_dir))))
+    return AL.until_click(AL.window_groups(AL.window_rows(actions(spark, data_dir, dedup=False))))
 
 
 EVENTS_UNTIL_CLICK_SQL = f"""{ALERT_WINDOWS_SQL}
@@ -60,7 +60,7 @@ FROM pre
 
 def alert_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device window: distinct coupon accounts and items of the prefix, and its actions."""
-    c = AL.collect(AL.window_groups(AL.window_rows(actions(spark, data_dir))))
+    c = AL.collect(AL.window_groups(AL.window_rows(actions(spark, data_dir, dedup=False))))
     return c.select("mid", "window_start", "uids", "item_ids", "events")
 
 
@@ -69,7 +69,7 @@ ALERT_COLLECT_SQL = f"{ALERT_WINDOWS_SQL} SELECT mid, window_start, uids, item_i
 
 def alert_filter(spark: SparkSession, data_dir: str, min_accounts: int = AL.MIN_ACCOUNTS) -> DataFrame:
     """Default rule: at least ``min_accounts`` coupon accounts before the first click."""
-    return AL.alerts(actions(spark, data_dir), min_accounts)
+    return AL.alerts(actions(spark, data_dir, dedup=False), min_accounts)
 
 
 ALERT_FILTER_SQL = f"{ALERT_WINDOWS_SQL} SELECT * FROM alerts"
@@ -77,7 +77,8 @@ ALERT_FILTER_SQL = f"{ALERT_WINDOWS_SQL} SELECT * FROM alerts"
 
 def coupon_alert_strict(spark: SparkSession, data_dir: str, min_accounts: int = AL.MIN_ACCOUNTS) -> DataFrame:
     """Strict rule: enough coupon accounts and no click anywhere in the window."""
-    return AL.strict_rule(AL.collect(AL.window_groups(AL.window_rows(actions(spark, data_dir)))), min_accounts)
+    return AL.strict_rule(AL.collect(AL.window_groups(AL.window_rows(actions(spark, data_dir, dedup=False)))),
+                          min_accounts)
 
 
 COUPON_ALERT_STRICT_SQL = f"""{ALERT_WINDOWS_SQL}
@@ -106,7 +107,7 @@ SELECT seq, mid, ts, window_start, watermark FROM bw WHERE window_start + 30000
 
 def coupon_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts as the 5 s micro-batch stream with a 10 s watermark emits them in append mode."""
-    return AL.stream_alerts(actions(spark, data_dir, with_arrival=True))
+    return AL.stream_alerts(actions(spark, data_dir, dedup=False, with_arrival=True))
 
 
 COUPON_ALERT_STREAM_SQL = ALERT_FILTER_SQL.replace(
@@ -118,7 +119,7 @@ COUPON_ALERT_STREAM_SQL = ALERT_FILTER_SQL.replace(
 
 def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 10 alerts by device of every window end, for a live check."""
-    return AL.preview(AL.alerts(actions(spark, data_dir)))
+    return AL.preview(AL.alerts(actions(spark, data_dir, dedup=False)))
 
 
 STREAM_PREVIEW_SQL = f"""{ALERT_WINDOWS_SQL}
@@ -130,7 +131,7 @@ SELECT window_end, CAST(rank AS INTEGER) AS rank, mid, CAST(len(uids) AS INTEGER
 
 def alert_device_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and day: alerts fired and distinct accounts claiming coupons in them."""
-    return AL.device_summary(AL.alerts(actions(spark, data_dir)))
+    return AL.device_summary(AL.alerts(actions(spark, data_dir, dedup=False)))
 
 
 ALERT_DEVICE_SUMMARY_SQL = f"""{ALERT_WINDOWS_SQL},
@@ -145,7 +146,7 @@ FROM dated d LEFT JOIN acc USING (alert_date, mid) GROUP BY d.alert_date, d.mid
 
 def coupon_alert_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts over 30 s windows of arrival time, actions in arrival order."""
-    return AL.arrival_alerts(actions(spark, data_dir, with_arrival=True))
+    return AL.arrival_alerts(actions(spark, data_dir, dedup=False, with_arrival=True))
 
 
 COUPON_ALERT_ARRIVAL_SQL = (

@@ -121,7 +121,7 @@ ORDER_UPSERT_SQL = (f"WITH {PO.KEPT_ENTRIES_SQL}, {PO.ORDER_ROWS_SQL} "
 def alert_sink(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the default-rule alerts partitioned by alert date and read them back."""
     root = _target(spark, target, "alert_sink")
-    T.write_alerts(AL.alerts(actions(spark, data_dir)), f"{root}/alerts")
+    T.write_alerts(AL.alerts(actions(spark, data_dir, dedup=False)), f"{root}/alerts")
     return T.read_alerts(spark, f"{root}/alerts")
 
 
