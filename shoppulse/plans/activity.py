@@ -132,9 +132,9 @@ FROM days d, hours h LEFT JOIN hourly x ON x.log_date = d.log_date AND x.log_hou
 
 def dau_hours_compare(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
     """Devices newly active in each hour of ``date`` (default: the latest day) against the day before."""
-    dau = _dau(spark, data_dir)
-    day, yesterday = resolve_day(date, dau, "log_date")
-    return A.dau_hours_compare(dau, day, yesterday)
+    raw = starts(spark, data_dir, dedup=False)
+    day, yesterday = resolve_day(date, raw, "log_date")
+    return A.dau_hours_compare(A.dau_rows(raw), day, yesterday)
 
 
 DAU_HOURS_COMPARE_SQL = f"""
@@ -275,9 +275,9 @@ FROM j GROUP BY batch_start
 
 def report_days(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
     """DAU rows of the report date and the day before, labelled today or yesterday."""
-    dau = _dau(spark, data_dir)
-    day, yesterday = resolve_day(date, dau, "log_date")
-    return A.report_days(dau, day, yesterday)
+    raw = starts(spark, data_dir, dedup=False)
+    day, yesterday = resolve_day(date, raw, "log_date")
+    return A.report_days(A.dau_rows(raw), day, yesterday)
 
 
 REPORT_DAYS_SQL = f"""

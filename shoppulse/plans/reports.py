@@ -17,14 +17,14 @@ from shoppulse.plans.orders import KEPT_ENTRIES_SQL, ORDER_ROWS_SQL, orders_tabl
 
 def _inputs(spark: SparkSession, data_dir: str, date: str | None):
     raw = starts(spark, data_dir, dedup=False)
-    dau = A.dau_rows(raw)
-    day, yesterday = resolve_day(date, dau, "log_date")
-    return raw, dau, orders_table(spark, data_dir), day, yesterday
+    day, yesterday = resolve_day(date, raw, "log_date")
+    return raw, A.dau_rows(raw), orders_table(spark, data_dir), day, yesterday
 
 
-def _tiles(raw: DataFrame, dau: DataFrame, orders: DataFrame, day: str) -> DataFrame:
+def _tiles(dau: DataFrame, orders: DataFrame, day: str) -> DataFrame:
+    """A device's earliest DAU row is its first start ever, so new devices come from the DAU rows."""
     dau_day = A.dau_total(dau, day).select(F.col("dau").alias("value"))
-    first = A.first_seen(raw, "mid")
+    first = A.first_seen(dau, "mid")
     new_day = first.where(F.col("log_date") == day).agg(F.count(F.lit(1)).alias("value"))
     revenue_day = O.gmv_total(orders, day).select(F.col("amount").alias("value"))
     return R.tiles(dau_day, new_day, revenue_day)
@@ -32,8 +32,8 @@ def _tiles(raw: DataFrame, dau: DataFrame, orders: DataFrame, day: str) -> DataF
 
 def realtime_total(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
     """The three dashboard tiles of a date: DAU, new devices, revenue (null without orders)."""
-    raw, dau, orders, day, _ = _inputs(spark, data_dir, date)
-    return _tiles(raw, dau, orders, day)
+    _, dau, orders, day, _ = _inputs(spark, data_dir, date)
+    return _tiles(dau, orders, day)
 
 
 _REPORT_BASE_SQL = f"""
