@@ -29,20 +29,29 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, tz: str = "UTC",
                   interval_ms: int = ARRIVAL_INTERVAL_MS) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
+    first = None
     try:
         bad = parse.rejects(batch).withColumn("batch_id", F.lit(batch_id))
         overwrite_partitions(bad, f"{root}/rejects", ["batch_id"])
         rows = parse.parse_starts(batch, tz, dedup=False, with_arrival=True)
         rows = rows.withColumn("_arrival", interval_start(F.col("kafka_ms"), interval_ms))
-        fresh = first_per_key(rows, ["log_date", "mid"], ["_arrival", "ts", "seq"])
+        first = first_per_key(rows, ["log_date", "mid"], ["_arrival", "ts", "seq"]).persist()
+        fresh = first
         table = f"{root}/dau"
         if path_exists(spark, table):
-            stored = read_stored(spark, table, "dau_stream").where(F.col("batch_id") < batch_id).select("log_date", "mid")
+            # Only the stored days this batch touches are read (partition pruning): one short
+            # list of dates per batch, so the cost follows those days' DAU, not the history.
+            days = [r["log_date"] for r in first.select("log_date").distinct().collect()]
+            stored = (read_stored(spark, table, "dau_stream")
+                      .where(F.col("log_date").isin(days) & (F.col("batch_id") < batch_id))
+                      .select("log_date", "mid"))
             fresh = fresh.join(stored, ["log_date", "mid"], "left_anti")
         out = fresh.select(*DAU_COLUMNS, F.lit(batch_id).alias("batch_id"))
         overwrite_partitions(out, table, ["log_date", "batch_id"])
     finally:
         batch.unpersist()
+        if first is not None:
+            first.unpersist()
 
 
 def start_dau_stream(msgs: DataFrame, root: str, trigger: dict | None = None, tz: str = "UTC"):

@@ -122,3 +122,12 @@ def test_alert_stream_matches_batch_rule_per_five_second_batch(spark):
     assert C.spark_rows(alert_stream.read_alerts(spark, root)) == C.spark_rows(want)
     assert C.spark_rows(alert_stream.read_late(spark, root)) == C.spark_rows(AL.late_joins(acts))
     assert alert_stream.read_late(spark, root).select("seq").distinct().count() == 4
+
+
+def test_live_dashboard_final_payloads_equal_batch_report(spark, small_dir):
+    import json
+
+    from shoppulse.plans import reports, streams
+    live = {r["kind"]: json.loads(r["payload"]) for r in streams.dashboard_live_refresh(spark, small_dir, 0.5).collect()}
+    batch = {r["kind"]: json.loads(r["payload"]) for r in reports.report_json(spark, small_dir).collect()}
+    assert live == batch
