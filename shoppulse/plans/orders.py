@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shoppulse.functions.masking import mask_phone
 from shoppulse.operators import changefeed as CF
 from shoppulse.operators import orders as O
+from shoppulse.session import job_dir
+from shoppulse.sinks import tables as T
 from shoppulse.sources import read_table
 
 
@@ -173,9 +175,16 @@ SELECT seq, pos, substr(consignee_tel, 1, 4) || '*******' AS consignee_tel FROM
 """
 
 
-def order_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole order table rebuilt in one batch from the full change feed."""
-    return orders_table(spark, data_dir)
+def order_table_rebuild(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild the whole order table in one batch from the full change feed.
+
+    Writes the table (each create_date partition replaced as a unit) and the order rejects under
+    ``target`` (default: a new folder of the checkpoint root), and returns the stored table.
+    """
+    root = target.rstrip("/") if target else job_dir(spark, "order_table")
+    T.write_orders(O.order_table(order_fields(spark, data_dir, dedup=False), keep_version=True), f"{root}/orders")
+    order_rejects(spark, data_dir).write.mode("overwrite").parquet(f"{root}/order_rejects")
+    return T.read_orders(spark, f"{root}/orders")
 
 
 ORDER_TABLE_REBUILD_SQL = f"WITH {KEPT_ENTRIES_SQL}, {ORDER_ROWS_SQL} SELECT * FROM orders"

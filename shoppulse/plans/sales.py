@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from shoppulse.operators import sales as S
 from shoppulse.plans.common import latest_value
 from shoppulse.plans.orders import KEPT_ENTRIES_SQL, ORDER_ROWS_SQL, orders_table
+from shoppulse.session import job_dir
+from shoppulse.sinks import tables as T
 from shoppulse.sources import read_table
 
 
@@ -22,9 +24,15 @@ def _detail(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return detail, orders
 
 
-def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per order line that has an order: order, buyer and product fields."""
-    return _detail(spark, data_dir)[0]
+def sale_detail(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """One wide row per order line that has an order: order, buyer and product fields.
+
+    Writes the sale detail table partitioned by dt under ``target`` (default: a new folder of
+    the checkpoint root) and returns the stored rows.
+    """
+    path = target.rstrip("/") if target else f"{job_dir(spark, 'sale_detail')}/sale_detail"
+    T.write_sale_detail(_detail(spark, data_dir)[0], path)
+    return T.read_sale_detail(spark, path, S.SALE_DETAIL_COLUMNS)
 
 
 _DETAIL_SQL = f"""
@@ -109,7 +117,7 @@ FROM hits GROUP BY 1
 
 def sale_user_sku_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer, product and day: units, distinct orders and amount."""
-    return S.user_sku_daily(sale_detail(spark, data_dir))
+    return S.user_sku_daily(_detail(spark, data_dir)[0])
 
 
 SALE_USER_SKU_DAILY_SQL = f"""{_DETAIL_SQL}

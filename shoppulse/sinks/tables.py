@@ -64,6 +64,9 @@ STORED_SCHEMAS = {
     "gmv_hourly": "create_hour string, amount double, create_date string",
     "topics": "post_id bigint, value string, topic string",
     "archive": "value string, log_date string",
+    "sale_detail": ("order_detail_id string, order_id string, user_id string, sku_id string, user_gender string, "
+                    "user_age int, user_level int, sku_price decimal(16,2), sku_name string, sku_tm_id string, "
+                    "sku_num bigint, dt string"),
 }
 
 
@@ -141,10 +144,23 @@ def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, staging_roo
     return [r["create_date"] for r in read_stored(spark, path, "orders").select("create_date").distinct().collect()]
 
 
+def write_orders(orders: DataFrame, path: str) -> None:
+    """Replace the create_date partitions present in ``orders`` (one row per id, with versions)."""
+    overwrite_partitions(orders.select(*ORDER_VERSION_COLUMNS), path, ["create_date"])
+
+
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path, "orders").select(*ORDER_TABLE_COLUMNS)
 
 
+def write_sale_detail(detail: DataFrame, path: str) -> None:
+    overwrite_partitions(detail, path, ["dt"])
+
+
+def read_sale_detail(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    return read_stored(spark, path, "sale_detail").select(*columns)
+
+
 # --- Alerts, archive, topics ------------------------------------------------------------------
 
 def write_alerts(alerts: DataFrame, path: str) -> None:

@@ -6,9 +6,10 @@ watermark passes its end. An action joins a window only while the window's end i
 watermark of its micro-batch (the largest event time of earlier batches minus the delay).
 Re-delivered copies of a message are identical and are removed inside each window.
 
-A second query over the same source reports the (action, window) pairs dropped as late: it
-keeps, per micro-batch, the largest event time seen, and judges each action against the
-watermark in force for its batch. Both queries write through replay-safe partition overwrites.
+A second query over the same source quarantines messages that cannot become actions and
+reports the (action, window) pairs dropped as late: it keeps, per micro-batch, the largest
+event time seen, and judges each action against the watermark in force for its batch. Both
+queries write through replay-safe partition overwrites.
 """
 
 from __future__ import annotations
@@ -43,8 +44,11 @@ def process_windows(batch: DataFrame, batch_id: int, root: str, min_accounts: in
 
 def process_late(batch: DataFrame, batch_id: int, root: str, delay_ms: int = AL.WATERMARK_DELAY_MS) -> None:
     spark = batch.sparkSession
+    batch = batch.persist()
     acts = parse.parse_actions(batch, dedup=False).dropDuplicates(["seq"]).persist()
     try:
+        bad = parse.rejects(batch).withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(bad, f"{root}/rejects", ["batch_id"])
         progress = f"{root}/progress"
         mark = None
         if path_exists(spark, progress):
@@ -59,6 +63,7 @@ def process_late(batch: DataFrame, batch_id: int, root: str, delay_ms: int = AL.
         overwrite_partitions(seen.withColumn("batch_id", F.lit(batch_id)), progress, ["batch_id"])
     finally:
         acts.unpersist()
+        batch.unpersist()
 
 
 # With several stateful operators allowed, Spark filters late rows against the watermark of the
@@ -101,5 +106,9 @@ def read_late(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, f"{root}/late", "late").select("seq", "mid", "ts", "window_start", "watermark")
 
 
+def read_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return read_stored(spark, f"{root}/rejects", "rejects").select(*parse.REJECT_COLUMNS).dropDuplicates(["seq"])
+
+
 def read_preview(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, f"{root}/preview", "preview").select("batch_id", "window_end", "rank", "mid", "n_accounts")

@@ -25,6 +25,9 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, live_revenue: bool
     try:
         fields = msgs.select("seq", "pos", CF.row_json(F.col("columns")).alias("value"),
                              *[CF.column_value(F.col("columns"), f).alias(f) for f in O.ORDER_FIELDS])
+        # Publish every order message (one JSON object per inserted row) to the order topic.
+        overwrite_partitions(fields.select("seq", "pos", "value", F.lit(batch_id).alias("batch_id")),
+                             f"{root}/order_topic", ["batch_id"])
         bad = (fields.withColumn("reason", O.reject_reason(fields)).where(F.col("reason").isNotNull())
                .select("seq", "pos", "reason", "value", F.lit(batch_id).alias("batch_id")))
         overwrite_partitions(bad, f"{root}/order_rejects", ["batch_id"])
@@ -55,5 +58,10 @@ def read_live_revenue(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, f"{root}/gmv_hourly", "gmv_hourly").select("create_date", "create_hour", "amount")
 
 
+def read_order_topic(spark: SparkSession, root: str) -> DataFrame:
+    t = spark.read.schema("seq bigint, pos int, value string, batch_id bigint").parquet(f"{root}/order_topic")
+    return t.select("seq", "pos", "value").dropDuplicates(["seq", "pos"])
+
+
 def read_order_rejects(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, f"{root}/order_rejects", "order_rejects").select("seq", "pos", "reason", "value").dropDuplicates(["seq", "pos"])

@@ -131,3 +131,39 @@ def test_live_dashboard_final_payloads_equal_batch_report(spark, small_dir):
     live = {r["kind"]: json.loads(r["payload"]) for r in streams.dashboard_live_refresh(spark, small_dir, 0.5).collect()}
     batch = {r["kind"]: json.loads(r["payload"]) for r in reports.report_json(spark, small_dir).collect()}
     assert live == batch
+
+
+def test_collector_stream_archives_publishes_and_quarantines(spark, small_dir):
+    from shoppulse.operators import collector as CO
+    from shoppulse.streaming import collector_stream
+
+    posts = read_table(spark, small_dir, "log_posts")
+    folder = _files_folder(spark, posts.withColumn("_ms", F.unix_millis("received_at")), "_ms", 3)
+    root = tempfile.mkdtemp(prefix="collector-")
+    collector_stream.run_until_done(read_stream_table(spark, folder, "log_posts", max_files_per_trigger=1), root)
+    accepted = CO.accepted_logs(posts)
+    assert C.spark_rows(collector_stream.read_archive(spark, root)) == C.spark_rows(
+        accepted.select("log_date", "post_id", "value"))
+    assert C.spark_rows(collector_stream.read_topics(spark, root)) == C.spark_rows(
+        accepted.select("topic", "post_id", "value"))
+    rejected = collector_stream.read_rejected(spark, root)
+    assert rejected.count() + accepted.count() == posts.count()
+    before = C.spark_rows(collector_stream.read_archive(spark, root))
+    collector_stream.process_batch(spark.read.parquet(os.path.join(folder, "001.parquet")), 1, root)
+    assert C.spark_rows(collector_stream.read_archive(spark, root)) == before
+
+
+def test_order_stream_publishes_messages_and_alert_stream_quarantines(spark, small_dir):
+    from shoppulse.plans import activity as PA
+    from shoppulse.plans import orders as PO
+
+    entries = read_table(spark, small_dir, "binlog_entries")
+    folder = _files_folder(spark, entries, "seq", 2)
+    root = tempfile.mkdtemp(prefix="orders-topic-")
+    order_stream.run_until_done(read_stream_table(spark, folder, "binlog_entries", max_files_per_trigger=1), root)
+    assert C.spark_rows(order_stream.read_order_topic(spark, root)) == C.spark_rows(PO.order_cdc_capture(spark, small_dir))
+    msgs = read_table(spark, small_dir, "event_msgs")
+    efolder = _files_folder(spark, msgs.withColumn("_ms", F.unix_millis("kafka_ts")), "_ms", 2)
+    aroot = tempfile.mkdtemp(prefix="alerts-rej-")
+    alert_stream.run_until_done(read_stream_table(spark, efolder, "event_msgs", max_files_per_trigger=1), aroot)
+    assert C.spark_rows(alert_stream.read_rejects(spark, aroot)) == C.spark_rows(PA.event_rejects(spark, small_dir))
