@@ -42,13 +42,17 @@ def window_rows(actions: DataFrame, time_col: str = "ts", length_ms: int = WINDO
     return out.where(F.col("window_start") + F.lit(length_ms) > F.col(time_col))
 
 
-def window_counts(win: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
-    """Per (mid, window_start): window_end, actions and distinct accounts (null counts as one)."""
-    return win.groupBy("mid", "window_start").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        (F.count_distinct("uid") + F.max(F.col("uid").isNull().cast("int"))).cast("bigint").alias("n_accounts"),
-    ).select("mid", "window_start", (F.col("window_start") + F.lit(length_ms)).alias("window_end"),
-             "n_events", "n_accounts")
+def window_counts(groups: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
+    """Per (mid, window_start): window_end, actions and distinct accounts (null counts as one).
+
+    Counted from the window's collected actions (copies already removed), so no seq dedup
+    shuffle and no distinct-count expansion is needed.
+    """
+    return groups.select(
+        "mid", "window_start", (F.col("window_start") + F.lit(length_ms)).alias("window_end"),
+        F.size("evs").cast("bigint").alias("n_events"),
+        F.size(F.array_distinct(F.transform("evs", lambda e: e["uid"]))).cast("bigint").alias("n_accounts"),
+    )
 
 
 def window_groups(win: DataFrame, order_cols=("ts", "seq")) -> DataFrame:
