@@ -115,21 +115,25 @@ def alerts(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     return default_rule(collect(window_groups(window_rows(actions))), min_accounts)
 
 
-def batch_watermarks(actions: DataFrame, batch_ms: int = BATCH_MS,
-                     delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+def batch_max_ts(actions: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
+    """Largest event time per arrival batch (``actions`` carries ``kafka_ms``)."""
+    return (actions.withColumn("batch", interval_start(F.col("kafka_ms"), batch_ms))
+            .groupBy("batch").agg(F.max("ts").alias("_max_ts")))
+
+
+def batch_watermarks(per_batch: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Per arrival batch: the watermark in force, the largest ts of earlier batches minus the delay.
 
-    ``actions`` carries ``kafka_ms``. The running maximum walks the batches in time order: one
-    row per non-empty batch, so its size follows the time span, not the data volume.
+    The running maximum walks the batches in time order: one row per non-empty batch, so its
+    size follows the time span, not the data volume.
     """
-    per_batch = (actions.withColumn("batch", interval_start(F.col("kafka_ms"), batch_ms))
-                 .groupBy("batch").agg(F.max("ts").alias("_max_ts")))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.select("batch", (F.max("_max_ts").over(earlier) - F.lit(delay_ms)).alias("watermark"))
 
 
-def with_watermark(actions: DataFrame, batch_ms: int = BATCH_MS, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
-    marks = batch_watermarks(actions, batch_ms, delay_ms)
+def with_watermark(actions: DataFrame, batch_ms: int = BATCH_MS, delay_ms: int = WATERMARK_DELAY_MS,
+                   per_batch: DataFrame | None = None) -> DataFrame:
+    marks = batch_watermarks(per_batch if per_batch is not None else batch_max_ts(actions, batch_ms), delay_ms)
     keyed = actions.withColumn("batch", interval_start(F.col("kafka_ms"), batch_ms))
     return keyed.join(marks, "batch", "left")
 
@@ -148,9 +152,11 @@ def stream_alerts(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS,
                   delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Alerts as the streaming job emits them: late joins dropped, only windows closed by the
     final watermark (largest ts minus the delay)."""
-    win = window_rows(with_watermark(actions, delay_ms=delay_ms)).where(~is_late())
+    per_batch = batch_max_ts(actions)
+    win = window_rows(with_watermark(actions, delay_ms=delay_ms, per_batch=per_batch)).where(~is_late())
     found = default_rule(collect(window_groups(win)), min_accounts)
-    final_mark = actions.select(F.max("ts") - F.lit(delay_ms)).scalar()
+    # The final watermark comes from the per-batch maxima, so it reuses that aggregation.
+    final_mark = per_batch.select(F.max("_max_ts") - F.lit(delay_ms)).scalar()
     return found.where(F.col("window_end") <= final_mark)
 
 

@@ -93,6 +93,20 @@ def read_stream_table(spark: SparkSession, folder: str, name: str, file_glob: st
     return reader.parquet(folder)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a data folder read as a stream (``<name>.parquet`` files only)."""
+    """The table ``name`` of a data folder read as a stream.
+
+    A table stored as a folder of part files is streamed as that folder; a table stored as one
+    file is streamed from the data folder, restricted to that file name.
+    """
+    path = table_path(data_dir, name)
+    if _is_dir(spark, path):
+        return read_stream_table(spark, path, name)
     return read_stream_table(spark, data_dir, name, file_glob=f"{name}.parquet")
