@@ -191,5 +191,15 @@ def publish_topics(accepted: DataFrame, path: str) -> None:
     overwrite_partitions(accepted.select("topic", "post_id", "value"), path, ["topic"])
 
 
+def publish_kafka(accepted: DataFrame, servers: str) -> None:
+    """Send routed logs to Kafka, one record per log to the topic named in its ``topic`` column.
+
+    Needs the Kafka connector on the classpath. Kafka writes are at-least-once: a rerun may
+    repeat records, which the readers' dedup by position absorbs.
+    """
+    (accepted.select(F.col("topic"), F.col("post_id").cast("string").alias("key"), F.col("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", servers).save())
+
+
 def read_topics(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path, "topics").select("topic", "post_id", "value")

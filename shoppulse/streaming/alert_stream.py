@@ -30,7 +30,8 @@ def windowed_actions(msgs: DataFrame, delay: str = "10 seconds") -> DataFrame:
             .agg(F.collect_list(F.struct("ts", "seq", "evid", "uid", "itemid")).alias("evs")))
 
 
-def process_windows(batch: DataFrame, batch_id: int, root: str, min_accounts: int = AL.MIN_ACCOUNTS) -> None:
+def process_windows(batch: DataFrame, batch_id: int, root: str, min_accounts: int = AL.MIN_ACCOUNTS,
+                    show_preview: bool = False) -> None:
     groups = batch.select("mid", F.unix_millis(F.col("window.start")).alias("window_start"),
                           F.array_sort(F.array_distinct("evs")).alias("evs"))
     found = AL.default_rule(AL.collect(groups), min_accounts).persist()
@@ -38,6 +39,9 @@ def process_windows(batch: DataFrame, batch_id: int, root: str, min_accounts: in
         overwrite_partitions(found.withColumn("batch_id", F.lit(batch_id)), f"{root}/alerts", ["batch_id"])
         preview = AL.preview(found).withColumn("batch_id", F.lit(batch_id))
         overwrite_partitions(preview, f"{root}/preview", ["batch_id"])
+        if show_preview:
+            # A live check on the console: the batch's first flagged groups, like a print sink.
+            found.orderBy("window_end", "mid").show(AL.PREVIEW_ROWS, truncate=False)
     finally:
         found.unpersist()
 
@@ -73,14 +77,14 @@ def process_late(batch: DataFrame, batch_id: int, root: str, delay_ms: int = AL.
 _LATE_FILTER_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
-def start_alert_stream(msgs: DataFrame, root: str, trigger: dict | None = None):
+def start_alert_stream(msgs: DataFrame, root: str, trigger: dict | None = None, show_preview: bool = False):
     """Start the alert query and the late-action query; returns both."""
     trig = trigger or {"processingTime": "5 seconds"}
     spark = msgs.sparkSession
     previous = spark.conf.get(_LATE_FILTER_CONF, None)
     spark.conf.set(_LATE_FILTER_CONF, "false")
     try:
-        alerts_q = start(windowed_actions(msgs), lambda df, bid: process_windows(df, bid, root),
+        alerts_q = start(windowed_actions(msgs), lambda df, bid: process_windows(df, bid, root, show_preview=show_preview),
                          f"{root}/checkpoint/alerts", trig)
     finally:
         if previous is None:
