@@ -121,14 +121,25 @@ def batch_max_ts(actions: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
             .groupBy("batch").agg(F.max("ts").alias("_max_ts")))
 
 
+DAY_MS = 86_400_000
+
+
 def batch_watermarks(per_batch: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Per arrival batch: the watermark in force, the largest ts of earlier batches minus the delay.
 
-    The running maximum walks the batches in time order: one row per non-empty batch, so its
-    size follows the time span, not the data volume.
+    The running maximum is taken in two levels so no step orders all batches in one task: within
+    each arrival day (a window partitioned by day), and over the per-day maxima of earlier days
+    (one row per day).
     """
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select("batch", (F.max("_max_ts").over(earlier) - F.lit(delay_ms)).alias("watermark"))
+    days = per_batch.withColumn("_day", F.floor(F.col("batch") / F.lit(DAY_MS)))
+    within = Window.partitionBy("_day").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    in_day = days.withColumn("_prev_in_day", F.max("_max_ts").over(within))
+    day_max = days.groupBy("_day").agg(F.max("_max_ts").alias("_day_max"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    prev_days = day_max.select("_day", F.max("_day_max").over(before).alias("_prev_days"))
+    joined = in_day.join(prev_days, "_day", "left")
+    mark = F.greatest(F.col("_prev_in_day"), F.col("_prev_days")) - F.lit(delay_ms)
+    return joined.select("batch", mark.alias("watermark"))
 
 
 def with_watermark(actions: DataFrame, batch_ms: int = BATCH_MS, delay_ms: int = WATERMARK_DELAY_MS,
