@@ -8,7 +8,7 @@ Re-delivered copies of a message are identical and are removed inside each windo
 
 A second query over the same source quarantines messages that cannot become actions and
 reports the (action, window) pairs dropped as late: it keeps, per micro-batch, the largest
-event time seen, and judges each action against the watermark in force for its batch. Both
+event time seen, and tests each action against the watermark in force for its batch. Both
 queries write through replay-safe partition overwrites.
 """
 
@@ -71,7 +71,7 @@ def process_late(batch: DataFrame, batch_id: int, root: str, delay_ms: int = AL.
 
 
 # With several stateful operators allowed, Spark filters late rows against the watermark of the
-# previous micro-batch. The alert rule judges each action against the watermark in force for its
+# previous micro-batch. The alert rule tests each action against the watermark in force for its
 # own batch, which is Spark's single-operator behaviour; a query copies the session settings when
 # it starts, so the setting is pinned for the alert query alone.
 _LATE_FILTER_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
