@@ -17,6 +17,18 @@ def both_topics(startup: DataFrame, event: DataFrame) -> DataFrame:
     return tag(startup, "startup").unionByName(tag(event, "event"))
 
 
+def stream_both(spark, startup_path: str, event_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Both topics as one stream of (topic, seq, kafka_partition, kafka_ts, value).
+
+    Each topic is a folder of Parquet files read with the declared topic schema; the query
+    checkpoint records which files each source has committed, so a restart resumes after them.
+    """
+    from shoppulse.sources.tables import read_stream_table
+    startup = read_stream_table(spark, startup_path, "startup_msgs", max_files_per_trigger=max_files_per_trigger)
+    event = read_stream_table(spark, event_path, "event_msgs", max_files_per_trigger=max_files_per_trigger)
+    return both_topics(startup, event)
+
+
 def read_kafka(spark, servers: str, topics: list[str], starting: str = "earliest") -> DataFrame:
     """Topics from a Kafka cluster, in the same columns (needs the Kafka connector on the classpath)."""
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)

@@ -167,3 +167,24 @@ def test_order_stream_publishes_messages_and_alert_stream_quarantines(spark, sma
     aroot = tempfile.mkdtemp(prefix="alerts-rej-")
     alert_stream.run_until_done(read_stream_table(spark, efolder, "event_msgs", max_files_per_trigger=1), aroot)
     assert C.spark_rows(alert_stream.read_rejects(spark, aroot)) == C.spark_rows(PA.event_rejects(spark, small_dir))
+
+
+def test_two_topic_stream_resumes_after_restart(spark, small_dir):
+    from shoppulse.sinks.tables import overwrite_partitions
+    from shoppulse.sources.topics import stream_both
+    from shoppulse.streaming.runner import drain, start
+
+    s_msgs = read_table(spark, small_dir, "startup_msgs")
+    e_msgs = read_table(spark, small_dir, "event_msgs")
+    s_dir = _files_folder(spark, s_msgs.withColumn("_ms", F.unix_millis("kafka_ts")), "_ms", 2)
+    e_dir = _files_folder(spark, e_msgs.withColumn("_ms", F.unix_millis("kafka_ts")), "_ms", 2)
+    root = tempfile.mkdtemp(prefix="topics-")
+
+    def sink(df, bid):
+        overwrite_partitions(df.withColumn("batch_id", F.lit(bid)), f"{root}/out", ["batch_id"])
+
+    drain(start(stream_both(spark, s_dir, e_dir, 1), sink, f"{root}/ck"))
+    first = spark.read.parquet(f"{root}/out").count()
+    # A restart with no new files reads nothing again.
+    drain(start(stream_both(spark, s_dir, e_dir, 1), sink, f"{root}/ck"))
+    assert spark.read.parquet(f"{root}/out").count() == first == s_msgs.count() + e_msgs.count()
