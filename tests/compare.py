@@ -6,7 +6,6 @@ import datetime
 import decimal
 import json
 import math
-import os
 
 import duckdb
 
@@ -14,10 +13,6 @@ TABLES = ["startup_msgs", "event_msgs", "log_posts", "binlog_entries", "order_de
           "user_info", "sku_info", "base_province"]
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
