@@ -120,6 +120,22 @@ def new_users(starts: DataFrame, tz: str = "UTC") -> DataFrame:
     return first_seen(starts, "uid", tz).groupBy("log_date").agg(F.count(F.lit(1)).alias("new_users"))
 
 
+def daily_devices(starts: DataFrame) -> DataFrame:
+    """Per (log_date, mid): distinct starts and the earliest ts. One shuffle on the key feeds the
+    day's DAU (rows per date), launches (sum of starts) and first starts ever (min over dates)."""
+    return starts.groupBy("log_date", "mid").agg(F.count_distinct("seq").alias("starts"), F.min("ts").alias("ts"))
+
+
+def daily_tiles(per_device: DataFrame, tz: str = "UTC") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(dau, new devices, launches) per date from ``daily_devices`` rows."""
+    dau = per_device.groupBy("log_date").agg(F.count(F.lit(1)).alias("dau"))
+    launches = per_device.groupBy("log_date").agg(F.sum("starts").cast("bigint").alias("launches"))
+    first = per_device.groupBy("mid").agg(F.min("ts").alias("ts"))
+    new = (first.select(day_text(F.col("ts"), tz).alias("log_date"))
+           .groupBy("log_date").agg(F.count(F.lit(1)).alias("new_devices")))
+    return dau, new, launches
+
+
 def launch_count(starts: DataFrame) -> DataFrame:
     """Valid starts per date before any dedup (input already one row per seq)."""
     return starts.groupBy("log_date").agg(F.count(F.lit(1)).alias("launches"))

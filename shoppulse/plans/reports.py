@@ -119,17 +119,14 @@ SELECT 'order_amount', CAST(json_object('today', coalesce((SELECT m FROM gm, d W
 
 def day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily tile (dau, new_mid, order_amount, launches) against the calendar day before."""
-    raw = starts(spark, data_dir, dedup=False)
-    dau = A.dau_rows(raw)
+    dau, new, launches = A.daily_tiles(A.daily_devices(starts(spark, data_dir, dedup=False)))
     daily = [
-        A.dau_total(dau).select(F.lit("dau").alias("metric"), "log_date", F.col("dau").cast("double").alias("value")),
-        A.new_devices(raw).select(F.lit("new_mid").alias("metric"), "log_date",
-                                  F.col("new_devices").cast("double").alias("value")),
+        dau.select(F.lit("dau").alias("metric"), "log_date", F.col("dau").cast("double").alias("value")),
+        new.select(F.lit("new_mid").alias("metric"), "log_date", F.col("new_devices").cast("double").alias("value")),
         O.gmv_total(orders_table(spark, data_dir)).select(F.lit("order_amount").alias("metric"),
                                                           F.col("create_date").alias("log_date"),
                                                           F.col("amount").alias("value")),
-        A.launch_count(starts(spark, data_dir)).select(F.lit("launches").alias("metric"), "log_date",
-                                                       F.col("launches").cast("double").alias("value")),
+        launches.select(F.lit("launches").alias("metric"), "log_date", F.col("launches").cast("double").alias("value")),
     ]
     union = daily[0]
     for d in daily[1:]:
