@@ -8,8 +8,10 @@ window). From the prefix come the distinct coupon accounts (a null account count
 distinct coupon items, and the list of action names. A click ends the scan but does not cancel
 an alert already earned (the default rule); the strict rule wants no click in the window.
 
-The per-window action list is collected because the alert reports it; its size is bounded by
-one device's activity in one window, and only five narrow fields are carried.
+Only the prefix is ever collected: each window's first click is found with a partial
+aggregation and joined back (adaptive execution splits a hot device's windows), and the actions
+after it are dropped before grouping. A window's action and account counts are plain
+aggregates. Re-delivered copies of a message are identical and collapse inside each prefix.
 """
 
 from __future__ import annotations
@@ -42,28 +44,34 @@ def window_rows(actions: DataFrame, time_col: str = "ts", length_ms: int = WINDO
     return out.where(F.col("window_start") + F.lit(length_ms) > F.col(time_col))
 
 
-def window_counts(groups: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
+def window_counts(win: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
     """Per (mid, window_start): window_end, actions and distinct accounts (null counts as one).
 
-    Counted from the window's collected actions (copies already removed), so no seq dedup
-    shuffle and no distinct-count expansion is needed.
+    Counted with aggregates that never hold a window's actions in memory; counting distinct
+    seq also ignores re-delivered copies.
     """
-    return groups.select(
-        "mid", "window_start", (F.col("window_start") + F.lit(length_ms)).alias("window_end"),
-        F.size("evs").cast("bigint").alias("n_events"),
-        F.size(F.array_distinct(F.transform("evs", lambda e: e["uid"]))).cast("bigint").alias("n_accounts"),
-    )
+    return win.groupBy("mid", "window_start").agg(
+        F.count_distinct("seq").alias("n_events"),
+        (F.count_distinct("uid") + F.max(F.col("uid").isNull().cast("int"))).cast("bigint").alias("n_accounts"),
+    ).select("mid", "window_start", (F.col("window_start") + F.lit(length_ms)).alias("window_end"),
+             "n_events", "n_accounts")
 
 
 def window_groups(win: DataFrame, order_cols=("ts", "seq")) -> DataFrame:
-    """Per (mid, window_start): ``evs``, the window's actions sorted by ``order_cols``.
+    """Per (mid, window_start): ``evs``, the window's prefix sorted by ``order_cols``, and
+    ``clicked``.
 
-    A message re-delivered under the same seq is an exact copy, so copies collapse here and the
-    actions need no separate dedup shuffle.
+    The first click per window comes from a partial aggregation; joining it back keeps the
+    actions up to and including it, so the collected list is the prefix only.
     """
+    key = F.struct(*[F.col(c) for c in order_cols])
+    clicks = (win.where(F.col("evid") == CLICK).groupBy("mid", "window_start")
+              .agg(F.min(key).alias("_click")))
+    kept = (win.join(clicks, ["mid", "window_start"], "left")
+            .where(F.col("_click").isNull() | (key <= F.col("_click"))))
     fields = [F.col(c) for c in order_cols] + [F.col("evid"), F.col("uid"), F.col("itemid")]
     evs = F.array_sort(F.array_distinct(F.collect_list(F.struct(*fields))))
-    return win.groupBy("mid", "window_start").agg(evs.alias("evs"))
+    return kept.groupBy("mid", "window_start").agg(evs.alias("evs"), F.max(F.col("_click").isNotNull()).alias("clicked"))
 
 
 def click_position(evs: Column) -> Column:
@@ -79,8 +87,7 @@ def prefix(evs: Column) -> Column:
 def until_click(groups: DataFrame) -> DataFrame:
     """Per window: n_kept, clicked, and the prefix evids (repeats and nulls kept)."""
     pre = prefix(F.col("evs"))
-    return groups.select("mid", "window_start", F.size(pre).alias("n_kept"),
-                         (click_position(F.col("evs")) > 0).alias("clicked"),
+    return groups.select("mid", "window_start", F.size(pre).alias("n_kept"), "clicked",
                          F.transform(pre, lambda e: e["evid"]).alias("events"))
 
 
@@ -98,7 +105,7 @@ def collect(groups: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
         _distinct_sorted(F.transform(coupons, lambda e: e["uid"])).alias("uids"),
         _distinct_sorted(F.transform(coupons, lambda e: e["itemid"])).alias("item_ids"),
         F.transform(pre, lambda e: e["evid"]).alias("events"),
-        (click_position(F.col("evs")) > 0).alias("clicked"),
+        "clicked",
     )
 
 

@@ -11,7 +11,7 @@ from shoppulse.plans.common import VALID_ACTIONS_SQL, actions
 
 def event_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and 30 s window sliding by 5 s: actions and distinct accounts."""
-    return AL.window_counts(AL.window_groups(AL.window_rows(actions(spark, data_dir, dedup=False))))
+    return AL.window_counts(AL.window_rows(actions(spark, data_dir, dedup=False)))
 
 
 ALERT_WINDOWS_SQL = f"""

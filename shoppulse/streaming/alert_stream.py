@@ -32,8 +32,9 @@ def windowed_actions(msgs: DataFrame, delay: str = "10 seconds") -> DataFrame:
 
 def process_windows(batch: DataFrame, batch_id: int, root: str, min_accounts: int = AL.MIN_ACCOUNTS,
                     show_preview: bool = False) -> None:
-    groups = batch.select("mid", F.unix_millis(F.col("window.start")).alias("window_start"),
-                          F.array_sort(F.array_distinct("evs")).alias("evs"))
+    evs = F.array_sort(F.array_distinct("evs"))
+    groups = batch.select("mid", F.unix_millis(F.col("window.start")).alias("window_start"), evs.alias("evs"),
+                          (AL.click_position(evs) > 0).alias("clicked"))
     found = AL.default_rule(AL.collect(groups), min_accounts).persist()
     try:
         overwrite_partitions(found.withColumn("batch_id", F.lit(batch_id)), f"{root}/alerts", ["batch_id"])
