@@ -57,23 +57,37 @@ def window_counts(win: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
              "n_events", "n_accounts")
 
 
-def window_groups(win: DataFrame, order_cols=("ts", "seq")) -> DataFrame:
+def window_groups(win: DataFrame, order_cols=("ts", "seq"), min_coupons: int = 0) -> DataFrame:
     """Per (mid, window_start): ``evs``, the window's prefix sorted by ``order_cols``, and
     ``clicked``.
 
     The first click per window comes from a partial aggregation; joining it back keeps the
-    actions up to and including it, so the collected list is the prefix only.
+    actions up to and including it, so the collected list is the prefix only. With
+    ``min_coupons``, only windows holding at least that many coupon actions are kept (a window
+    with fewer cannot reach that many coupon accounts); the candidate set is usually small
+    enough for adaptive execution to broadcast, so other windows are dropped before any shuffle.
     """
     key = F.struct(*[F.col(c) for c in order_cols])
-    clicks = (win.where(F.col("evid") == CLICK).groupBy("mid", "window_start")
-              .agg(F.min(key).alias("_click")))
-    kept = (win.join(clicks, ["mid", "window_start"], "left")
+    marks = win.where(F.col("evid").isin(CLICK, COUPON) if min_coupons else (F.col("evid") == CLICK))
+    summary = marks.groupBy("mid", "window_start").agg(
+        F.min(F.when(F.col("evid") == CLICK, key)).alias("_click"),
+        F.count_if(F.col("evid") == COUPON).alias("_n"))
+    if min_coupons:
+        summary, how = summary.where(F.col("_n") >= min_coupons), "inner"
+    else:
+        how = "left"
+    kept = (win.join(summary.drop("_n"), ["mid", "window_start"], how)
             .where(F.col("_click").isNull() | (key <= F.col("_click"))))
     fields = [F.col(c) for c in order_cols] + [F.col("evid"), F.col("uid"), F.col("itemid")]
     evs = F.array_sort(F.array_distinct(F.collect_list(F.struct(*fields))))
     return kept.groupBy("mid", "window_start").agg(evs.alias("evs"), F.max(F.col("_click").isNotNull()).alias("clicked"))
 
 
+def rule_groups(win: DataFrame, order_cols=("ts", "seq"), min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """Prefix groups of the windows that can still alert under ``min_accounts``."""
+    return window_groups(win, order_cols, min_coupons=min_accounts)
+
+
 def click_position(evs: Column) -> Column:
     """1-based position of the first exact 'clickItem', 0 when there is none."""
     return F.array_position(F.transform(evs, lambda e: e["evid"]), CLICK)
@@ -119,7 +133,7 @@ def strict_rule(collected: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataF
 
 def alerts(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Default-rule alerts over event-time windows."""
-    return default_rule(collect(window_groups(window_rows(actions))), min_accounts)
+    return default_rule(collect(rule_groups(window_rows(actions), min_accounts=min_accounts)), min_accounts)
 
 
 def batch_max_ts(actions: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
@@ -172,7 +186,7 @@ def stream_alerts(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS,
     final watermark (largest ts minus the delay)."""
     per_batch = batch_max_ts(actions)
     win = window_rows(with_watermark(actions, delay_ms=delay_ms, per_batch=per_batch)).where(~is_late())
-    found = default_rule(collect(window_groups(win)), min_accounts)
+    found = default_rule(collect(rule_groups(win, min_accounts=min_accounts)), min_accounts)
     # The final watermark comes from the per-batch maxima, so it reuses that aggregation.
     final_mark = per_batch.select(F.max("_max_ts") - F.lit(delay_ms)).scalar()
     return found.where(F.col("window_end") <= final_mark)
@@ -181,7 +195,7 @@ def stream_alerts(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS,
 def arrival_alerts(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Alerts over windows of arrival time, actions ordered by (arrival, seq)."""
     win = window_rows(actions, time_col="kafka_ms")
-    return default_rule(collect(window_groups(win, ("kafka_ms", "seq"))), min_accounts)
+    return default_rule(collect(rule_groups(win, ("kafka_ms", "seq"), min_accounts)), min_accounts)
 
 
 def preview(alert_rows: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

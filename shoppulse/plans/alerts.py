@@ -77,8 +77,8 @@ ALERT_FILTER_SQL = f"{ALERT_WINDOWS_SQL} SELECT * FROM alerts"
 
 def coupon_alert_strict(spark: SparkSession, data_dir: str, min_accounts: int = AL.MIN_ACCOUNTS) -> DataFrame:
     """Strict rule: enough coupon accounts and no click anywhere in the window."""
-    return AL.strict_rule(AL.collect(AL.window_groups(AL.window_rows(actions(spark, data_dir, dedup=False)))),
-                          min_accounts)
+    win = AL.window_rows(actions(spark, data_dir, dedup=False))
+    return AL.strict_rule(AL.collect(AL.rule_groups(win, min_accounts=min_accounts)), min_accounts)
 
 
 COUPON_ALERT_STRICT_SQL = f"""{ALERT_WINDOWS_SQL}
