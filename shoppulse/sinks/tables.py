@@ -116,6 +116,9 @@ def read_seen(spark: SparkSession, path: str, date: str) -> DataFrame:
 # --- Order table ------------------------------------------------------------------------------
 
 ORDER_VERSION_COLUMNS = ORDER_TABLE_COLUMNS + ["seq", "pos"]
+# Stored column types of the order table, without the create_date partition column.
+_ORDER_VERSION_TYPES = [(c, "decimal(16,2)" if c == "total_amount" else "string")
+                        for c in ORDER_TABLE_COLUMNS if c != "create_date"] + [("seq", "bigint"), ("pos", "int")]
 
 
 def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, staging_root: str) -> list[str]:
@@ -129,7 +132,7 @@ def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, staging_roo
     batch = first_per_key(orders.select(*ORDER_VERSION_COLUMNS), ["id"],
                           [F.col("seq").desc(), F.col("pos").desc()])
     if path_exists(spark, path):
-        stored = read_stored(spark, path, "orders").select(*ORDER_VERSION_COLUMNS)
+        stored = read_stored(spark, path, "orders").where(F.col("id").isNotNull()).select(*ORDER_VERSION_COLUMNS)
         moved_from = stored.join(batch.select("id"), "id", "left_semi").select("create_date")
         touched = batch.select("create_date").union(moved_from).distinct()
         dates = [r["create_date"] for r in touched.collect()]
@@ -137,6 +140,14 @@ def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, staging_roo
         merged = first_per_key(affected.unionByName(batch), ["id"], [F.col("seq").desc(), F.col("pos").desc()])
         stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex}"
         merged.write.partitionBy("create_date").parquet(stage)
+        present = {r["create_date"] for r in read_stored(spark, stage, "orders").select("create_date").distinct().collect()}
+        emptied = [d for d in dates if d not in present]
+        if emptied:
+            # A date whose last order moved away gets one tombstone row (null id), so the
+            # partition overwrite replaces the stale row; readers skip null ids.
+            tomb = spark.createDataFrame([(d,) for d in emptied], "create_date string")
+            tomb.select(*[F.lit(None).cast(t).alias(c) for c, t in _ORDER_VERSION_TYPES], "create_date") \
+                .write.mode("append").partitionBy("create_date").parquet(stage)
         overwrite_partitions(read_stored(spark, stage, "orders").select(*ORDER_VERSION_COLUMNS), path, ["create_date"])
         remove_own(spark, stage)
         return dates
@@ -150,7 +161,7 @@ def write_orders(orders: DataFrame, path: str) -> None:
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path, "orders").select(*ORDER_TABLE_COLUMNS)
+    return read_stored(spark, path, "orders").where(F.col("id").isNotNull()).select(*ORDER_TABLE_COLUMNS)
 
 
 def write_sale_detail(detail: DataFrame, path: str) -> None:

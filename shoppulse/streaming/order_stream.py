@@ -35,7 +35,15 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, live_revenue: bool
         touched = upsert_orders(spark, rows, f"{root}/orders", f"{root}/staging")
         if live_revenue and touched:
             days = read_orders(spark, f"{root}/orders").where(F.col("create_date").isin(touched))
-            overwrite_partitions(O.gmv_hourly(days), f"{root}/gmv_hourly", ["create_date"])
+            revenue = O.gmv_hourly(days).persist()
+            present = {r["create_date"] for r in revenue.select("create_date").distinct().collect()}
+            # A touched date left without orders gets a tombstone row (null hour), so its old
+            # revenue partition is replaced; readers skip null hours.
+            gone = spark.createDataFrame([(d,) for d in touched if d not in present], "create_date string")
+            tombs = gone.select("create_date", F.lit(None).cast("string").alias("create_hour"),
+                                F.lit(None).cast("double").alias("amount"))
+            overwrite_partitions(revenue.unionByName(tombs), f"{root}/gmv_hourly", ["create_date"])
+            revenue.unpersist()
     finally:
         msgs.unpersist()
 
@@ -55,7 +63,8 @@ def read_order_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_live_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return read_stored(spark, f"{root}/gmv_hourly", "gmv_hourly").select("create_date", "create_hour", "amount")
+    t = read_stored(spark, f"{root}/gmv_hourly", "gmv_hourly").where(F.col("create_hour").isNotNull())
+    return t.select("create_date", "create_hour", "amount")
 
 
 def read_order_topic(spark: SparkSession, root: str) -> DataFrame:

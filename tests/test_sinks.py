@@ -52,3 +52,21 @@ def test_upsert_in_seq_order_batches_equals_one_upsert(spark, small_dir):
     assert C.spark_rows(T.read_orders(spark, f"{two}/orders")) == want
     assert len(want) == len({r[0] for r in want})
     assert read_table(spark, small_dir, "binlog_entries").count() > 0
+
+
+def test_reinsert_on_another_date_leaves_no_stale_row(spark):
+    # Made-up orders: id 1 is the only order of 2024-03-04, then re-inserted on 2024-03-05.
+    from tests.helpers import binlog, order_row
+    from shoppulse.operators import changefeed as CF
+
+    def rows(entries):
+        return O.clean_orders(O.parse_orders(O.order_fields(CF.order_messages(binlog(spark, entries)))))
+
+    root = tempfile.mkdtemp(prefix="moved-")
+    T.upsert_orders(spark, rows([(2, "shop", "order_info", "ROWDATA", "INSERT",
+                                  [order_row("1", created="2024-03-04 10:00:00")])]), f"{root}/orders", root)
+    T.upsert_orders(spark, rows([(4, "shop", "order_info", "ROWDATA", "INSERT",
+                                  [order_row("1", amount="9.00", created="2024-03-05 11:00:00"),
+                                   order_row("2", created="2024-03-05 12:00:00")])]), f"{root}/orders", root)
+    got = sorted((r["id"], r["create_date"], str(r["total_amount"])) for r in T.read_orders(spark, f"{root}/orders").collect())
+    assert got == [("1", "2024-03-05", "9.00"), ("2", "2024-03-05", "12.50")]
