@@ -225,3 +225,28 @@ def test_pages_are_disjoint_and_cover_all_hits(spark):
     assert seen == sorted(seen) and len(seen) == len(set(seen)) == 37
     with pytest.raises(ValueError):
         S.page(hits, 0, 7)
+
+
+def test_reports_reject_unknown_metric_and_bad_date(spark, small_dir):
+    from shoppulse.plans import reports, sales
+
+    with pytest.raises(ValueError):
+        reports.realtime_hours(spark, small_dir, date="2024-03-05", metrics=("dau", "visits"))
+    with pytest.raises(ValueError):
+        reports.realtime_hours(spark, small_dir, date="2024-13-40")
+    with pytest.raises(ValueError):
+        reports.realtime_total(spark, small_dir, date="yesterday")
+    with pytest.raises(ValueError):
+        sales.sale_page(spark, small_dir, size=25)
+
+
+def test_report_for_a_date_without_data(spark, small_dir):
+    from shoppulse.plans import reports
+
+    tiles = reports.realtime_total(spark, small_dir, date="2001-01-01").orderBy("pos").collect()
+    assert [(t["id"], t["value"]) for t in tiles] == [("dau", 0.0), ("new_mid", 0.0), ("order_amount", None)]
+    hours = reports.realtime_hours(spark, small_dir, date="2001-01-01").collect()
+    assert len(hours) == 48 and all(h["today"] == 0 and h["yesterday"] == 0 for h in hours)
+    payloads = {r["kind"]: json.loads(r["payload"]) for r in reports.report_json(spark, small_dir, date="2001-01-01").collect()}
+    assert payloads["dau"] == {"today": {}, "yesterday": {}}
+    assert payloads["total"][2] == {"id": "order_amount", "name": "新增交易额", "value": None}
