@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 
 def _epoch() -> Column:
-    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    # Text to timestamp_ntz involves no zone; a Python datetime literal would be shifted by the
+    # session zone on its way to timestamp_ntz.
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_clock(epoch_ms: Column, tz: str = "UTC") -> Column:

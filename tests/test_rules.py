@@ -95,10 +95,25 @@ def test_zone_parameter(spark):
 
 def test_zone_ignores_session_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        r = spark.range(1).select(day_text(F.lit(1551715200000)).alias("d")).first()
-        assert r["d"] == "2019-03-04"
+        for session_zone in ("America/Los_Angeles", "Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            ms = F.lit(1551715200000)
+            r = spark.range(1).select(day_text(ms).alias("d"), hour_text(ms).alias("h"),
+                                      hour_text(ms, "Asia/Shanghai").alias("h8")).first()
+            assert (r["d"], r["h"], r["h8"]) == ("2019-03-04", "16", "00"), session_zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_jobs_ignore_session_zone(spark, small_dir):
+    from shoppulse.plans import activity
+    from tests import compare as C
+    old = spark.conf.get("spark.sql.session.timeZone")
+    want = C.spark_rows(activity.dau_first_start(spark, small_dir))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert C.spark_rows(activity.dau_first_start(spark, small_dir)) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
