@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.timefields import day_text, interval_start
 
+# Rule parameters: 30 s windows sliding by 5 s, three distinct coupon accounts, a 10 s watermark
+# over 5 s arrival batches, the action names the rule reads, and ten preview rows per slide.
 WINDOW_MS = 30_000
 SLIDE_MS = 5_000
 MIN_ACCOUNTS = 3
