@@ -38,6 +38,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, tz: str = "UTC",
         first = first_per_key(rows, ["log_date", "mid"], ["_arrival", "ts", "seq"]).persist()
         fresh = first
         table = f"{root}/dau"
+        unseen = rows
         if path_exists(spark, table):
             # Only the stored days this batch touches are read (partition pruning): one short
             # list of dates per batch, so the cost follows those days' DAU, not the history.
@@ -46,8 +47,15 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, tz: str = "UTC",
                       .where(F.col("log_date").isin(days) & (F.col("batch_id") < batch_id))
                       .select("log_date", "mid"))
             fresh = fresh.join(stored, ["log_date", "mid"], "left_anti")
+            unseen = rows.join(stored, ["log_date", "mid"], "left_anti")
         out = fresh.select(*DAU_COLUMNS, F.lit(batch_id).alias("batch_id"))
         overwrite_partitions(out, table, ["log_date", "batch_id"])
+        # The batch's dedup counts: valid starts in, left after the seen set, new device-days.
+        counts = (rows.select(F.lit("incoming").alias("metric"), "seq")
+                  .unionByName(unseen.select(F.lit("after_seen").alias("metric"), "seq"))
+                  .groupBy("metric").agg(F.count_distinct("seq").alias("value"))
+                  .unionByName(out.agg(F.count(F.lit(1)).alias("value")).select(F.lit("after_first").alias("metric"), "value")))
+        overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), f"{root}/batch_counts", ["batch_id"])
     finally:
         batch.unpersist()
         if first is not None:
@@ -64,6 +72,12 @@ def read_dau_table(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, f"{root}/dau", "dau_stream").select(*DAU_COLUMNS)
 
 
+def read_batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch: incoming, after_seen and after_first (one row per batch)."""
+    t = spark.read.schema("metric string, value bigint, batch_id bigint").parquet(f"{root}/batch_counts")
+    return t.groupBy("batch_id").pivot("metric", ["incoming", "after_seen", "after_first"]).agg(F.first("value"))
+
+
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, f"{root}/rejects", "rejects").select(*parse.REJECT_COLUMNS).dropDuplicates(["seq"])
 

@@ -77,6 +77,10 @@ def test_dau_stream_over_many_batches_equals_batch_rule(spark, small_dir):
     dau_stream.process_batch(batch0, 0, root)
     assert C.spark_rows(dau_stream.read_dau_table(spark, root)) == before
     assert dau_stream.read_rejects(spark, root).count() == parse.rejects(msgs).count()
+    counts = dau_stream.read_batch_counts(spark, root).collect()
+    assert all(c["incoming"] >= c["after_seen"] >= c["after_first"] for c in counts)
+    assert sum(c["after_first"] for c in counts) == len(before)
+    assert sum(c["incoming"] for c in counts) == parse.parse_starts(msgs).count()
 
 
 def test_order_stream_over_many_batches_equals_rebuild(spark, small_dir):
