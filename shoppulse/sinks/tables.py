@@ -134,22 +134,19 @@ def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, staging_roo
     if path_exists(spark, path):
         stored = read_stored(spark, path, "orders").where(F.col("id").isNotNull()).select(*ORDER_VERSION_COLUMNS)
         moved_from = stored.join(batch.select("id"), "id", "left_semi").select("create_date")
-        touched = batch.select("create_date").union(moved_from).distinct()
+        touched = batch.select("create_date").union(moved_from).distinct().persist()
         dates = [r["create_date"] for r in touched.collect()]
         affected = stored.join(touched, "create_date", "left_semi")
         merged = first_per_key(affected.unionByName(batch), ["id"], [F.col("seq").desc(), F.col("pos").desc()])
         stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex}"
-        merged.write.partitionBy("create_date").parquet(stage)
-        present = {r["create_date"] for r in read_stored(spark, stage, "orders").select("create_date").distinct().collect()}
-        emptied = [d for d in dates if d not in present]
-        if emptied:
-            # A date whose last order moved away gets one tombstone row (null id), so the
-            # partition overwrite replaces the stale row; readers skip null ids.
-            tomb = spark.createDataFrame([(d,) for d in emptied], "create_date string")
-            tomb.select(*[F.lit(None).cast(t).alias(c) for c, t in _ORDER_VERSION_TYPES], "create_date") \
-                .write.mode("append").partitionBy("create_date").parquet(stage)
+        # Every touched date also gets one tombstone row (null id): a date whose last order
+        # moved away is then still rewritten, because dynamic overwrite cannot write an empty
+        # partition. Readers skip null ids, and a rewrite keeps at most one tombstone per date.
+        tombs = touched.select(*[F.lit(None).cast(t).alias(c) for c, t in _ORDER_VERSION_TYPES], "create_date")
+        merged.unionByName(tombs).write.partitionBy("create_date").parquet(stage)
         overwrite_partitions(read_stored(spark, stage, "orders").select(*ORDER_VERSION_COLUMNS), path, ["create_date"])
         remove_own(spark, stage)
+        touched.unpersist()
         return dates
     overwrite_partitions(batch, path, ["create_date"])
     return [r["create_date"] for r in read_stored(spark, path, "orders").select("create_date").distinct().collect()]

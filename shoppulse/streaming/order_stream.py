@@ -1,7 +1,9 @@
-"""Streaming order cleaning and live revenue.
+"""Streaming order capture, order cleaning and live revenue.
 
-Each micro-batch of change entries is filtered to order inserts and flattened; orders without
-an id or a usable create_time go to a rejects table; the rest are masked, dated and upserted
+The capture query publishes each inserted order row of the change feed to the order topic as
+one JSON object. The order query runs beside it on the same feed: each micro-batch of change
+entries is filtered to order inserts and flattened; orders without an id or a usable
+create_time go to a rejects table; the rest are masked, dated and upserted
 into the order table by id (the highest (seq, pos) wins). Live revenue per date and hour is
 then recomputed for the dates the batch touched, from the order table, so a re-inserted order
 replaces its earlier amount instead of adding to it. All writes overwrite whole partitions, so
@@ -25,9 +27,6 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, live_revenue: bool
     try:
         fields = msgs.select("seq", "pos", CF.row_json(F.col("columns")).alias("value"),
                              *[CF.column_value(F.col("columns"), f).alias(f) for f in O.ORDER_FIELDS])
-        # Publish every order message (one JSON object per inserted row) to the order topic.
-        overwrite_partitions(fields.select("seq", "pos", "value", F.lit(batch_id).alias("batch_id")),
-                             f"{root}/order_topic", ["batch_id"])
         bad = (fields.withColumn("reason", O.reject_reason(fields)).where(F.col("reason").isNotNull())
                .select("seq", "pos", "reason", "value", F.lit(batch_id).alias("batch_id")))
         overwrite_partitions(bad, f"{root}/order_rejects", ["batch_id"])
@@ -35,19 +34,30 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, live_revenue: bool
         touched = upsert_orders(spark, rows, f"{root}/orders", f"{root}/staging")
         if live_revenue and touched:
             days = read_orders(spark, f"{root}/orders").where(F.col("create_date").isin(touched))
-            revenue = O.gmv_hourly(days).persist()
-            present = {r["create_date"] for r in revenue.select("create_date").distinct().collect()}
-            # A touched date left without orders gets a tombstone row (null hour), so its old
-            # revenue partition is replaced; readers skip null hours.
-            gone = spark.createDataFrame([(d,) for d in touched if d not in present], "create_date string")
-            tombs = gone.select("create_date", F.lit(None).cast("string").alias("create_hour"),
-                                F.lit(None).cast("double").alias("amount"))
-            overwrite_partitions(revenue.unionByName(tombs), f"{root}/gmv_hourly", ["create_date"])
-            revenue.unpersist()
+            # Every touched date also gets a tombstone row (null hour), so a date left without
+            # orders still has its old revenue partition replaced; readers skip null hours.
+            marks = spark.createDataFrame([(d,) for d in touched], "create_date string")
+            tombs = marks.select("create_date", F.lit(None).cast("string").alias("create_hour"),
+                                 F.lit(None).cast("double").alias("amount"))
+            overwrite_partitions(O.gmv_hourly(days).unionByName(tombs), f"{root}/gmv_hourly", ["create_date"])
     finally:
         msgs.unpersist()
 
 
+def process_capture(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Publish every order message (one JSON object per inserted order row) to the order topic."""
+    msgs = CF.order_messages(batch, dedup=False)
+    out = msgs.select("seq", "pos", CF.row_json(F.col("columns")).alias("value"), F.lit(batch_id).alias("batch_id"))
+    overwrite_partitions(out, f"{root}/order_topic", ["batch_id"])
+
+
+def start_capture(entries: DataFrame, root: str, trigger: dict | None = None):
+    """The change-feed capture: order inserts to the order topic, resuming after the last
+    committed entry; runs beside the order job with its own checkpoint."""
+    return start(entries, lambda df, bid: process_capture(df, bid, root), f"{root}/checkpoint-capture",
+                 trigger or {"processingTime": "5 seconds"})
+
+
 def start_order_stream(entries: DataFrame, root: str, trigger: dict | None = None):
     """Run the order job over a streaming DataFrame of change entries."""
     return start(entries, lambda df, bid: process_batch(df, bid, root), f"{root}/checkpoint",

@@ -164,7 +164,9 @@ def test_order_stream_publishes_messages_and_alert_stream_quarantines(spark, sma
     entries = read_table(spark, small_dir, "binlog_entries")
     folder = _files_folder(spark, entries, "seq", 2)
     root = tempfile.mkdtemp(prefix="orders-topic-")
-    order_stream.run_until_done(read_stream_table(spark, folder, "binlog_entries", max_files_per_trigger=1), root)
+    from shoppulse.streaming.runner import drain
+    drain(order_stream.start_capture(read_stream_table(spark, folder, "binlog_entries", max_files_per_trigger=1),
+                                     root, {"availableNow": True}))
     assert C.spark_rows(order_stream.read_order_topic(spark, root)) == C.spark_rows(PO.order_cdc_capture(spark, small_dir))
     msgs = read_table(spark, small_dir, "event_msgs")
     efolder = _files_folder(spark, msgs.withColumn("_ms", F.unix_millis("kafka_ts")), "_ms", 2)
