@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import exact_dedup, language_id, packing, simhash_dedup
+from shoppulse.llm import (byte_bpe, exact_dedup, language_id, packing, simhash_dedup, token_histogram,
+                           url_filter, vector_search)
 from shoppulse.llm.tables import ascii_lower, read_table
 
 
@@ -28,12 +29,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def document_length_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token totals of the documents for every context limit, one row per length that occurs."""
+    docs = read_table(spark, data_dir, "documents")
+    return token_histogram.suffix_sums(token_histogram.length_histogram(docs, tokenizer_file("byte_bpe_50k.tiktoken")))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document: 3-word shingles, at most 2 differing bits."""
     found = simhash_dedup.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded again: token count and digests of ids and bytes."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks)
+    return byte_bpe.decode_documents(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return vector_search.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each group with equal texts stays, with a digest of the lower-cased text."""
     docs = read_table(spark, data_dir, "documents")
@@ -46,3 +66,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces packed into sequences of 4,096 tokens."""
     return packing.pack_documents(spark, read_table(spark, data_dir, "documents"),
                                   tokenizer_file("word_bpe_49k.json"))
+
+
+# What the publisher list allows and blocks; a rule holds for subdomains too and the longest wins.
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
+
+def filtered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by the rules or by the templates of its host."""
+    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
