@@ -31,7 +31,7 @@ class WordIds(dict):
     tokenizer does first. Memory stays bounded: beyond ``most`` words it starts afresh.
     """
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 300_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
