@@ -7,6 +7,13 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Epoch milliseconds of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def in_calendar(epoch_ms: Column) -> Column:
+    """False for times before year 1 or after year 9999, which have no day or hour."""
+    return epoch_ms.between(FIRST_MS, LAST_MS)
 
 
 def _epoch() -> Column:
@@ -16,8 +23,11 @@ def _epoch() -> Column:
 
 
 def wall_clock(epoch_ms: Column, tz: str = "UTC") -> Column:
-    """Local wall-clock time (timestamp_ntz) of an instant given in epoch milliseconds."""
-    utc = F.timestamp_add("MILLISECOND", epoch_ms, _epoch())
+    """Local wall-clock time (timestamp_ntz) of an instant given in epoch milliseconds.
+
+    Null outside the calendar's years, so that no message can stop a job by its time.
+    """
+    utc = F.timestamp_add("MILLISECOND", F.when(in_calendar(epoch_ms), epoch_ms), _epoch())
     if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.functions.timefields import day_text, interval_start
+from shoppulse.functions.timefields import day_text, in_calendar, interval_start
 
 # Rule parameters: 30 s windows sliding by 5 s, three distinct coupon accounts, a 10 s watermark
 # over 5 s arrival batches, the action names the rule reads, and ten preview rows per slide.
@@ -37,7 +37,11 @@ ALERT_COLUMNS = ["mid", "window_start", "window_end", "uids", "item_ids", "event
 
 def window_rows(actions: DataFrame, time_col: str = "ts", length_ms: int = WINDOW_MS,
                 slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Each action once per sliding window holding its time, with ``window_start``."""
+    """Each action once per sliding window holding its time, with ``window_start``.
+
+    An action whose time lies outside the calendar is in no window.
+    """
+    actions = actions.where(in_calendar(F.col(time_col)))
     n = -(-length_ms // slide_ms)
     last_start = interval_start(F.col(time_col), slide_ms)
     steps = F.sequence(F.lit(0), F.lit(n - 1))
@@ -81,7 +85,7 @@ def window_groups(win: DataFrame, order_cols=("ts", "seq"), min_coupons: int = 0
     kept = (win.join(summary.drop("_n"), ["mid", "window_start"], how)
             .where(F.col("_click").isNull() | (key <= F.col("_click"))))
     fields = [F.col(c) for c in order_cols] + [F.col("evid"), F.col("uid"), F.col("itemid")]
-    evs = F.array_sort(F.array_distinct(F.collect_list(F.struct(*fields))))
+    evs = F.array_sort(F.collect_set(F.struct(*fields)))
     return kept.groupBy("mid", "window_start").agg(evs.alias("evs"), F.max(F.col("_click").isNotNull()).alias("clicked"))
 
 
@@ -140,8 +144,9 @@ def alerts(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
 
 def batch_max_ts(actions: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
     """Largest event time per arrival batch (``actions`` carries ``kafka_ms``)."""
+    known = F.when(in_calendar(F.col("ts")), F.col("ts"))
     return (actions.withColumn("batch", interval_start(F.col("kafka_ms"), batch_ms))
-            .groupBy("batch").agg(F.max("ts").alias("_max_ts")))
+            .groupBy("batch").agg(F.max(known).alias("_max_ts")))
 
 
 DAY_MS = 86_400_000

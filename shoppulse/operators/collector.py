@@ -22,7 +22,7 @@ def checked(posts: DataFrame) -> DataFrame:
     """Adds ``_v`` (parsed body), ``valid`` and ``reason`` ('empty', 'not_json', 'not_object')."""
     with_v = posts.withColumn("_v", J.parse_variant(F.col("body")))
     reason = (F.when(F.col("body").isNull() | (F.col("body") == ""), F.lit("empty"))
-              .when(F.col("_v").isNull(), F.lit("not_json"))
+              .when(~J.is_json_text(F.col("body"), F.col("_v")), F.lit("not_json"))
               .when(~J.is_object_text(F.col("body"), F.col("_v")), F.lit("not_object")))
     return with_v.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
@@ -33,7 +33,7 @@ def ingest_status(posts: DataFrame) -> DataFrame:
 
 def stamped_value(variant: Column, received_ms: Column) -> Column:
     """The object without its ``ts`` key, plus ``ts`` set to the receive time, as JSON text."""
-    obj = F.try_variant_get(variant, "$", "map<string,variant>")
+    obj = F.try_variant_get(variant, "$[0]", "map<string,variant>")
     kept = F.map_filter(obj, lambda k, _: k != "ts")
     return F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), received_ms.cast("variant"))))
 

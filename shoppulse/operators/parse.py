@@ -29,7 +29,7 @@ REJECT_COLUMNS = ["seq", "reason", "value"]
 def _reason(text, variant):
     """The first failing reason of a message, null for a valid one."""
     return (
-        F.when(~J.is_object_text(text, variant) | variant.isNull(), F.lit("bad_json"))
+        F.when(~J.is_object_text(text, variant), F.lit("bad_json"))
         .when(F.coalesce(J.field_kind(variant, "mid"), F.lit("")) != "STRING", F.lit("no_key"))
         .when(F.coalesce(J.field_kind(variant, "ts"), F.lit("")) != "BIGINT", F.lit("no_time"))
     )

@@ -7,7 +7,7 @@ days x 24 hours, so the report steps never gather fact rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.operators import activity as A
@@ -96,16 +96,15 @@ def tiles_json(tile_rows: DataFrame) -> DataFrame:
 def day_over_day(daily: DataFrame) -> DataFrame:
     """Per metric and date: value, the value of the calendar day before, and the change in percent.
 
-    ``daily`` has (metric, log_date, value) with one row per metric and date; each metric's
-    window holds one row per date.
+    ``daily`` has (metric, log_date, value) with one row per metric and date.
     """
-    w = Window.partitionBy("metric").orderBy("log_date")
-    prev_day = F.date_format(F.date_sub(F.try_to_date(F.col("log_date")), 1), "yyyy-MM-dd")
-    with_prev = daily.withColumn("_prev_date", F.lag("log_date").over(w)).withColumn(
-        "_prev_value", F.lag("value").over(w))
-    previous = F.when(F.col("_prev_date") == prev_day, F.col("_prev_value"))
-    out = with_prev.select("metric", "log_date", F.col("value").cast("double").alias("value"),
-                           previous.cast("double").alias("previous"))
+    day = F.try_to_date(F.col("log_date"))
+    # An odd text such as 2024-3-4 reads as a date too, but only the usual form is a day's own.
+    before = daily.where(F.date_format(day, "yyyy-MM-dd") == F.col("log_date")).select(
+        "metric", F.date_format(F.date_add(day, 1), "yyyy-MM-dd").alias("log_date"),
+        F.col("value").cast("double").alias("previous"))
+    out = daily.join(before, ["metric", "log_date"], "left").select(
+        "metric", "log_date", F.col("value").cast("double").alias("value"), "previous")
     pct = F.when(F.col("previous").isNotNull() & (F.col("previous") != 0),
                  F.lit(100.0) * (F.col("value") - F.col("previous")) / F.col("previous"))
     return out.withColumn("pct", pct)

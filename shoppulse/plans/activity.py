@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.timefields import epoch_ms
+from shoppulse.functions.timefields import day_before, epoch_ms
 from shoppulse.operators import activity as A
 from shoppulse.operators import parse
 from shoppulse.plans.common import (
@@ -274,16 +276,16 @@ FROM j GROUP BY batch_start
 
 
 def report_days(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
-    """DAU rows of the report date and the day before, labelled today or yesterday."""
-    raw = starts(spark, data_dir, dedup=False)
-    day, yesterday = resolve_day(date, raw, "log_date")
-    return A.report_days(A.dau_rows(raw), day, yesterday)
+    """DAU rows of the report date (default: the current UTC date) and the day before, labelled
+    today or yesterday."""
+    day = date or datetime.now(UTC).date().isoformat()
+    return A.report_days(_dau(spark, data_dir), day, day_before(day))
 
 
 REPORT_DAYS_SQL = f"""
 WITH {VALID_STARTS_SQL}, {DAU_ROWS_SQL},
-d AS (SELECT max(log_date) AS today,
-             strftime(CAST(max(log_date) AS DATE) - INTERVAL 1 DAY, '%Y-%m-%d') AS yesterday FROM starts)
+d AS (SELECT strftime(now() AT TIME ZONE 'UTC', '%Y-%m-%d') AS today,
+             strftime(now() AT TIME ZONE 'UTC' - INTERVAL 1 DAY, '%Y-%m-%d') AS yesterday)
 SELECT log_date, mid, CASE WHEN log_date = d.today THEN 'today' ELSE 'yesterday' END AS day
 FROM dau, d WHERE log_date IN (d.today, d.yesterday)
 """

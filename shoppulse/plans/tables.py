@@ -85,8 +85,7 @@ def backfill_dau(spark: SparkSession, msgs: DataFrame, root: str, first: str, la
     Only the log_date partitions in the range are replaced; other dates stay as stored.
     """
     in_range = parse.parse_starts(msgs, dedup=False).where(F.col("log_date").between(first, last))
-    T.write_dau(A.dau_rows(in_range), f"{root}/dau")
-    T.replace_seen(in_range, f"{root}/seen")
+    T.replace_days(A.dau_rows(in_range), in_range, root, first, last)
     parse.rejects(msgs).write.mode("overwrite").parquet(f"{root}/rejects")
     return T.read_dau(spark, f"{root}/dau").where(F.col("log_date").between(first, last))
 
@@ -131,7 +130,7 @@ SELECT strftime(make_timestamp(window_end * 1000), '%Y-%m-%d') AS alert_date, *
 
 
 def log_archive_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Archive the stamped logs as text lines per receive date and read the archive back."""
+    """Archive the stamped logs as JSON lines per receive date and read the archive back."""
     root = _target(spark, target, "log_archive")
     T.archive_logs(CO.accepted_logs(read_table(spark, data_dir, "log_posts")), f"{root}/archive")
     return T.read_archive(spark, f"{root}/archive")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -36,21 +37,24 @@ def build_session(master: str | None = None, app_name: str = "shoppulse",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job tables.
+    """The shared folder for checkpoints and job tables: the cluster's ``spark.checkpoint.dir``.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session has none (a local run
-    or a test) is a fresh local folder created and registered as the checkpoint folder.
+    Only a local session without one gets a fresh local folder. On a cluster, where every machine
+    would write to its own, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if root:
+        if not current.isDefined():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
-    local = tempfile.mkdtemp(prefix="shoppulse-")
-    spark.sparkContext.setCheckpointDir(local)
-    return jsc.sc().getCheckpointDir().get().rstrip("/")
+    master = spark.sparkContext.master
+    if not re.match(r"local(\[|$)", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoppulse-"))
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.functions.timefields import day_text
@@ -37,6 +37,27 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str, kind: str, stale: Column | None = None) -> None:
+    """Replace the partitions of ``df`` and empty the stored ones that it has no rows for.
+
+    ``stale`` restricts which stored partitions are replaced. An overwrite cannot leave a partition
+    empty, so each gets one row that is null but for the partition; readers skip rows without key.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        stored = read_stored(spark, path, kind)
+        stored = stored if stale is None else stored.where(stale)
+        # One value per calendar day.
+        days = stored.select(partition_col).distinct().collect()
+        df = df.unionByName(spark.createDataFrame(days, f"{partition_col} string"), allowMissingColumns=True)
+    overwrite_partitions(df, path, [partition_col])
+
+
+def day_key(date: Column) -> Column:
+    """A safe folder name for a date that is free text: the date itself, or ``other``."""
+    return F.when(date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), date).otherwise("other")
+
+
 # Declared schemas of the stored tables, partition columns included, so that reading a table
 # back never infers a type from folder names (a date-like or numeric text stays text).
 _ORDER_TEXT = ("id string, province_id string, consignee string, order_comment string, consignee_tel string, "
@@ -52,7 +73,7 @@ STORED_SCHEMAS = {
     "dau_stream": ("mid string, uid string, appid string, area string, os string, ch string, type string, "
                    "vs string, log_hour string, ts bigint, log_date string, batch_id bigint"),
     "seen": "mid string, log_date string",
-    "orders": f"{_ORDER_TEXT}, create_hour string, seq bigint, pos int, create_date string",
+    "orders": f"{_ORDER_TEXT}, create_date string, create_hour string, seq bigint, pos int, day_key string",
     "alerts": f"{_ALERT_FIELDS}, alert_date string",
     "alerts_stream": f"{_ALERT_FIELDS}, batch_id bigint",
     "preview": "window_end bigint, rank int, mid string, n_accounts int, batch_id bigint",
@@ -61,12 +82,12 @@ STORED_SCHEMAS = {
     "rejects": "seq bigint, reason string, value string, batch_id bigint",
     "order_rejects": "seq bigint, pos int, reason string, value string, batch_id bigint",
     "live_dau": "dau bigint, log_date string",
-    "gmv_hourly": "create_hour string, amount double, create_date string",
+    "gmv_hourly": "create_date string, create_hour string, amount double, day_key string",
     "topics": "post_id bigint, value string, topic string",
     "archive": "value string, log_date string",
     "sale_detail": ("order_detail_id string, order_id string, user_id string, sku_id string, user_gender string, "
                     "user_age int, user_level int, sku_price decimal(16,2), sku_name string, sku_tm_id string, "
-                    "sku_num bigint, dt string"),
+                    "sku_num bigint, dt string, day_key string"),
 }
 
 
@@ -89,7 +110,7 @@ def write_dau(dau: DataFrame, path: str) -> None:
 
 def read_dau(spark: SparkSession, path: str, date: str | None = None) -> DataFrame:
     """The DAU table (11 columns); with ``date``, only that partition is read."""
-    t = read_stored(spark, path, "dau")
+    t = read_stored(spark, path, "dau").where(F.col("mid").isNotNull())
     if date is not None:
         t = t.where(F.col("log_date") == date)
     return t.select(*DAU_COLUMNS)
@@ -103,95 +124,101 @@ def append_seen(spark: SparkSession, starts: DataFrame, path: str) -> None:
     keys.write.mode("append").partitionBy("log_date").parquet(path)
 
 
-def replace_seen(starts: DataFrame, path: str) -> None:
-    """Rebuild the seen set of the dates present in ``starts``."""
-    overwrite_partitions(starts.select("log_date", "mid").distinct(), path, ["log_date"])
+def replace_days(dau: DataFrame, starts: DataFrame, root: str, first: str, last: str) -> None:
+    """Rebuild the DAU table and the seen set for all dates from ``first`` to ``last``.
+
+    A date in the range without starts ends up empty; other dates stay as stored.
+    """
+    days = F.col("log_date").between(first, last)
+    replace_partitions(dau.select(*DAU_COLUMNS), f"{root}/dau", "log_date", "dau", days)
+    replace_partitions(starts.select("log_date", "mid").distinct(), f"{root}/seen", "log_date", "seen", days)
 
 
 def read_seen(spark: SparkSession, path: str, date: str) -> DataFrame:
     """One day's seen devices (partition pruned)."""
-    return read_stored(spark, path, "seen").where(F.col("log_date") == date).select("mid")
+    return read_stored(spark, path, "seen").where((F.col("log_date") == date) & F.col("mid").isNotNull()).select("mid")
 
 
 # --- Order table ------------------------------------------------------------------------------
 
 ORDER_VERSION_COLUMNS = ORDER_TABLE_COLUMNS + ["seq", "pos"]
-# Stored column types of the order table, without the create_date partition column.
-_ORDER_VERSION_TYPES = [(c, "decimal(16,2)" if c == "total_amount" else "string")
-                        for c in ORDER_TABLE_COLUMNS if c != "create_date"] + [("seq", "bigint"), ("pos", "int")]
 
 
 def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, staging_root: str) -> list[str]:
     """Merge order versions into the order table: one row per id, the highest (seq, pos) wins.
 
-    Rewrites only the create_date partitions the batch touches: the dates of its rows and the
-    dates where its ids are stored now. The merged partitions are staged first, because a job
-    may not overwrite files it is reading. Returns the touched dates (one per calendar day, a
-    short list).
+    Rewrites only the day partitions the batch touches: those of its rows and those where its ids
+    are stored now. ``create_date`` is free text, so orders whose date is none share one partition.
+    The merged partitions are staged first, because a job may not overwrite files it is reading.
+    Returns the touched partitions (one per calendar day, a short list).
     """
-    batch = first_per_key(orders.select(*ORDER_VERSION_COLUMNS), ["id"],
-                          [F.col("seq").desc(), F.col("pos").desc()])
+    newest = [F.col("seq").desc(), F.col("pos").desc()]
+    batch = first_per_key(orders.select(*ORDER_VERSION_COLUMNS), ["id"], newest).withColumn(
+        "day_key", day_key(F.col("create_date")))
     if path_exists(spark, path):
-        stored = read_stored(spark, path, "orders").where(F.col("id").isNotNull()).select(*ORDER_VERSION_COLUMNS)
-        moved_from = stored.join(batch.select("id"), "id", "left_semi").select("create_date")
-        touched = batch.select("create_date").union(moved_from).distinct().persist()
-        dates = [r["create_date"] for r in touched.collect()]
-        affected = stored.join(touched, "create_date", "left_semi")
-        merged = first_per_key(affected.unionByName(batch), ["id"], [F.col("seq").desc(), F.col("pos").desc()])
+        stored = read_stored(spark, path, "orders").where(F.col("id").isNotNull()).select(*ORDER_VERSION_COLUMNS, "day_key")
+        moved_from = stored.join(batch.select("id"), "id", "left_semi").select("day_key")
+        touched = batch.select("day_key").union(moved_from).distinct().persist()
+        days = [r["day_key"] for r in touched.collect()]
+        merged = first_per_key(stored.where(F.col("day_key").isin(days)).unionByName(batch), ["id"], newest)
         stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex}"
-        # Every touched date also gets one tombstone row (null id): a date whose last order
+        # Every touched day also gets one tombstone row (null id): a day whose last order
         # moved away is then still rewritten, because dynamic overwrite cannot write an empty
-        # partition. Readers skip null ids, and a rewrite keeps at most one tombstone per date.
-        tombs = touched.select(*[F.lit(None).cast(t).alias(c) for c, t in _ORDER_VERSION_TYPES], "create_date")
-        merged.unionByName(tombs).write.partitionBy("create_date").parquet(stage)
-        overwrite_partitions(read_stored(spark, stage, "orders").select(*ORDER_VERSION_COLUMNS), path, ["create_date"])
+        # partition. Readers skip null ids, and a rewrite keeps at most one tombstone per day.
+        merged.unionByName(touched, allowMissingColumns=True).write.partitionBy("day_key").parquet(stage)
+        overwrite_partitions(read_stored(spark, stage, "orders"), path, ["day_key"])
         remove_own(spark, stage)
         touched.unpersist()
-        return dates
-    overwrite_partitions(batch, path, ["create_date"])
-    return [r["create_date"] for r in read_stored(spark, path, "orders").select("create_date").distinct().collect()]
+        return days
+    overwrite_partitions(batch, path, ["day_key"])
+    return [r["day_key"] for r in read_stored(spark, path, "orders").select("day_key").distinct().collect()]
 
 
 def write_orders(orders: DataFrame, path: str) -> None:
-    """Replace the create_date partitions present in ``orders`` (one row per id, with versions)."""
-    overwrite_partitions(orders.select(*ORDER_VERSION_COLUMNS), path, ["create_date"])
+    """Make ``orders`` (one row per id, with versions) the whole content of the order table."""
+    keyed = orders.select(*ORDER_VERSION_COLUMNS, day_key(F.col("create_date")).alias("day_key"))
+    replace_partitions(keyed, path, "day_key", "orders")
 
 
-def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path, "orders").where(F.col("id").isNotNull()).select(*ORDER_TABLE_COLUMNS)
+def read_orders(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
+    """The order table; with ``days``, only those partitions are read."""
+    t = read_stored(spark, path, "orders").where(F.col("id").isNotNull())
+    return (t if days is None else t.where(F.col("day_key").isin(days))).select(*ORDER_TABLE_COLUMNS)
 
 
 def write_sale_detail(detail: DataFrame, path: str) -> None:
-    overwrite_partitions(detail, path, ["dt"])
+    replace_partitions(detail.withColumn("day_key", day_key(F.col("dt"))), path, "day_key", "sale_detail")
 
 
 def read_sale_detail(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return read_stored(spark, path, "sale_detail").select(*columns)
+    return read_stored(spark, path, "sale_detail").where(F.col("order_detail_id").isNotNull()).select(*columns)
 
 
 # --- Alerts, archive, topics ------------------------------------------------------------------
 
 def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Store alerts partitioned by alert_date, the UTC date of window_end."""
+    """Make ``alerts`` the whole alert table, partitioned by alert_date, the UTC date of window_end."""
     dated = alerts.withColumn("alert_date", day_text(F.col("window_end")))
-    overwrite_partitions(dated, path, ["alert_date"])
+    replace_partitions(dated, path, "alert_date", "alerts")
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path, "alerts").select("alert_date", "mid", "window_start", "window_end", "uids",
+    return read_stored(spark, path, "alerts").where(F.col("mid").isNotNull()).select("alert_date", "mid", "window_start", "window_end", "uids",
                                            "item_ids", "events")
 
 
 def archive_logs(accepted: DataFrame, path: str) -> None:
-    """Stamped logs as text lines ``<post_id><TAB><json>``, one folder per receive date."""
-    lines = accepted.select("log_date", F.concat_ws("\t", F.col("post_id").cast("string"), "value").alias("value"))
+    """Stamped logs as JSON lines with the post's id and its log, one folder per receive date."""
+    line = F.concat(F.lit('{"post_id":'), "post_id", F.lit(',"log":'), "value", F.lit("}"))
+    lines = accepted.select("log_date", line.alias("value"))
     overwrite_partitions(lines, path, ["log_date"], fmt="text")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     t = read_stored(spark, path, "archive")
-    return t.select("log_date", F.substring_index("value", "\t", 1).cast("bigint").alias("post_id"),
-                    F.expr("substring(value, instr(value, '\t') + 1)").alias("value"))
+    line = "^\\{\"post_id\":(-?[0-9]+),\"log\":(.*)\\}$"
+    return t.select("log_date", F.regexp_extract("value", line, 1).cast("bigint").alias("post_id"),
+                    F.regexp_extract("value", line, 2).alias("value"))
 
 
 def publish_topics(accepted: DataFrame, path: str) -> None:

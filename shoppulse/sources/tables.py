@@ -59,22 +59,19 @@ def table_path(data_dir: str, name: str) -> str:
 RAW_FEEDS = ("startup_msgs", "event_msgs", "log_posts", "binlog_entries")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over the cluster when a scan yields fewer partitions than cores.
-
-    A large input is already split into many scan partitions and is returned unchanged; a
-    small file written as one row group would otherwise be parsed by a single task.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+# Session setting: how many partitions raw feeds are dealt over before they are parsed.
+FEED_PARTITIONS = "spark.shoppulse.feedPartitions"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one input table with its declared schema (raw feeds spread over the cores)."""
+    """Batch read of one input table with its declared schema.
+
+    Raw feeds keep the partitions of the scan unless the session sets ``FEED_PARTITIONS``, which
+    helps where a feed is one file with a single row group.
+    """
     df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(df) if name in RAW_FEEDS else df
+    partitions = spark.conf.get(FEED_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions and name in RAW_FEEDS else df
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,

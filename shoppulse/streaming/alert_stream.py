@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.functions.timefields import in_calendar
 from shoppulse.operators import alerts as AL
 from shoppulse.operators import parse
 from shoppulse.sinks.tables import overwrite_partitions, path_exists, read_stored
@@ -24,15 +25,15 @@ from shoppulse.streaming.runner import drain, start
 
 
 def windowed_actions(msgs: DataFrame, delay: str = "10 seconds") -> DataFrame:
-    acts = parse.parse_actions(msgs, dedup=False).withColumn("event_time", F.timestamp_millis(F.col("ts")))
+    acts = parse.parse_actions(msgs, dedup=False).where(in_calendar(F.col("ts"))).withColumn("event_time", F.timestamp_millis(F.col("ts")))
     return (acts.withWatermark("event_time", delay)
             .groupBy(F.window("event_time", "30 seconds", "5 seconds"), "mid")
-            .agg(F.collect_list(F.struct("ts", "seq", "evid", "uid", "itemid")).alias("evs")))
+            .agg(F.collect_set(F.struct("ts", "seq", "evid", "uid", "itemid")).alias("evs")))
 
 
 def process_windows(batch: DataFrame, batch_id: int, root: str, min_accounts: int = AL.MIN_ACCOUNTS,
                     show_preview: bool = False) -> None:
-    evs = F.array_sort(F.array_distinct("evs"))
+    evs = F.array_sort("evs")
     groups = batch.select("mid", F.unix_millis(F.col("window.start")).alias("window_start"), evs.alias("evs"),
                           (AL.click_position(evs) > 0).alias("clicked"))
     found = AL.default_rule(AL.collect(groups), min_accounts).persist()
@@ -50,7 +51,7 @@ def process_windows(batch: DataFrame, batch_id: int, root: str, min_accounts: in
 def process_late(batch: DataFrame, batch_id: int, root: str, delay_ms: int = AL.WATERMARK_DELAY_MS) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
-    acts = parse.parse_actions(batch, dedup=False).dropDuplicates(["seq"]).persist()
+    acts = parse.parse_actions(batch).where(in_calendar(F.col("ts"))).persist()
     try:
         bad = parse.rejects(batch).withColumn("batch_id", F.lit(batch_id))
         overwrite_partitions(bad, f"{root}/rejects", ["batch_id"])

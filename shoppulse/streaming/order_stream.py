@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators import changefeed as CF
 from shoppulse.operators import orders as O
-from shoppulse.sinks.tables import overwrite_partitions, read_orders, read_stored, upsert_orders
+from shoppulse.sinks.tables import day_key, overwrite_partitions, read_orders, read_stored, upsert_orders
 from shoppulse.streaming.runner import drain, start
 
 
@@ -33,13 +33,12 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, live_revenue: bool
         rows = O.clean_orders(O.parse_orders(fields.drop("value")))
         touched = upsert_orders(spark, rows, f"{root}/orders", f"{root}/staging")
         if live_revenue and touched:
-            days = read_orders(spark, f"{root}/orders").where(F.col("create_date").isin(touched))
-            # Every touched date also gets a tombstone row (null hour), so a date left without
-            # orders still has its old revenue partition replaced; readers skip null hours.
-            marks = spark.createDataFrame([(d,) for d in touched], "create_date string")
-            tombs = marks.select("create_date", F.lit(None).cast("string").alias("create_hour"),
-                                 F.lit(None).cast("double").alias("amount"))
-            overwrite_partitions(O.gmv_hourly(days).unionByName(tombs), f"{root}/gmv_hourly", ["create_date"])
+            revenue = O.gmv_hourly(read_orders(spark, f"{root}/orders", touched)).withColumn(
+                "day_key", day_key(F.col("create_date")))
+            # Every touched day also gets a tombstone row (null date), so a day left without
+            # orders still has its old revenue partition replaced; readers skip null dates.
+            tombs = spark.createDataFrame([(day,) for day in touched], "day_key string")
+            overwrite_partitions(revenue.unionByName(tombs, allowMissingColumns=True), f"{root}/gmv_hourly", ["day_key"])
     finally:
         msgs.unpersist()
 
@@ -73,7 +72,7 @@ def read_order_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_live_revenue(spark: SparkSession, root: str) -> DataFrame:
-    t = read_stored(spark, f"{root}/gmv_hourly", "gmv_hourly").where(F.col("create_hour").isNotNull())
+    t = read_stored(spark, f"{root}/gmv_hourly", "gmv_hourly").where(F.col("create_date").isNotNull())
     return t.select("create_date", "create_hour", "amount")
 
 

@@ -50,4 +50,4 @@ def test_one_day_read_prunes_partitions(spark, small_dir, tmp_path):
 def test_alert_windows_aggregate_partially(spark, small_dir):
     from shoppulse.plans import alerts
     plan = _plan(alerts.alert_filter(spark, small_dir))
-    assert "partial_collect_list" in plan
+    assert "partial_collect_set" in plan
