@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.byte_bpe import encode, load_encoding
+from shoppulse.llm.tables import materialize
 
 LENGTHS_PER_BLOCK = 1024
 
@@ -38,7 +39,7 @@ def suffix_sums(histogram: DataFrame) -> DataFrame:
     cut to this length; and ``quantile``, the share of documents at most this long. Sums run first
     over blocks of lengths and then within each block, in parallel.
     """
-    blocks = histogram.withColumn("block", F.floor(F.col("tokens") / LENGTHS_PER_BLOCK))
+    blocks = materialize(histogram).withColumn("block", F.floor(F.col("tokens") / LENGTHS_PER_BLOCK))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     totals = blocks.groupBy("block").agg(F.sum("documents").alias("block_documents"),
