@@ -187,3 +187,19 @@ def report_days(dau: DataFrame, date: str, yesterday: str) -> DataFrame:
     two = dau.where(F.col("log_date").isin(date, yesterday))
     return two.select("log_date", "mid",
                       F.when(F.col("log_date") == date, F.lit("today")).otherwise(F.lit("yesterday")).alias("day"))
+
+
+def device_retention(starts: DataFrame) -> DataFrame:
+    """Per cohort_date (the day of a device's first start) and day_number after it: the devices
+    with a start on that day, and their percentage of the cohort.
+
+    Each device comes down to one row per day before its rows meet, so one that starts very often
+    weighs no more than any other. Starts without a day are left out.
+    """
+    days = starts.where(F.col("log_date").isNotNull()).select("mid", "log_date").distinct()
+    first = F.min("log_date").over(Window.partitionBy("mid"))
+    counts = days.withColumn("cohort_date", first).groupBy(
+        "cohort_date", F.date_diff("log_date", "cohort_date").alias("day_number")).agg(F.count("*").alias("devices"))
+    # Every device of a cohort has a start on day 0. One row per pair of days is left here.
+    size = F.max(F.when(F.col("day_number") == 0, F.col("devices"))).over(Window.partitionBy("cohort_date"))
+    return counts.withColumn("pct", F.lit(100.0) * F.col("devices") / size)

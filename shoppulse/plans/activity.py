@@ -289,3 +289,19 @@ d AS (SELECT strftime(now() AT TIME ZONE 'UTC', '%Y-%m-%d') AS today,
 SELECT log_date, mid, CASE WHEN log_date = d.today THEN 'today' ELSE 'yesterday' END AS day
 FROM dau, d WHERE log_date IN (d.today, d.yesterday)
 """
+
+
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the devices first seen on a date, how many have a start on each later day."""
+    return A.device_retention(starts(spark, data_dir, dedup=False))
+
+
+DEVICE_RETENTION_SQL = f"""
+WITH {VALID_STARTS_SQL},
+days AS (SELECT DISTINCT mid, CAST(log_date AS DATE) AS day FROM starts),
+cohorts AS (SELECT mid, min(day) AS cohort FROM days GROUP BY mid),
+sizes AS (SELECT cohort, count(*) AS n FROM cohorts GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m-%d') AS cohort_date, CAST(day - cohort AS INTEGER) AS day_number,
+       count(*) AS devices, 100.0::DOUBLE * count(*) / any_value(n) AS pct
+FROM days JOIN cohorts USING (mid) JOIN sizes USING (cohort) GROUP BY cohort, day
+"""

@@ -4,9 +4,12 @@ late actions under the stream's watermark, previews and per-device summaries."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoppulse.functions.timefields import day_text, hour_text
 from shoppulse.operators import alerts as AL
-from shoppulse.plans.common import VALID_ACTIONS_SQL, actions
+from shoppulse.operators.activity import spread_hours
+from shoppulse.plans.common import HOURS_SQL, VALID_ACTIONS_SQL, actions
 
 
 def event_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +156,20 @@ COUPON_ALERT_ARRIVAL_SQL = (
     ALERT_FILTER_SQL.replace("(a.ts // 5000) * 5000 - k * 5000", "(a.kafka_ms // 5000) * 5000 - k * 5000")
     .replace("itemid := itemid) ORDER BY ts, seq", "itemid := itemid) ORDER BY kafka_ms, seq")
 )
+
+
+def alert_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default-rule alerts per date and hour of window end; all 24 hours of a date with alerts."""
+    found = AL.alerts(actions(spark, data_dir, dedup=False)).select(
+        day_text(F.col("window_end")).alias("alert_date"), hour_text(F.col("window_end")).alias("alert_hour"))
+    hours = spread_hours(found, ["alert_date"], "alert_hour", F.lit(1), 0, "hour", "alerts")
+    return hours.withColumn("alerts", F.col("alerts").cast("bigint"))
+
+
+ALERT_HOURLY_SQL = f"""{ALERT_WINDOWS_SQL}, {HOURS_SQL},
+ends AS (SELECT strftime(make_timestamp(window_end * 1000), '%Y-%m-%d') AS alert_date,
+                strftime(make_timestamp(window_end * 1000), '%H') AS hour FROM alerts)
+SELECT d.alert_date, h.hour, count(e.hour) AS alerts
+FROM (SELECT DISTINCT alert_date FROM ends) d CROSS JOIN hours h
+LEFT JOIN ends e ON e.alert_date = d.alert_date AND e.hour = h.hour GROUP BY ALL
+"""

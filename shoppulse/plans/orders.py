@@ -178,7 +178,7 @@ SELECT seq, pos, substr(consignee_tel, 1, 4) || '*******' AS consignee_tel FROM
 def order_table_rebuild(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the whole order table in one batch from the full change feed.
 
-    Writes the table (each create_date partition replaced as a unit) and the order rejects under
+    Writes the table (each day partition replaced as a unit) and the order rejects under
     ``target`` (default: a new folder of the checkpoint root), and returns the stored table.
     """
     root = target.rstrip("/") if target else job_dir(spark, "order_table")

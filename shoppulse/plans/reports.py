@@ -8,11 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.functions.timefields import day_text, epoch_ms
 from shoppulse.operators import activity as A
 from shoppulse.operators import orders as O
 from shoppulse.operators import reports as R
+from shoppulse.plans import activity as PA
+from shoppulse.plans import orders as PO
 from shoppulse.plans.common import DAU_ROWS_SQL, HOURS_SQL, VALID_STARTS_SQL, resolve_day, starts
 from shoppulse.plans.orders import KEPT_ENTRIES_SQL, ORDER_ROWS_SQL, orders_table
+from shoppulse.sources import read_table
 
 
 def _inputs(spark: SparkSession, data_dir: str, date: str | None):
@@ -149,3 +153,33 @@ SELECT a.metric, a.log_date, a.value, b.value AS previous,
 FROM daily a LEFT JOIN daily b
   ON b.metric = a.metric AND b.log_date = strftime(TRY_CAST(a.log_date AS DATE) - INTERVAL 1 DAY, '%Y-%m-%d')
 """
+
+
+def reject_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, UTC arrival date and reason: how many messages were quarantined."""
+    def dated(topic: str, table: str, rejected: DataFrame, arrival: str) -> DataFrame:
+        # Copies of a message may arrive on two dates; the first one counts.
+        arrived = read_table(spark, data_dir, table).groupBy("seq").agg(F.min(arrival).alias("arrived"))
+        return rejected.join(arrived, "seq").select(
+            F.lit(topic).alias("topic"), day_text(epoch_ms(F.col("arrived"))).alias("arrival_date"), "reason")
+
+    rows = (dated("startup", "startup_msgs", PA.startup_rejects(spark, data_dir), "kafka_ts")
+            .union(dated("event", "event_msgs", PA.event_rejects(spark, data_dir), "kafka_ts"))
+            .union(dated("order", "binlog_entries", PO.order_rejects(spark, data_dir), "executed_at")))
+    return rows.groupBy("topic", "arrival_date", "reason").agg(F.count("*").alias("rejected"))
+
+
+REJECT_COUNTS_DAILY_SQL = f"""
+WITH rejected AS (
+  SELECT 'startup' AS topic, seq, reason FROM ({PA.STARTUP_REJECTS_SQL})
+  UNION ALL SELECT 'event', seq, reason FROM ({PA.EVENT_REJECTS_SQL})
+  UNION ALL SELECT 'order', seq, reason FROM ({PO.ORDER_REJECTS_SQL})
+),
+arrived AS (
+  SELECT 'startup' AS topic, seq, min(kafka_ts) AS first_at FROM startup_msgs GROUP BY seq
+  UNION ALL SELECT 'event', seq, min(kafka_ts) FROM event_msgs GROUP BY seq
+  UNION ALL SELECT 'order', seq, min(executed_at) FROM binlog_entries GROUP BY seq
+)
+SELECT topic, strftime(make_timestamp(epoch_us(first_at)), '%Y-%m-%d') AS arrival_date, reason, count(*) AS rejected
+FROM rejected JOIN arrived USING (topic, seq) GROUP BY ALL
+"""
