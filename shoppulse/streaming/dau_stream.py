@@ -5,7 +5,8 @@ rejects table. Within the batch, rows are grouped into arrival intervals (10 s o
 default) and each (log_date, mid) keeps the start of its earliest interval with the smallest
 (ts, seq). Keys already stored by earlier batches are dropped with an anti join against the DAU
 table itself, whose keys are the seen set, so marking a device seen and storing its row are one
-write. The table is partitioned by (log_date, batch_id): a replayed batch compares only with
+write. Where an arrival interval spans two batches, an earlier start in the second one is stored
+too, and readers take the better row. The table is partitioned by (log_date, batch_id): a replayed batch compares only with
 earlier batch ids and overwrites only its own partitions, so the stored rows never change.
 Because arrival intervals are kept inside a batch, the result is the same however many
 intervals a micro-batch spans, as long as micro-batches arrive in broker-time order.
@@ -23,6 +24,8 @@ from shoppulse.sinks.tables import overwrite_partitions, path_exists, read_store
 from shoppulse.streaming.runner import drain, start
 
 ARRIVAL_INTERVAL_MS = 10_000
+# Which start of a device and day counts: of the earliest arrival interval, the earliest one.
+START_ORDER = ["arrival", "ts", "seq"]
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str, tz: str = "UTC",
@@ -34,8 +37,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, tz: str = "UTC",
         bad = parse.rejects(batch).withColumn("batch_id", F.lit(batch_id))
         overwrite_partitions(bad, f"{root}/rejects", ["batch_id"])
         rows = parse.parse_starts(batch, tz, dedup=False, with_arrival=True)
-        rows = rows.withColumn("_arrival", interval_start(F.col("kafka_ms"), interval_ms))
-        first = first_per_key(rows, ["log_date", "mid"], ["_arrival", "ts", "seq"]).persist()
+        rows = rows.withColumn("arrival", interval_start(F.col("kafka_ms"), interval_ms))
+        first = first_per_key(rows, ["log_date", "mid"], START_ORDER).persist()
         fresh = first
         table = f"{root}/dau"
         unseen = rows
@@ -45,10 +48,18 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, tz: str = "UTC",
             days = [r["log_date"] for r in first.select("log_date").distinct().collect()]
             stored = (read_stored(spark, table, "dau_stream")
                       .where(F.col("log_date").isin(days) & (F.col("batch_id") < batch_id))
-                      .select("log_date", "mid"))
-            fresh = fresh.join(stored, ["log_date", "mid"], "left_anti")
-            unseen = rows.join(stored, ["log_date", "mid"], "left_anti")
-        out = fresh.select(*DAU_COLUMNS, F.lit(batch_id).alias("batch_id"))
+                      .select("log_date", "mid", *START_ORDER).alias("stored"))
+
+            def new(starts: DataFrame, order: list[str]) -> DataFrame:
+                """Starts without a stored row of their device and day that comes before them."""
+                own, other = (F.struct(*[F.col(f"{side}.{c}") for c in order]) for side in ("own", "stored"))
+                same = [F.col(f"own.{c}") == F.col(f"stored.{c}") for c in ("log_date", "mid")]
+                before = other < own if order == ["arrival"] else other <= own
+                return starts.alias("own").join(stored, same[0] & same[1] & before, "left_anti")
+
+            fresh = new(first, START_ORDER)
+            unseen = new(rows, ["arrival"])
+        out = fresh.select(*DAU_COLUMNS, "arrival", "seq", F.lit(batch_id).alias("batch_id"))
         overwrite_partitions(out, table, ["log_date", "batch_id"])
         # The batch's dedup counts: valid starts in, left after the seen set, new device-days.
         counts = (rows.select(F.lit("incoming").alias("metric"), "seq")
@@ -69,7 +80,8 @@ def start_dau_stream(msgs: DataFrame, root: str, trigger: dict | None = None, tz
 
 
 def read_dau_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_stored(spark, f"{root}/dau", "dau_stream").select(*DAU_COLUMNS)
+    stored = read_stored(spark, f"{root}/dau", "dau_stream")
+    return first_per_key(stored, ["log_date", "mid"], START_ORDER).select(*DAU_COLUMNS)
 
 
 def read_batch_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -89,3 +89,15 @@ def test_archive_holds_json_lines(spark, tmp_path):
     assert [r["post_id"] for r in spark.read.json(f"{tmp_path}/archive").collect()] == [1]
     assert [r["value"] for r in T.read_archive(spark, f"{tmp_path}/archive").collect()] == [
         r["value"] for r in accepted.collect()]
+
+
+def test_interval_split_over_two_batches_keeps_its_earliest_start(spark, tmp_path):
+    from shoppulse.streaming import dau_stream
+
+    def batch(seq, ts, second):
+        return spark.createDataFrame([(seq, 0, AT + dt.timedelta(seconds=second), None, f'{{"mid":"m","ts":{ts}}}')], TOPIC_SCHEMA)
+
+    noon = 1709553600000
+    for number, rows in enumerate([batch(1, noon + 5, 1), batch(2, noon + 2, 9), batch(3, noon + 1, 11)]):
+        dau_stream.process_batch(rows, number, str(tmp_path))
+    assert [r["ts"] for r in dau_stream.read_dau_table(spark, str(tmp_path)).collect()] == [noon + 2]
