@@ -14,6 +14,18 @@ def words(text: Column) -> Column:
     return F.array_distinct(F.filter(parts, lambda w: w != F.lit("")))
 
 
+def contains_all(text: Column, keyword: str) -> Column:
+    """True when every white-space-separated part of ``keyword`` occurs anywhere in ``text``.
+
+    Case does not matter and no character is a wildcard. A blank keyword matches every row,
+    including a null text.
+    """
+    found = F.lit(True)
+    for part in (keyword or "").split():
+        found = found & F.coalesce(F.contains(F.lower(text), F.lower(F.lit(part))), F.lit(False))
+    return found
+
+
 def has_all_words(text: Column, keyword: str) -> Column:
     """True when every word of ``keyword`` is a word of ``text``.
 

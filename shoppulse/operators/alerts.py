@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.timefields import day_text, in_calendar, interval_start
+from shoppulse.operators.components import connected_components
+from shoppulse.session import materialize
 
 # Rule parameters: 30 s windows sliding by 5 s, three distinct coupon accounts, a 10 s watermark
 # over 5 s arrival batches, the action names the rule reads, and ten preview rows per slide.
@@ -222,3 +224,30 @@ def device_summary(alert_rows: DataFrame) -> DataFrame:
         F.min("window_end").alias("first_alert"),
         F.max("window_end").alias("last_alert"),
     )
+
+
+def rings(alert_rows: DataFrame) -> DataFrame:
+    """Rings of accounts that alerts tie together through shared devices, over any number of steps.
+
+    One row per account: its ring (named by the ring's smallest account), and the ring's accounts,
+    devices and alerts. An alert without any known account ties nothing.
+    """
+    found = materialize(alert_rows.select("mid", "uids"))
+    # The kind comes first in a node's text, so an account never meets a device of the same name,
+    # and the smallest node of every ring is an account.
+    account, device = "account:", "device:"
+    ties = found.select(F.concat(F.lit(device), "mid").alias("a"), F.explode("uids").alias("uid"))
+    ties = ties.where(F.col("uid").isNotNull()).select("a", F.concat(F.lit(account), "uid").alias("b"))
+    star = connected_components(ties)
+    members = star.union(star.select("component", "component").distinct())
+    fired = found.groupBy(F.concat(F.lit(device), "mid").alias("node")).agg(F.count("*").alias("alerts"))
+    is_account = F.startswith("node", F.lit(account))
+    sizes = members.join(fired, "node", "left").groupBy("component").agg(
+        F.count_if(is_account).alias("ring_accounts"), F.count_if(~is_account).alias("ring_devices"),
+        F.sum("alerts").alias("alerts"))
+
+    def name(node: str) -> Column:
+        return F.substr(node, F.lit(len(account) + 1))
+
+    return members.where(is_account).join(sizes, "component").select(
+        name("node").alias("uid"), name("component").alias("ring_id"), "ring_accounts", "ring_devices", "alerts")

@@ -35,6 +35,16 @@ def inserts_on(binlog: DataFrame, database: str = ORDER_DATABASE, table: str = O
     )
 
 
+def order_images(binlog: DataFrame) -> DataFrame:
+    """id and order_status of every order row as an insert or update left it, replays included."""
+    changed = binlog.where(
+        (F.col("database") == ORDER_DATABASE) & (F.col("table_name") == ORDER_TABLE)
+        & (F.col("entry_type") == "ROWDATA") & F.col("event_type").isin("INSERT", "UPDATE"))
+    return flatten(changed.select("seq", "after_rows")).select(
+        column_value(F.col("columns"), "id").alias("id"),
+        column_value(F.col("columns"), "order_status").alias("order_status"))
+
+
 def kept_entries(binlog: DataFrame) -> DataFrame:
     """Distinct order-insert entries: seq, executed_at, n_rows."""
     return (inserts_on(binlog)

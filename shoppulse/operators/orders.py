@@ -24,6 +24,8 @@ ORDER_FIELDS = [
 ]
 ORDER_TABLE_COLUMNS = ORDER_FIELDS + ["create_date", "create_hour"]
 AMOUNT_TYPE = "decimal(16,2)"
+# Order states that show a payment; a finished order was paid before.
+PAID, FINISHED = "1002", "1004"
 
 
 def order_fields(msgs: DataFrame) -> DataFrame:
@@ -91,3 +93,20 @@ def gmv_total(orders: DataFrame, date: str | None = None) -> DataFrame:
 
 def gmv_hourly(orders: DataFrame) -> DataFrame:
     return orders.groupBy("create_date", "create_hour").agg(F.sum("total_amount").cast("double").alias("amount"))
+
+
+def payment_funnel(orders: DataFrame, images: DataFrame) -> DataFrame:
+    """Per create_date: orders placed, paid and finished, revenue, and the revenue that was paid.
+
+    ``images`` has the id and order_status of each change of an order. An order counts as paid or
+    finished if any change ever said so, so neither replays nor later states alter the counts.
+    """
+    reached = (images.where(F.col("order_status").isin(PAID, FINISHED)).groupBy("id")
+               .agg(F.bool_or(F.col("order_status") == FINISHED).alias("finished")))
+    paid = F.col("finished").isNotNull()
+    return orders.select("id", "create_date", "total_amount").join(reached, "id", "left").groupBy("create_date").agg(
+        F.count("*").alias("orders"),
+        F.count_if(paid).alias("paid_orders"),
+        F.count_if(F.col("finished")).alias("finished_orders"),
+        F.sum("total_amount").cast("double").alias("amount"),
+        F.sum(F.when(paid, F.col("total_amount"))).cast("double").alias("paid_amount"))

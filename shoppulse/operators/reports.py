@@ -123,3 +123,38 @@ def dashboard_payloads(dau: DataFrame, orders: DataFrame, date: str, yesterday:
     gmv_maps = hour_map(O.gmv_hourly(orders), "order_amount", "create_date", "create_hour", "amount")
     return (total.unionByName(day_pair_json(dau_maps, "dau", date, yesterday))
             .unionByName(day_pair_json(gmv_maps, "order_amount", date, yesterday)))
+
+
+def daily_reports(dau: DataFrame, first_seen: DataFrame, orders: DataFrame, dates: list[str] | None = None) -> DataFrame:
+    """Tiles and hourly series of every calendar date in the DAU or order rows (or of ``dates`` only).
+
+    One row per report_date, metric and hour: the hour's value, the same hour of the calendar day
+    before, and the day's total. The facts are aggregated first; what is joined afterwards has at
+    most 24 rows per metric and date.
+    """
+    hourly = (A.dau_hourly(dau).select(F.lit("dau").alias("metric"), F.col("log_date").alias("day"),
+                                       F.col("log_hour").alias("hour"), F.col("dau").cast("double").alias("value"))
+              .unionByName(first_seen.groupBy("log_date", "log_hour").agg(F.count("*").cast("double").alias("value"))
+                           .select(F.lit("new_mid").alias("metric"), F.col("log_date").alias("day"),
+                                   F.col("log_hour").alias("hour"), "value"))
+              .unionByName(O.gmv_hourly(orders).select(F.lit("order_amount").alias("metric"), F.col("create_date").alias("day"),
+                                                       F.col("create_hour").alias("hour"), F.col("amount").alias("value"))))
+    calendar = F.date_format(F.try_to_date("day"), "yyyy-MM-dd") == F.col("day")
+    hourly = hourly.where(calendar)
+    totals = (O.gmv_total(orders).select(F.lit("order_amount").alias("metric"), F.col("create_date").alias("day"),
+                                         F.col("amount").alias("total"))
+              .unionByName(hourly.where("metric <> 'order_amount'").groupBy("metric", "day").agg(F.sum("value").alias("total"))))
+
+    days = hourly.where("metric <> 'new_mid'").select("day").distinct()
+    days = days if dates is None else days.where(F.col("day").isin(dates))
+    metrics = F.explode(F.array(*[F.lit(tile_id) for _, tile_id, _ in TILES]))
+    cells = (days.select("day", metrics.alias("metric"))
+             .select("day", "metric", F.explode(F.array(*[F.lit(h) for h in A.HOURS])).alias("hour")))
+    before = hourly.select("metric", F.date_format(F.date_add(F.try_to_date("day"), 1), "yyyy-MM-dd").alias("day"), "hour",
+                           F.col("value").alias("yesterday"))
+    filled = (cells.join(hourly.withColumnRenamed("value", "today"), ["metric", "day", "hour"], "left")
+              .join(before, ["metric", "day", "hour"], "left").join(totals, ["metric", "day"], "left"))
+    total = F.when(F.col("metric") == "order_amount", F.col("total")).otherwise(F.coalesce("total", F.lit(0.0)))
+    return filled.select(F.col("day").alias("report_date"), "metric", "hour",
+                         F.coalesce("today", F.lit(0.0)).alias("today"),
+                         F.coalesce("yesterday", F.lit(0.0)).alias("yesterday"), total.alias("total"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.functions.words import has_all_words
+from shoppulse.functions.words import contains_all, has_all_words
 
 SALE_DETAIL_COLUMNS = [
     "order_detail_id", "order_id", "user_id", "sku_id", "user_gender", "user_age", "user_level",
@@ -63,15 +63,19 @@ def with_total(hits: DataFrame) -> DataFrame:
     return hits.withColumn("total", total)
 
 
+def check_page(offset: int, size: int) -> None:
+    if size not in PAGE_SIZES:
+        raise ValueError(f"page size must be one of {PAGE_SIZES}")
+    if offset < 0:
+        raise ValueError("offset must be >= 0")
+
+
 def page(hits: DataFrame, offset: int, size: int) -> DataFrame:
     """Hits ``offset + 1`` .. ``offset + size`` in order_detail_id order, numbered from 1.
 
     Planned as a bounded top-k (take-ordered) per task, never a global sort of all hits.
     """
-    if size not in PAGE_SIZES:
-        raise ValueError(f"page size must be one of {PAGE_SIZES}")
-    if offset < 0:
-        raise ValueError("offset must be >= 0")
+    check_page(offset, size)
     top = hits.orderBy("order_detail_id").offset(offset).limit(size)
     w = Window.orderBy("order_detail_id")
     return top.select((F.row_number().over(w) + F.lit(offset)).cast("bigint").alias("row_no"),
@@ -99,3 +103,66 @@ def user_sku_daily(detail: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("order_count"),
         F.sum(F.col("sku_price") * F.col("sku_num")).cast("decimal(18,2)").alias("order_amount"),
     )
+
+
+def brand_share(detail: DataFrame, keyword: str = "", date: str | None = None) -> DataFrame:
+    """Per date and product brand: search hits and their percentage of the date's hits."""
+    hits = detail.where(has_all_words(F.col("sku_name"), keyword))
+    hits = hits if date is None else hits.where(F.col("dt") == date)
+    brands = hits.groupBy("dt", F.col("sku_tm_id").alias("name")).agg(F.count("*").alias("value"))
+    total = F.sum("value").over(Window.partitionBy("dt"))
+    return brands.withColumn("pct", F.lit(100.0) * F.col("value") / total)
+
+
+def sale_report(detail: DataFrame, keyword: str = "", offset: int = 0, size: int = 10) -> DataFrame:
+    """Per date the whole answer of a search: total, one page of hits, counts by age band and gender.
+
+    The keyword may match inside words. Hits are counted before their date brings them together,
+    and of a date's hits each task passes on at most ``offset + size`` for the page.
+    """
+    check_page(offset, size)
+    hits = detail.where(contains_all(F.col("sku_name"), keyword))
+    band, gender = age_band(F.col("user_age")), F.col("user_gender")
+    place = F.array_position(F.array(*[F.lit(b) for b in AGE_BANDS]), band).cast("int")
+    groups = hits.groupBy("dt", place.alias("place"), band.alias("band"), gender).agg(F.count("*").alias("n"))
+
+    def bar(chart: int, place: Column, name: Column) -> Column:
+        return F.struct(F.lit(chart).alias("chart"), place.alias("place"), name.alias("name"), F.col("n"))
+
+    # Each group counts once for its age band and once for its gender.
+    charts = groups.select("dt", F.inline(F.array(
+        bar(0, F.col("place"), F.col("band")), bar(1, F.when(gender.isNull(), 1).otherwise(0), gender))))
+    bars = charts.groupBy("dt", "chart", "place", "name").agg(F.sum("n").alias("value"))
+
+    def options(chart: int) -> Column:
+        own = F.when(F.col("chart") == chart, F.struct("place", "name", "value"))
+        return F.struct(F.transform(F.array_sort(F.collect_list(own)), lambda b: F.struct(
+            b["name"].alias("name"), b["value"].alias("value"))).alias("options"))
+
+    stats = bars.groupBy("dt").agg(F.sum(F.when(F.col("chart") == 0, F.col("value"))).alias("total"),
+                                   F.array(options(0), options(1)).alias("stat"))
+    number = F.row_number().over(Window.partitionBy("dt").orderBy("order_detail_id"))
+    fields = [c for c in SALE_DETAIL_COLUMNS if c != "sku_num"]
+    pages = (hits.withColumn("_n", number).where((F.col("_n") <= offset + size) & (F.col("_n") > offset))
+             .groupBy("dt").agg(F.array_sort(F.collect_list(F.struct("_n", F.struct(*fields).alias("hit")))).alias("page")))
+    rows = F.transform(F.coalesce("page", F.array()), lambda p: p["hit"])
+    return stats.join(pages, "dt", "left").select("dt", "total", rows.alias("detail"), "stat")
+
+
+def product_conversion(actions: DataFrame, detail: DataFrame) -> DataFrame:
+    """Per day and product: clicks, favourites and cart adds in the app, orders and units sold.
+
+    Both inputs are aggregated on their own before they meet, so a very popular product costs one
+    row per task.
+    """
+    did = {"clicks": "clickItem", "favors": "addFavor", "carts": "addCart"}
+    acts = (actions.where(F.col("itemid").isNotNull() & F.col("evid").isin(*did.values()))
+            .groupBy(F.col("log_date").alias("dt"), F.col("itemid").alias("sku_id"))
+            .agg(*[F.count_if(F.col("evid") == evid).alias(name) for name, evid in did.items()]))
+    sold = detail.groupBy("dt", "sku_id").agg(F.count_distinct("order_id").alias("orders"),
+                                              F.sum("sku_num").alias("units"))
+    counts = [*did, "orders", "units"]
+    both = acts.unionByName(sold, allowMissingColumns=True).groupBy("dt", "sku_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    pct = F.when(F.col("clicks") > 0, F.lit(100.0) * F.col("orders") / F.col("clicks"))
+    return both.withColumn("order_pct", pct)

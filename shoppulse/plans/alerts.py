@@ -173,3 +173,8 @@ SELECT d.alert_date, h.hour, count(e.hour) AS alerts
 FROM (SELECT DISTINCT alert_date FROM ends) d CROSS JOIN hours h
 LEFT JOIN ends e ON e.alert_date = d.alert_date AND e.hour = h.hour GROUP BY ALL
 """
+
+
+def coupon_ring_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that claim coupons on shared devices, with the ring that they form."""
+    return AL.rings(AL.alerts(actions(spark, data_dir, dedup=False)))

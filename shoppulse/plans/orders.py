@@ -234,3 +234,29 @@ SELECT p.id AS province_id, p.name, count(o.id) AS orders,
 FROM base_province p LEFT JOIN orders o ON o.province_id = CAST(p.id AS VARCHAR)
 GROUP BY p.id, p.name
 """
+
+
+def order_payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order date: orders placed, paid and finished, with their revenue."""
+    return O.payment_funnel(orders_table(spark, data_dir), CF.order_images(_binlog(spark, data_dir)))
+
+
+ORDER_PAYMENT_FUNNEL_SQL = f"""
+WITH {KEPT_ENTRIES_SQL}, {ORDER_ROWS_SQL},
+images AS (
+  SELECT unnest(after_rows) AS columns FROM binlog_entries
+  WHERE database = 'shop' AND table_name = 'order_info' AND entry_type = 'ROWDATA'
+    AND event_type IN ('INSERT', 'UPDATE')
+),
+states AS (SELECT {_field_sql('id')}, {_field_sql('order_status')} FROM images),
+flags AS (
+  SELECT id, total_amount, create_date,
+         id IN (SELECT id FROM states WHERE order_status IN ('1002', '1004') AND id IS NOT NULL) AS paid,
+         id IN (SELECT id FROM states WHERE order_status = '1004' AND id IS NOT NULL) AS finished
+  FROM orders
+)
+SELECT create_date, count(*) AS orders, count(*) FILTER (paid) AS paid_orders,
+       count(*) FILTER (finished) AS finished_orders, CAST(sum(total_amount) AS DOUBLE) AS amount,
+       CAST(sum(total_amount) FILTER (paid) AS DOUBLE) AS paid_amount
+FROM flags GROUP BY create_date
+"""

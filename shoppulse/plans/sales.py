@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators import sales as S
-from shoppulse.plans.common import latest_value
+from shoppulse.plans.common import VALID_ACTIONS_SQL, actions, latest_value
 from shoppulse.plans.orders import KEPT_ENTRIES_SQL, ORDER_ROWS_SQL, orders_table
 from shoppulse.session import job_dir
 from shoppulse.sinks import tables as T
@@ -125,3 +125,83 @@ SELECT user_id, sku_id, dt, CAST(sum(sku_num) AS BIGINT) AS sku_num, count(DISTI
        CAST(sum(sku_price * sku_num) AS DECIMAL(18,2)) AS order_amount
 FROM detail GROUP BY ALL
 """
+
+
+def sale_brand_share(spark: SparkSession, data_dir: str, keyword: str = "", date: str | None = None) -> DataFrame:
+    """Search hits of every date (or of one) by product brand: count and percent of the date's hits."""
+    return S.brand_share(_detail(spark, data_dir)[0], keyword, date)
+
+
+SALE_BRAND_SHARE_SQL = f"""{_DETAIL_SQL}
+SELECT dt, sku_tm_id AS name, count(*) AS value, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY dt) AS pct
+FROM detail GROUP BY dt, sku_tm_id
+"""
+
+_STAT_TYPE = "array<struct<options:array<struct<name:string,value:bigint>>>>"
+_HIT_TYPE = ("order_detail_id:string,order_id:string,user_id:string,sku_id:string,user_gender:string,user_age:int,"
+             "user_level:int,sku_price:decimal(16,2),sku_name:string,sku_tm_id:string,dt:string")
+ANSWER_TYPE = f"struct<total:bigint,stat:{_STAT_TYPE},detail:array<struct<{_HIT_TYPE}>>>"
+
+
+def sale_report(spark: SparkSession, data_dir: str, keyword: str = "", offset: int = 0, size: int = 10,
+                date: str | None = None, target: str | None = None) -> DataFrame:
+    """The sales page's whole answer per date: hit count, one page of hits, age and gender counts.
+
+    Stores the sale detail, searches the stored rows (only the partition of ``date`` if given), and
+    stores each date's answer as the JSON object to serve, all under ``target`` (default: a new
+    folder of the checkpoint root). Returns the stored answers as columns.
+    """
+    root = target.rstrip("/") if target else job_dir(spark, "sale_report")
+    T.write_sale_detail(_detail(spark, data_dir)[0], f"{root}/sale_detail")
+    detail = T.read_sale_detail(spark, f"{root}/sale_detail", S.SALE_DETAIL_COLUMNS, date)
+    T.write_sale_answers(S.sale_report(detail, keyword, offset, size), f"{root}/answers")
+    answers = T.read_sale_answers(spark, f"{root}/answers")
+    answers = answers if date is None else answers.where(F.col("dt") == date)
+    parsed = answers.select("dt", F.from_json("answer", ANSWER_TYPE).alias("a"))
+    return parsed.select("dt", "a.total", "a.detail", "a.stat")
+
+
+SALE_REPORT_SQL = f"""{_DETAIL_SQL},
+bands AS (
+  SELECT dt, CASE WHEN user_age IS NULL THEN 4 WHEN user_age < 20 THEN 1 WHEN user_age <= 30 THEN 2 ELSE 3 END AS place,
+         count(*) AS value FROM detail GROUP BY ALL
+),
+ages AS (
+  SELECT dt, list(struct_pack(name := ['under 20', '20 to 30', 'over 30', 'unknown'][place], value := value)
+                  ORDER BY place) AS options FROM bands GROUP BY dt
+),
+genders AS (
+  SELECT dt, list(struct_pack(name := user_gender, value := value) ORDER BY user_gender NULLS LAST) AS options
+  FROM (SELECT dt, user_gender, count(*) AS value FROM detail GROUP BY ALL) GROUP BY dt
+),
+pages AS (
+  SELECT dt, count(*) AS total,
+         list(struct_pack(order_detail_id := order_detail_id, order_id := order_id, user_id := user_id, sku_id := sku_id,
+                          user_gender := user_gender, user_age := user_age, user_level := user_level,
+                          sku_price := sku_price, sku_name := sku_name, sku_tm_id := sku_tm_id, dt := dt)
+              ORDER BY order_detail_id)[1:10] AS detail FROM detail GROUP BY dt
+)
+SELECT p.dt, p.total, p.detail, [struct_pack(options := a.options), struct_pack(options := g.options)] AS stat
+FROM pages p JOIN ages a USING (dt) JOIN genders g USING (dt)
+"""
+
+
+def product_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and product: clicks, favourites and cart adds against orders and units sold."""
+    return S.product_conversion(actions(spark, data_dir), _detail(spark, data_dir)[0])
+
+
+PRODUCT_CONVERSION_DAILY_SQL = f"""{_DETAIL_SQL}, {VALID_ACTIONS_SQL},
+counted AS (
+  SELECT log_date AS dt, itemid AS sku_id, evid, NULL AS order_id, 0 AS sku_num FROM actions
+  WHERE itemid IS NOT NULL AND evid IN ('clickItem', 'addFavor', 'addCart')
+  UNION ALL
+  SELECT dt, sku_id, 'sale', order_id, sku_num FROM detail
+)
+SELECT dt, sku_id, count(*) FILTER (evid = 'clickItem') AS clicks, count(*) FILTER (evid = 'addFavor') AS favors,
+       count(*) FILTER (evid = 'addCart') AS carts, count(DISTINCT order_id) AS orders,
+       CAST(coalesce(sum(sku_num), 0) AS BIGINT) AS units,
+       CASE WHEN count(*) FILTER (evid = 'clickItem') > 0
+            THEN 100.0 * count(DISTINCT order_id) / count(*) FILTER (evid = 'clickItem') END AS order_pct
+FROM counted GROUP BY dt, sku_id
+"""

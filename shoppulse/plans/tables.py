@@ -10,16 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.functions.timefields import day_before
 from shoppulse.operators import activity as A
 from shoppulse.operators import alerts as AL
 from shoppulse.operators import collector as CO
 from shoppulse.operators import orders as O
 from shoppulse.operators import parse
+from shoppulse.operators import reports as R
 from shoppulse.plans import activity as PA
 from shoppulse.plans import alerts as PL
 from shoppulse.plans import ingest as PI
 from shoppulse.plans import orders as PO
-from shoppulse.plans.common import DAU_ROWS_SQL, VALID_STARTS_SQL, actions, latest_value, starts
+from shoppulse.plans.common import DAU_ROWS_SQL, HOURS_SQL, VALID_STARTS_SQL, actions, latest_value, starts
 from shoppulse.session import job_dir
 from shoppulse.sinks import tables as T
 from shoppulse.sources import read_table
@@ -147,3 +149,60 @@ def topic_sink(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
 
 TOPIC_SINK_SQL = f"SELECT topic, post_id, value FROM ({PI.COLLECTOR_INGEST_SQL})"
+
+
+def store_reports(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
+    """Make the reports of ``dates`` (default: all) from the stored tables under ``root`` and store them.
+
+    Only the partitions of the dates and of the days before them are read, and only the reports of
+    the dates are replaced.
+    """
+    needed = None if dates is None else sorted({*dates, *map(day_before, dates)})
+    dau, first = T.read_dau(spark, f"{root}/dau"), T.read_first_seen(spark, f"{root}/first_seen")
+    if needed is not None:
+        dau, first = (t.where(F.col("log_date").isin(needed)) for t in (dau, first))
+    reports = R.daily_reports(dau, first, T.read_orders(spark, f"{root}/orders", needed), dates)
+    T.write_reports(reports, f"{root}/reports", dates)
+    return T.read_reports(spark, f"{root}/reports", dates)
+
+
+def daily_report_store(spark: SparkSession, data_dir: str, dates: list[str] | None = None,
+                       target: str | None = None) -> DataFrame:
+    """Nightly job: bring the DAU, first-start and order tables up to date, then store the reports.
+
+    The report store has, for every date, metric and hour, the value, that of the day before and
+    the day's total.
+    """
+    root = _target(spark, target, "daily_reports")
+    dau = A.dau_rows(starts(spark, data_dir, dedup=False))
+    T.write_dau(dau, f"{root}/dau")
+    # A device's earliest DAU row is its first start ever.
+    T.write_first_seen(A.first_seen(T.read_dau(spark, f"{root}/dau"), "mid"), f"{root}/first_seen")
+    T.write_orders(O.order_table(PO.order_fields(spark, data_dir, dedup=False), keep_version=True), f"{root}/orders")
+    return store_reports(spark, root, dates)
+
+
+DAILY_REPORT_STORE_SQL = f"""
+WITH {VALID_STARTS_SQL}, {DAU_ROWS_SQL}, {PO.KEPT_ENTRIES_SQL}, {PO.ORDER_ROWS_SQL}, {HOURS_SQL},
+facts AS (
+  SELECT 'dau' AS metric, log_date AS day, log_hour AS hour, 1 AS value FROM dau
+  UNION ALL
+  SELECT 'new_mid', log_date, log_hour, 1 FROM dau QUALIFY row_number() OVER (PARTITION BY mid ORDER BY ts) = 1
+  UNION ALL
+  SELECT 'order_amount', create_date, create_hour, total_amount FROM orders
+),
+dated AS (SELECT * FROM facts WHERE strftime(TRY_CAST(day AS DATE), '%Y-%m-%d') = day),
+hourly AS (SELECT metric, day, hour, sum(value) AS value FROM dated GROUP BY ALL),
+totals AS (SELECT metric, day, sum(value) AS total FROM dated GROUP BY ALL),
+cells AS (
+  SELECT day, metric, hour FROM (SELECT DISTINCT day FROM dated), (VALUES ('dau'), ('new_mid'), ('order_amount')) m(metric), hours
+)
+SELECT c.day AS report_date, c.metric, c.hour, CAST(coalesce(t.value, 0) AS DOUBLE) AS today,
+       CAST(coalesce(y.value, 0) AS DOUBLE) AS yesterday,
+       CAST(CASE WHEN c.metric = 'order_amount' THEN s.total ELSE coalesce(s.total, 0) END AS DOUBLE) AS total
+FROM cells c
+LEFT JOIN hourly t ON t.metric = c.metric AND t.day = c.day AND t.hour = c.hour
+LEFT JOIN hourly y ON y.metric = c.metric AND y.hour = c.hour
+  AND y.day = strftime(CAST(c.day AS DATE) - INTERVAL 1 DAY, '%Y-%m-%d')
+LEFT JOIN totals s ON s.metric = c.metric AND s.day = c.day
+"""

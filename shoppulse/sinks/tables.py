@@ -88,6 +88,9 @@ STORED_SCHEMAS = {
     "sale_detail": ("order_detail_id string, order_id string, user_id string, sku_id string, user_gender string, "
                     "user_age int, user_level int, sku_price decimal(16,2), sku_name string, sku_tm_id string, "
                     "sku_num bigint, dt string, day_key string"),
+    "sale_answers": "dt string, answer string, day_key string",
+    "first_seen": "mid string, log_hour string, log_date string",
+    "reports": "metric string, hour string, today double, yesterday double, total double, report_date string",
 }
 
 
@@ -139,6 +142,27 @@ def read_seen(spark: SparkSession, path: str, date: str) -> DataFrame:
     return read_stored(spark, path, "seen").where((F.col("log_date") == date) & F.col("mid").isNotNull()).select("mid")
 
 
+def write_first_seen(first: DataFrame, path: str) -> None:
+    """Make ``first`` (mid with the date and hour of its first start) the whole first-start table."""
+    replace_partitions(first.select("mid", "log_hour", "log_date"), path, "log_date", "first_seen")
+
+
+def read_first_seen(spark: SparkSession, path: str) -> DataFrame:
+    return read_stored(spark, path, "first_seen").where(F.col("mid").isNotNull())
+
+
+def write_reports(reports: DataFrame, path: str, dates: list[str] | None = None) -> None:
+    """Replace the stored reports of ``dates`` (default: of every date)."""
+    stale = None if dates is None else F.col("report_date").isin(dates)
+    replace_partitions(reports, path, "report_date", "reports", stale)
+
+
+def read_reports(spark: SparkSession, path: str, dates: list[str] | None = None) -> DataFrame:
+    t = read_stored(spark, path, "reports").where(F.col("metric").isNotNull())
+    t = t if dates is None else t.where(F.col("report_date").isin(dates))
+    return t.select("report_date", "metric", "hour", "today", "yesterday", "total")
+
+
 # --- Order table ------------------------------------------------------------------------------
 
 ORDER_VERSION_COLUMNS = ORDER_TABLE_COLUMNS + ["seq", "pos"]
@@ -190,8 +214,24 @@ def write_sale_detail(detail: DataFrame, path: str) -> None:
     replace_partitions(detail.withColumn("day_key", day_key(F.col("dt"))), path, "day_key", "sale_detail")
 
 
-def read_sale_detail(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return read_stored(spark, path, "sale_detail").where(F.col("order_detail_id").isNotNull()).select(*columns)
+def read_sale_detail(spark: SparkSession, path: str, columns: list[str], date: str | None = None) -> DataFrame:
+    """The sale detail table; with ``date``, only the partition that holds it is read."""
+    t = read_stored(spark, path, "sale_detail").where(F.col("order_detail_id").isNotNull())
+    if date is not None:
+        t = t.where((F.col("day_key") == day_key(F.lit(date))) & (F.col("dt") == date))
+    return t.select(*columns)
+
+
+def write_sale_answers(report: DataFrame, path: str) -> None:
+    """Store each date's search answer as one JSON object with total, stat and detail."""
+    answer = F.to_json(F.struct("total", "stat", "detail"), {"ignoreNullFields": "false"})
+    overwrite_partitions(report.select("dt", answer.alias("answer"), day_key(F.col("dt")).alias("day_key")),
+                         path, ["day_key"])
+
+
+def read_sale_answers(spark: SparkSession, path: str) -> DataFrame:
+    """The stored answers: dt and the JSON text to serve for it."""
+    return read_stored(spark, path, "sale_answers").select("dt", "answer")
 
 
 # --- Alerts, archive, topics ------------------------------------------------------------------
