@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm import exact_dedup, language_id, packing, simhash_dedup
 from shoppulse.llm.jobs import tokenizer_file
-from shoppulse.llm.tables import broadcast_if_small, materialize
-from shoppulse.session import job_dir
+from shoppulse.llm.tables import broadcast_if_small
+from shoppulse.session import job_dir, materialize
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import ascii_lower, broadcast_if_small, materialize
+from shoppulse.llm.tables import ascii_lower, broadcast_if_small
+from shoppulse.session import materialize
 
 MODULUS = (1 << 31) - 1
 BASES = (1_000_003, 40_692_119, 742_938_285, 1_226_874_159)

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import broadcast_if_small, materialize
+from shoppulse.llm.tables import broadcast_if_small
+from shoppulse.session import materialize
 
 UNDETERMINED = "und"
 KEY_BITS = 20

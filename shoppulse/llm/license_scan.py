@@ -9,7 +9,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import broadcast_if_small, materialize
+from shoppulse.llm.tables import broadcast_if_small
+from shoppulse.session import materialize
 
 # The usual short notices of common licences.
 NOTICES = {

@@ -7,21 +7,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.session import checkpoint_root
-
 BROADCAST_ROWS = 500_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder.
-
-    Later steps read the stored rows, so a lost executor costs no recomputation and a random or
-    costly step is never run twice. Spark removes the files when nothing refers to them any more.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def broadcast_if_small(ids: DataFrame) -> DataFrame:
     """Hint to broadcast a stored table of a few numbers per row if it has at most BROADCAST_ROWS.
 

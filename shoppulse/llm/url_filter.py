@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import ascii_lower, broadcast_if_small, materialize
+from shoppulse.llm.tables import ascii_lower, broadcast_if_small
+from shoppulse.session import materialize
 
 TEMPLATE_DEPTH = 4
 ANY = "*"
