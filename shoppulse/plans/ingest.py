@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators import collector as CO
-from shoppulse.sources import read_table
+from shoppulse.session import job_dir
+from shoppulse.sources import read_stream_input, read_table
 from shoppulse.sources.topics import both_topics
+from shoppulse.streaming import collector_stream as CS
+from shoppulse.streaming import topic_stream as TS
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +56,16 @@ _TOPIC_SQL = "CASE WHEN json_type(j, '$.type') = 'VARCHAR' AND j->>'$.type' = 's
 LOG_ROUTE_SQL = f"WITH {_POSTS_SQL} SELECT post_id, {_TOPIC_SQL} AS topic FROM accepted"
 
 
-def collector_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted posts stamped and routed: post_id, topic, ts, log_date, value."""
-    return CO.accepted_logs(_posts(spark, data_dir))
+def collector_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Accepted posts stamped and routed: post_id, topic, ts, log_date, value.
+
+    Runs the collector stream over the posts that are there: bad posts are quarantined, accepted
+    ones archived and published to their topic under ``target`` (default: a new folder of the
+    checkpoint root). Returns the published logs; a second run on one target takes in only new posts.
+    """
+    root = target.rstrip("/") if target else job_dir(spark, "collector")
+    CS.run_until_done(read_stream_input(spark, data_dir, "log_posts"), root)
+    return CS.read_topics(spark, root)
 
 
 COLLECTOR_INGEST_SQL = f"""WITH {_POSTS_SQL}
@@ -65,9 +75,16 @@ FROM accepted
 """
 
 
-def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The startup and event topics as one table of messages with their positions."""
-    return both_topics(read_table(spark, data_dir, "startup_msgs"), read_table(spark, data_dir, "event_msgs"))
+def topic_source(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The startup and event topics as one table of messages with their positions.
+
+    Reads both as one stream that remembers its positions under ``target`` (default: a new folder
+    of the checkpoint root); a second run on one target reads only what is new.
+    """
+    root = target.rstrip("/") if target else job_dir(spark, "topics")
+    TS.run_until_done(both_topics(read_stream_input(spark, data_dir, "startup_msgs"),
+                                  read_stream_input(spark, data_dir, "event_msgs")), root)
+    return TS.read_messages(spark, root)
 
 
 TOPIC_SOURCE_SQL = """

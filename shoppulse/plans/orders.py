@@ -10,7 +10,9 @@ from shoppulse.operators import changefeed as CF
 from shoppulse.operators import orders as O
 from shoppulse.session import job_dir
 from shoppulse.sinks import tables as T
-from shoppulse.sources import read_table
+from shoppulse.sources import read_stream_input, read_table
+from shoppulse.streaming import order_stream as OS
+from shoppulse.streaming.runner import drain
 
 
 def _binlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +94,15 @@ objects AS (
 CDC_ROW_JSON_SQL = f"{_JSON_SQL} SELECT seq, pos, value FROM objects"
 
 
-def order_cdc_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order messages: inserted order_info rows as JSON objects, with their entry seq and row pos."""
-    return cdc_row_json(spark, data_dir)
+def order_cdc_capture(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Order messages: inserted order_info rows as JSON objects, with their entry seq and row pos.
+
+    Runs the capture stream, which publishes them to the order topic under ``target`` (default: a
+    new folder of the checkpoint root); a second run on one target goes on after the last entry.
+    """
+    root = target.rstrip("/") if target else job_dir(spark, "order_capture")
+    drain(OS.start_capture(read_stream_input(spark, data_dir, "binlog_entries"), root, {"availableNow": True}))
+    return OS.read_order_topic(spark, root)
 
 
 ORDER_CDC_CAPTURE_SQL = CDC_ROW_JSON_SQL

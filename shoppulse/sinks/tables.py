@@ -247,11 +247,15 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
                                            "item_ids", "events")
 
 
-def archive_logs(accepted: DataFrame, path: str) -> None:
-    """Stamped logs as JSON lines with the post's id and its log, one folder per receive date."""
+def archive_lines(accepted: DataFrame) -> DataFrame:
+    """Stamped logs as JSON lines that hold the post's id and its log, with the receive date."""
     line = F.concat(F.lit('{"post_id":'), "post_id", F.lit(',"log":'), "value", F.lit("}"))
-    lines = accepted.select("log_date", line.alias("value"))
-    overwrite_partitions(lines, path, ["log_date"], fmt="text")
+    return accepted.select("log_date", line.alias("value"))
+
+
+def archive_logs(accepted: DataFrame, path: str) -> None:
+    """Store the archive lines, one folder per receive date."""
+    overwrite_partitions(archive_lines(accepted), path, ["log_date"], fmt="text")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators import collector as CO
-from shoppulse.sinks.tables import overwrite_partitions
+from shoppulse.sinks.tables import archive_lines, overwrite_partitions
+from shoppulse.sinks.tables import read_archive as read_archive_lines
 from shoppulse.streaming.runner import drain, start
 
 
@@ -23,11 +24,9 @@ def process_batch(posts: DataFrame, batch_id: int, root: str) -> None:
         overwrite_partitions(CO.rejected_posts(posts).select("post_id", "reason", "body", bid),
                              f"{root}/rejected_posts", ["batch_id"])
         accepted = CO.accepted_logs(posts).persist()
-        lines = accepted.select("log_date", bid,
-                                F.concat_ws("\t", F.col("post_id").cast("string"), "value").alias("value"))
-        overwrite_partitions(lines, f"{root}/archive", ["log_date", "batch_id"], fmt="text")
-        overwrite_partitions(accepted.select("topic", bid, "post_id", "value"), f"{root}/topics",
-                             ["topic", "batch_id"])
+        overwrite_partitions(archive_lines(accepted).select("*", bid), f"{root}/archive", ["log_date", "batch_id"],
+                             fmt="text")
+        overwrite_partitions(accepted.select("*", bid), f"{root}/topics", ["topic", "batch_id"])
         accepted.unpersist()
     finally:
         posts.unpersist()
@@ -43,14 +42,13 @@ def run_until_done(posts: DataFrame, root: str) -> None:
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    t = spark.read.schema("value string, log_date string, batch_id bigint").text(f"{root}/archive")
-    return t.select("log_date", F.substring_index("value", "\t", 1).cast("bigint").alias("post_id"),
-                    F.expr("substring(value, instr(value, '\t') + 1)").alias("value"))
+    return read_archive_lines(spark, f"{root}/archive")
 
 
 def read_topics(spark: SparkSession, root: str) -> DataFrame:
-    t = spark.read.schema("post_id bigint, value string, topic string, batch_id bigint").parquet(f"{root}/topics")
-    return t.select("topic", "post_id", "value")
+    """Every published log: post_id, topic, ts, log_date and value."""
+    schema = "post_id bigint, ts bigint, log_date string, value string, topic string, batch_id bigint"
+    return spark.read.schema(schema).parquet(f"{root}/topics").select("post_id", "topic", "ts", "log_date", "value")
 
 
 def read_rejected(spark: SparkSession, root: str) -> DataFrame:

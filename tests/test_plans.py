@@ -14,7 +14,7 @@ PURE_JOBS = [
     ("activity", "new_users"), ("orders", "gmv_hourly"), ("orders", "cdc_row_json"),
     ("orders", "sales_by_province"), ("reports", "report_json"), ("reports", "day_over_day"),
     ("sales", "sale_search"), ("sales", "sale_user_sku_daily"), ("alerts", "alert_filter"),
-    ("alerts", "coupon_alert_stream"), ("alerts", "alert_device_summary"), ("ingest", "collector_ingest"),
+    ("alerts", "coupon_alert_stream"), ("alerts", "alert_device_summary"), ("ingest", "log_stamp"),
 ]
 
 

@@ -148,7 +148,7 @@ def test_collector_stream_archives_publishes_and_quarantines(spark, small_dir):
     accepted = CO.accepted_logs(posts)
     assert C.spark_rows(collector_stream.read_archive(spark, root)) == C.spark_rows(
         accepted.select("log_date", "post_id", "value"))
-    assert C.spark_rows(collector_stream.read_topics(spark, root)) == C.spark_rows(
+    assert C.spark_rows(collector_stream.read_topics(spark, root).select("topic", "post_id", "value")) == C.spark_rows(
         accepted.select("topic", "post_id", "value"))
     rejected = collector_stream.read_rejected(spark, root)
     assert rejected.count() + accepted.count() == posts.count()
@@ -167,7 +167,7 @@ def test_order_stream_publishes_messages_and_alert_stream_quarantines(spark, sma
     from shoppulse.streaming.runner import drain
     drain(order_stream.start_capture(read_stream_table(spark, folder, "binlog_entries", max_files_per_trigger=1),
                                      root, {"availableNow": True}))
-    assert C.spark_rows(order_stream.read_order_topic(spark, root)) == C.spark_rows(PO.order_cdc_capture(spark, small_dir))
+    assert C.spark_rows(order_stream.read_order_topic(spark, root)) == C.spark_rows(PO.cdc_row_json(spark, small_dir))
     msgs = read_table(spark, small_dir, "event_msgs")
     efolder = _files_folder(spark, msgs.withColumn("_ms", F.unix_millis("kafka_ts")), "_ms", 2)
     aroot = tempfile.mkdtemp(prefix="alerts-rej-")
@@ -194,3 +194,14 @@ def test_two_topic_stream_resumes_after_restart(spark, small_dir):
     # A restart with no new files reads nothing again.
     drain(start(stream_both(spark, s_dir, e_dir, 1), sink, f"{root}/ck"))
     assert spark.read.parquet(f"{root}/out").count() == first == s_msgs.count() + e_msgs.count()
+
+
+def test_topic_stream_reads_every_message_once_over_restarts(spark, small_dir, tmp_path):
+    from shoppulse.plans import ingest
+
+    target = str(tmp_path)
+    first = C.spark_rows(ingest.topic_source(spark, small_dir, target))
+    assert first == C.duck_rows(C.duck(small_dir), ingest.TOPIC_SOURCE_SQL)
+    assert C.spark_rows(ingest.topic_source(spark, small_dir, target)) == first
+    posts = C.spark_rows(ingest.collector_ingest(spark, small_dir, f"{target}/posts"))
+    assert C.spark_rows(ingest.collector_ingest(spark, small_dir, f"{target}/posts")) == posts
