@@ -110,7 +110,7 @@ def order_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
     """Upsert the parsed orders into the order table by id and read the table back."""
     root = _target(spark, target, "order_upsert")
     rows = O.clean_orders(O.parse_orders(PO.order_fields(spark, data_dir, dedup=False)))
-    T.upsert_orders(spark, rows, f"{root}/orders", root)
+    T.upsert_orders(spark, rows, f"{root}/orders")
     return T.read_orders(spark, f"{root}/orders").select(
         "id", "total_amount", "consignee_tel", "order_status", "create_date", "create_hour")
 

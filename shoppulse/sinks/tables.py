@@ -8,14 +8,13 @@ date column; readers prune by that column.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.functions.timefields import day_text
 from shoppulse.operators.activity import DAU_COLUMNS, first_per_key
 from shoppulse.operators.orders import ORDER_TABLE_COLUMNS
+from shoppulse.sinks.versions import Replaced, read_days, write_days
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -24,13 +23,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run (a staging folder)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df``; other partitions are untouched."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -168,46 +160,41 @@ def read_reports(spark: SparkSession, path: str, dates: list[str] | None = None)
 ORDER_VERSION_COLUMNS = ORDER_TABLE_COLUMNS + ["seq", "pos"]
 
 
-def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, staging_root: str) -> list[str]:
+def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, replaced: Replaced | None = None) -> list[str]:
     """Merge order versions into the order table: one row per id, the highest (seq, pos) wins.
 
-    Rewrites only the day partitions the batch touches: those of its rows and those where its ids
-    are stored now. ``create_date`` is free text, so orders whose date is none share one partition.
-    The merged partitions are staged first, because a job may not overwrite files it is reading.
-    Returns the touched partitions (one per calendar day, a short list).
+    Rewrites only the days the batch touches: those of its rows and those where its ids are stored
+    now. These are looked up within the range of the batch's ids, which the scan compares with the
+    range of each file: where ids grow with time, a batch opens only the files of recent orders.
+    ``create_date`` is free text, so orders whose date is none share one folder. Returns the touched
+    days (one per calendar day, a short list).
     """
     newest = [F.col("seq").desc(), F.col("pos").desc()]
     batch = first_per_key(orders.select(*ORDER_VERSION_COLUMNS), ["id"], newest).withColumn(
-        "day_key", day_key(F.col("create_date")))
-    if path_exists(spark, path):
-        stored = read_stored(spark, path, "orders").where(F.col("id").isNotNull()).select(*ORDER_VERSION_COLUMNS, "day_key")
-        moved_from = stored.join(batch.select("id"), "id", "left_semi").select("day_key")
-        touched = batch.select("day_key").union(moved_from).distinct().persist()
-        days = [r["day_key"] for r in touched.collect()]
-        merged = first_per_key(stored.where(F.col("day_key").isin(days)).unionByName(batch), ["id"], newest)
-        stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex}"
-        # Every touched day also gets one tombstone row (null id): a day whose last order
-        # moved away is then still rewritten, because dynamic overwrite cannot write an empty
-        # partition. Readers skip null ids, and a rewrite keeps at most one tombstone per day.
-        merged.unionByName(touched, allowMissingColumns=True).write.partitionBy("day_key").parquet(stage)
-        overwrite_partitions(read_stored(spark, stage, "orders"), path, ["day_key"])
-        remove_own(spark, stage)
-        touched.unpersist()
+        "day_key", day_key(F.col("create_date"))).persist()
+    try:
+        low, high = batch.agg(F.min("id"), F.max("id")).first()
+        if low is None:
+            return []
+        stored = read_days(spark, path, STORED_SCHEMAS["orders"])
+        moved_from = (stored.where(F.col("id").between(low, high)).select("id", "day_key")
+                      .join(batch.select("id"), "id", "left_semi").select("day_key"))
+        days = [r["day_key"] for r in batch.select("day_key").union(moved_from).distinct().collect()]
+        merged = read_days(spark, path, STORED_SCHEMAS["orders"], days).unionByName(batch)
+        write_days(first_per_key(merged, ["id"], newest), path, days, replaced)
         return days
-    overwrite_partitions(batch, path, ["day_key"])
-    return [r["day_key"] for r in read_stored(spark, path, "orders").select("day_key").distinct().collect()]
+    finally:
+        batch.unpersist()
 
 
 def write_orders(orders: DataFrame, path: str) -> None:
     """Make ``orders`` (one row per id, with versions) the whole content of the order table."""
-    keyed = orders.select(*ORDER_VERSION_COLUMNS, day_key(F.col("create_date")).alias("day_key"))
-    replace_partitions(keyed, path, "day_key", "orders")
+    write_days(orders.select(*ORDER_VERSION_COLUMNS, day_key(F.col("create_date")).alias("day_key")), path)
 
 
 def read_orders(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
-    """The order table; with ``days``, only those partitions are read."""
-    t = read_stored(spark, path, "orders").where(F.col("id").isNotNull())
-    return (t if days is None else t.where(F.col("day_key").isin(days))).select(*ORDER_TABLE_COLUMNS)
+    """The order table; with ``days``, only those days are read."""
+    return read_days(spark, path, STORED_SCHEMAS["orders"], days).select(*ORDER_TABLE_COLUMNS)
 
 
 def write_sale_detail(detail: DataFrame, path: str) -> None:

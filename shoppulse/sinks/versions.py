@@ -1,0 +1,85 @@
+"""Tables split by day whose readers never meet a half-written day.
+
+A write puts its rows into a new folder beside the stored ones. Then it stores a new list of the
+folders that hold each day, and readers follow the newest list. A reader that has started keeps
+its files while later writes go on. One job at a time may write to a table; a list that two jobs
+try to write fails for the second.
+
+Layout: ``<table>/data/write=<name>/day_key=<day>/`` and ``<table>/lists/<number>/``.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections import deque
+
+from pyspark.sql import DataFrame, SparkSession
+
+LIST_SCHEMA = "day_key string, write string"
+# How long a replaced folder stays for the readers that still use it.
+GRACE_SECONDS = 600
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(f.getPath().toString()) for f in found or []]
+
+
+def _newest(spark: SparkSession, table: str) -> int:
+    """Number of the newest complete list, 0 when nothing was written yet."""
+    return max((int(p.split("/")[-2]) for p in _glob(spark, f"{table}/lists/*/_SUCCESS")), default=0)
+
+
+def folders(spark: SparkSession, table: str) -> list[tuple[str, str]]:
+    """(day, write) of every folder that holds current rows: a short list, a few entries per day."""
+    number = _newest(spark, table)
+    if not number:
+        return []
+    return [tuple(r) for r in spark.read.schema(LIST_SCHEMA).parquet(f"{table}/lists/{number}").collect()]
+
+
+def read_days(spark: SparkSession, table: str, schema: str, days: list[str] | None = None) -> DataFrame:
+    """The current rows; with ``days``, only their folders are opened. ``schema`` ends with day_key."""
+    paths = [f"{table}/data/write={write}/day_key={day}" for day, write in folders(spark, table)
+             if days is None or day in days]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{table}/data").parquet(*paths).drop("write")
+
+
+class Replaced:
+    """Folders that this process wrote and has since replaced, removed after ``GRACE_SECONDS``."""
+
+    def __init__(self) -> None:
+        self.own: set[str] = set()
+        self.waiting: deque[tuple[float, str]] = deque()
+
+    def add(self, spark: SparkSession, written: list[str], replaced: list[str]) -> None:
+        self.waiting.extend((time.monotonic(), p) for p in replaced if p in self.own)
+        self.own.update(written)
+        while self.waiting and time.monotonic() - self.waiting[0][0] > GRACE_SECONDS:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.waiting.popleft()[1])
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def write_days(df: DataFrame, table: str, days: list[str] | None = None, replaced: Replaced | None = None) -> None:
+    """Make ``df`` the whole content of ``days`` (default: of the table); a day without rows is gone.
+
+    Rows of a day are brought together before they are written, and a large day is split again, so
+    the number of files follows the size of the day. ``df`` may read the table itself.
+    """
+    spark = df.sparkSession
+    write = uuid.uuid4().hex
+    df.hint("rebalance", "day_key").write.partitionBy("day_key").parquet(f"{table}/data/write={write}")
+    written = [p.split("day_key=")[-1] for p in _glob(spark, f"{table}/data/write={write}/day_key=*")]
+    before = folders(spark, table)
+    kept = [] if days is None else [f for f in before if f[0] not in days]
+    now = kept + [(day, write) for day in written]
+    spark.createDataFrame(now, LIST_SCHEMA).coalesce(1).write.parquet(f"{table}/lists/{_newest(spark, table) + 1}")
+    if replaced is not None:
+        def path(day: str, name: str) -> str:
+            return f"{table}/data/write={name}/day_key={day}"
+
+        replaced.add(spark, [path(day, write) for day in written], [path(*f) for f in set(before) - set(kept)])

@@ -6,8 +6,8 @@ entries is filtered to order inserts and flattened; orders without an id or a us
 create_time go to a rejects table; the rest are masked, dated and upserted
 into the order table by id (the highest (seq, pos) wins). Live revenue per date and hour is
 then recomputed for the dates the batch touched, from the order table, so a re-inserted order
-replaces its earlier amount instead of adding to it. All writes overwrite whole partitions, so
-replays and restarts from the checkpoint change nothing.
+replaces its earlier amount instead of adding to it. Both tables replace whole days at once, so
+replays and restarts from the checkpoint change nothing, and readers always see complete days.
 """
 
 from __future__ import annotations
@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators import changefeed as CF
 from shoppulse.operators import orders as O
-from shoppulse.sinks.tables import day_key, overwrite_partitions, read_orders, read_stored, upsert_orders
+from shoppulse.sinks.tables import (STORED_SCHEMAS, day_key, overwrite_partitions, read_orders, read_stored,
+                                     upsert_orders)
+from shoppulse.sinks.versions import Replaced, read_days, write_days
 from shoppulse.streaming.runner import drain, start
 
 
-def process_batch(batch: DataFrame, batch_id: int, root: str, live_revenue: bool = True) -> None:
+def process_batch(batch: DataFrame, batch_id: int, root: str, live_revenue: bool = True,
+                  replaced: Replaced | None = None) -> None:
     spark = batch.sparkSession
     msgs = CF.order_messages(batch, dedup=False).persist()
     try:
@@ -31,14 +34,11 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, live_revenue: bool
                .select("seq", "pos", "reason", "value", F.lit(batch_id).alias("batch_id")))
         overwrite_partitions(bad, f"{root}/order_rejects", ["batch_id"])
         rows = O.clean_orders(O.parse_orders(fields.drop("value")))
-        touched = upsert_orders(spark, rows, f"{root}/orders", f"{root}/staging")
+        touched = upsert_orders(spark, rows, f"{root}/orders", replaced)
         if live_revenue and touched:
             revenue = O.gmv_hourly(read_orders(spark, f"{root}/orders", touched)).withColumn(
                 "day_key", day_key(F.col("create_date")))
-            # Every touched day also gets a tombstone row (null date), so a day left without
-            # orders still has its old revenue partition replaced; readers skip null dates.
-            tombs = spark.createDataFrame([(day,) for day in touched], "day_key string")
-            overwrite_partitions(revenue.unionByName(tombs, allowMissingColumns=True), f"{root}/gmv_hourly", ["day_key"])
+            write_days(revenue, f"{root}/gmv_hourly", touched, replaced)
     finally:
         msgs.unpersist()
 
@@ -59,7 +59,8 @@ def start_capture(entries: DataFrame, root: str, trigger: dict | None = None):
 
 def start_order_stream(entries: DataFrame, root: str, trigger: dict | None = None):
     """Run the order job over a streaming DataFrame of change entries."""
-    return start(entries, lambda df, bid: process_batch(df, bid, root), f"{root}/checkpoint",
+    replaced = Replaced()
+    return start(entries, lambda df, bid: process_batch(df, bid, root, replaced=replaced), f"{root}/checkpoint",
                  trigger or {"processingTime": "5 seconds"})
 
 
@@ -72,7 +73,7 @@ def read_order_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_live_revenue(spark: SparkSession, root: str) -> DataFrame:
-    t = read_stored(spark, f"{root}/gmv_hourly", "gmv_hourly").where(F.col("create_date").isNotNull())
+    t = read_days(spark, f"{root}/gmv_hourly", STORED_SCHEMAS["gmv_hourly"])
     return t.select("create_date", "create_hour", "amount")
 
 

@@ -55,8 +55,8 @@ def orders(spark, rows):
 
 def test_order_dates_of_any_text_survive_batches(spark, tmp_path):
     path, long = f"{tmp_path}/orders", "x" * 300
-    T.upsert_orders(spark, orders(spark, [("1", "", 1), ("2", long, 2), ("3", "2024-03-04", 3)]), path, str(tmp_path))
-    T.upsert_orders(spark, orders(spark, [("4", "", 4), ("3", "a/b", 5)]), path, str(tmp_path))
+    T.upsert_orders(spark, orders(spark, [("1", "", 1), ("2", long, 2), ("3", "2024-03-04", 3)]), path)
+    T.upsert_orders(spark, orders(spark, [("4", "", 4), ("3", "a/b", 5)]), path)
     found = {(r["id"], r["create_date"]) for r in T.read_orders(spark, path).collect()}
     assert found == {("1", ""), ("2", long), ("4", ""), ("3", "a/b")}
     T.write_orders(orders(spark, [("3", "2024-03-05", 6)]), path)

@@ -43,11 +43,11 @@ def test_upsert_in_seq_order_batches_equals_one_upsert(spark, small_dir):
     rows = O.clean_orders(O.parse_orders(PO.order_fields(spark, small_dir)))
     cut = rows.agg(F.expr("percentile_approx(seq, 0.5)")).first()[0]
     one = tempfile.mkdtemp(prefix="upsert-one-")
-    T.upsert_orders(spark, rows, f"{one}/orders", one)
+    T.upsert_orders(spark, rows, f"{one}/orders")
     two = tempfile.mkdtemp(prefix="upsert-two-")
-    T.upsert_orders(spark, rows.where(F.col("seq") <= cut), f"{two}/orders", two)
-    T.upsert_orders(spark, rows.where(F.col("seq") > cut), f"{two}/orders", two)
-    T.upsert_orders(spark, rows.where(F.col("seq") > cut), f"{two}/orders", two)
+    T.upsert_orders(spark, rows.where(F.col("seq") <= cut), f"{two}/orders")
+    T.upsert_orders(spark, rows.where(F.col("seq") > cut), f"{two}/orders")
+    T.upsert_orders(spark, rows.where(F.col("seq") > cut), f"{two}/orders")
     want = C.spark_rows(T.read_orders(spark, f"{one}/orders"))
     assert C.spark_rows(T.read_orders(spark, f"{two}/orders")) == want
     assert len(want) == len({r[0] for r in want})
@@ -64,9 +64,9 @@ def test_reinsert_on_another_date_leaves_no_stale_row(spark):
 
     root = tempfile.mkdtemp(prefix="moved-")
     T.upsert_orders(spark, rows([(2, "shop", "order_info", "ROWDATA", "INSERT",
-                                  [order_row("1", created="2024-03-04 10:00:00")])]), f"{root}/orders", root)
+                                  [order_row("1", created="2024-03-04 10:00:00")])]), f"{root}/orders")
     T.upsert_orders(spark, rows([(4, "shop", "order_info", "ROWDATA", "INSERT",
                                   [order_row("1", amount="9.00", created="2024-03-05 11:00:00"),
-                                   order_row("2", created="2024-03-05 12:00:00")])]), f"{root}/orders", root)
+                                   order_row("2", created="2024-03-05 12:00:00")])]), f"{root}/orders")
     got = sorted((r["id"], r["create_date"], str(r["total_amount"])) for r in T.read_orders(spark, f"{root}/orders").collect())
     assert got == [("1", "2024-03-05", "9.00"), ("2", "2024-03-05", "12.50")]

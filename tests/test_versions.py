@@ -1,0 +1,53 @@
+"""Day versions: readers that started before a write keep their rows, and replaced folders go in time."""
+
+import os
+
+import pytest
+
+from shoppulse.sinks import versions as V
+
+SCHEMA = "id string, day_key string"
+
+
+def rows(spark, *pairs):
+    return spark.createDataFrame(list(pairs), SCHEMA)
+
+
+def stored(df):
+    return sorted(map(tuple, df.select("id", "day_key").collect()))
+
+
+def test_a_running_reader_keeps_its_days(spark, tmp_path):
+    table = str(tmp_path)
+    assert stored(V.read_days(spark, table, SCHEMA)) == []
+    V.write_days(rows(spark, ("a", "2024-03-04"), ("b", "other")), table)
+    reader = V.read_days(spark, table, SCHEMA)
+    V.write_days(rows(spark, ("c", "2024-03-05")), table, ["2024-03-04", "2024-03-05"])
+    assert stored(reader) == [("a", "2024-03-04"), ("b", "other")]
+    assert stored(V.read_days(spark, table, SCHEMA)) == [("b", "other"), ("c", "2024-03-05")]
+    assert stored(V.read_days(spark, table, SCHEMA, ["other"])) == [("b", "other")]
+    # A table may be rewritten from its own rows.
+    V.write_days(V.read_days(spark, table, SCHEMA).where("id = 'b'"), table)
+    assert stored(V.read_days(spark, table, SCHEMA)) == [("b", "other")]
+
+
+def test_only_own_replaced_folders_are_removed(spark, tmp_path, monkeypatch):
+    table, day = str(tmp_path), "2024-03-04"
+    V.write_days(rows(spark, ("earlier run", day)), table)
+    replaced = V.Replaced()
+    for name in "abc":
+        V.write_days(rows(spark, (name, day)), table, [day], replaced)
+    assert len(os.listdir(f"{table}/data")) == 4
+    monkeypatch.setattr(V, "GRACE_SECONDS", -1)
+    V.write_days(rows(spark, ("d", day)), table, [day], replaced)
+    left = [w for w in os.listdir(f"{table}/data") if os.path.exists(f"{table}/data/{w}/day_key={day}")]
+    assert len(left) == 2
+    assert stored(V.read_days(spark, table, SCHEMA)) == [("d", day)]
+
+
+def test_two_writers_cannot_both_store_a_list(spark, tmp_path, monkeypatch):
+    table = str(tmp_path)
+    V.write_days(rows(spark, ("a", "other")), table)
+    monkeypatch.setattr(V, "_newest", lambda *_: 0)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        V.write_days(rows(spark, ("b", "other")), table)
