@@ -5,10 +5,13 @@ returns the final table. The same jobs run continuously with a processing-time t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoppulse.plans import orders as PO
 from shoppulse.plans.common import VALID_STARTS_SQL
 from shoppulse.session import job_dir
+from shoppulse.sinks.tables import STORED_SCHEMAS
+from shoppulse.sinks.versions import files_per_day
 from shoppulse.sources import read_stream_input
 from shoppulse.streaming import dashboard, dau_stream as DS, live_counts as LC, order_stream as OS
 
@@ -48,6 +51,27 @@ def gmv_live_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 GMV_LIVE_HOURLY_SQL = PO.GMV_HOURLY_SQL
 
 
+def stored_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the files that the live DAU and order jobs leave behind.
+
+    Per table and day: the rows stored, and the files that hold them before and after the merge.
+    """
+    root = job_dir(spark, "compaction")
+    DS.run_until_done(read_stream_input(spark, data_dir, "startup_msgs"), f"{root}/dau_job")
+    OS.run_until_done(read_stream_input(spark, data_dir, "binlog_entries"), f"{root}/order_job")
+    jobs = [("dau", f"{root}/dau_job/dau", "dau_stream", "log_date", lambda: DS.merge_days(spark, f"{root}/dau_job")),
+            ("orders", f"{root}/order_job/orders", "orders", "create_date", lambda: OS.merge_days(spark, f"{root}/order_job"))]
+    parts = []
+    for name, table, kind, day, merge in jobs:
+        before = files_per_day(spark, table, STORED_SCHEMAS[kind], day)
+        merge()
+        after = files_per_day(spark, table, STORED_SCHEMAS[kind], day).withColumnRenamed("files", "files_after")
+        both = after.join(before.select(F.col("day").alias("_day"), F.col("files").alias("files_before")),
+                          F.col("day").eqNullSafe(F.col("_day")), "left")
+        parts.append(both.select(F.lit(name).alias("table_name"), "day", "n_rows", "files_before", "files_after"))
+    return parts[0].unionByName(parts[1])
+
+
 def dau_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct active devices per day, as the live tile stream leaves it."""
     root = job_dir(spark, "dau_live")

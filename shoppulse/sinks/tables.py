@@ -63,7 +63,8 @@ STORED_SCHEMAS = {
     "dau": ("mid string, uid string, appid string, area string, os string, ch string, type string, "
             "vs string, log_hour string, ts bigint, log_date string"),
     "dau_stream": ("mid string, uid string, appid string, area string, os string, ch string, type string, "
-                   "vs string, log_hour string, ts bigint, arrival bigint, seq bigint, log_date string, batch_id bigint"),
+                   "vs string, log_date string, log_hour string, ts bigint, arrival bigint, seq bigint, batch_id bigint, "
+                   "day_key string"),
     "seen": "mid string, log_date string",
     "orders": f"{_ORDER_TEXT}, create_date string, create_hour string, seq bigint, pos int, day_key string",
     "alerts": f"{_ALERT_FIELDS}, alert_date string",

@@ -15,6 +15,7 @@ import uuid
 from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LIST_SCHEMA = "day_key string, write string"
 # How long a replaced folder stays for the readers that still use it.
@@ -64,6 +65,25 @@ class Replaced:
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def _write(df: DataFrame, table: str, name: str) -> list[tuple[str, str]]:
+    """Write the rows of ``df`` as one new set of folders and return their list entries."""
+    df.write.partitionBy("day_key").parquet(f"{table}/data/write={name}")
+    written = _glob(df.sparkSession, f"{table}/data/write={name}/day_key=*")
+    return [(path.split("day_key=")[-1], name) for path in written]
+
+
+def _store_list(spark: SparkSession, table: str, entries: list[tuple[str, str]]) -> None:
+    number = _newest(spark, table) + 1
+    spark.createDataFrame(entries, LIST_SCHEMA).coalesce(1).write.parquet(f"{table}/lists/{number}")
+
+
+def add_rows(df: DataFrame, table: str, batch_id: int) -> None:
+    """Add the rows of a micro-batch; adding the same batch again replaces them."""
+    spark, batch = df.sparkSession, f"batch-{batch_id}-"
+    written = _write(df, table, batch + uuid.uuid4().hex)
+    _store_list(spark, table, [f for f in folders(spark, table) if not f[1].startswith(batch)] + written)
+
+
 def write_days(df: DataFrame, table: str, days: list[str] | None = None, replaced: Replaced | None = None) -> None:
     """Make ``df`` the whole content of ``days`` (default: of the table); a day without rows is gone.
 
@@ -71,15 +91,19 @@ def write_days(df: DataFrame, table: str, days: list[str] | None = None, replace
     the number of files follows the size of the day. ``df`` may read the table itself.
     """
     spark = df.sparkSession
-    write = uuid.uuid4().hex
-    df.hint("rebalance", "day_key").write.partitionBy("day_key").parquet(f"{table}/data/write={write}")
-    written = [p.split("day_key=")[-1] for p in _glob(spark, f"{table}/data/write={write}/day_key=*")]
+    written = _write(df.hint("rebalance", "day_key"), table, uuid.uuid4().hex)
     before = folders(spark, table)
     kept = [] if days is None else [f for f in before if f[0] not in days]
-    now = kept + [(day, write) for day in written]
-    spark.createDataFrame(now, LIST_SCHEMA).coalesce(1).write.parquet(f"{table}/lists/{_newest(spark, table) + 1}")
+    _store_list(spark, table, kept + written)
     if replaced is not None:
-        def path(day: str, name: str) -> str:
-            return f"{table}/data/write={name}/day_key={day}"
+        def paths(entries) -> list[str]:
+            return [f"{table}/data/write={write}/day_key={day}" for day, write in entries]
+
+        replaced.add(spark, paths(written), paths(set(before) - set(kept)))
+
 
-        replaced.add(spark, [path(day, write) for day in written], [path(*f) for f in set(before) - set(kept)])
+def files_per_day(spark: SparkSession, table: str, schema: str, day: str) -> DataFrame:
+    """Per value of column ``day``: current rows (n_rows) and the data files that hold them (files)."""
+    located = read_days(spark, table, schema).select(day, F.input_file_name().alias("file"))
+    per_file = located.groupBy(day, "file").agg(F.count("*").alias("n"))
+    return per_file.groupBy(F.col(day).alias("day")).agg(F.sum("n").alias("n_rows"), F.count("*").alias("files"))

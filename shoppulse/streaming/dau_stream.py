@@ -6,8 +6,9 @@ default) and each (log_date, mid) keeps the start of its earliest interval with
 (ts, seq). Keys already stored by earlier batches are dropped with an anti join against the DAU
 table itself, whose keys are the seen set, so marking a device seen and storing its row are one
 write. Where an arrival interval spans two batches, an earlier start in the second one is stored
-too, and readers take the better row. The table is partitioned by (log_date, batch_id): a replayed batch compares only with
-earlier batch ids and overwrites only its own partitions, so the stored rows never change.
+too, and readers take the better row. Every batch adds its own files to the days it touches: a
+replayed batch compares only with earlier batch ids and replaces only its own files, so the stored
+rows never change. ``merge_days`` brings a day's files together.
 Because arrival intervals are kept inside a batch, the result is the same however many
 intervals a micro-batch spans, as long as micro-batches arrive in broker-time order.
 """
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from shoppulse.functions.timefields import interval_start
 from shoppulse.operators import parse
 from shoppulse.operators.activity import DAU_COLUMNS, first_per_key
-from shoppulse.sinks.tables import overwrite_partitions, path_exists, read_stored
+from shoppulse.sinks.tables import STORED_SCHEMAS, day_key, overwrite_partitions, read_stored
+from shoppulse.sinks.versions import add_rows, folders, read_days, write_days
 from shoppulse.streaming.runner import drain, start
 
 ARRIVAL_INTERVAL_MS = 10_000
@@ -42,12 +44,12 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, tz: str = "UTC",
         fresh = first
         table = f"{root}/dau"
         unseen = rows
-        if path_exists(spark, table):
-            # Only the stored days this batch touches are read (partition pruning): one short
-            # list of dates per batch, so the cost follows those days' DAU, not the history.
-            days = [r["log_date"] for r in first.select("log_date").distinct().collect()]
-            stored = (read_stored(spark, table, "dau_stream")
-                      .where(F.col("log_date").isin(days) & (F.col("batch_id") < batch_id))
+        if folders(spark, table):
+            # Only the stored days this batch touches are read: one short list of dates per
+            # batch, so the cost follows those days' DAU, not the history.
+            days = [r[0] for r in first.select(day_key(F.col("log_date"))).distinct().collect()]
+            stored = (read_days(spark, table, STORED_SCHEMAS["dau_stream"], days)
+                      .where(F.col("batch_id") < batch_id)
                       .select("log_date", "mid", *START_ORDER).alias("stored"))
 
             def new(starts: DataFrame, order: list[str]) -> DataFrame:
@@ -60,7 +62,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, tz: str = "UTC",
             fresh = new(first, START_ORDER)
             unseen = new(rows, ["arrival"])
         out = fresh.select(*DAU_COLUMNS, "arrival", "seq", F.lit(batch_id).alias("batch_id"))
-        overwrite_partitions(out, table, ["log_date", "batch_id"])
+        add_rows(out.withColumn("day_key", day_key(F.col("log_date"))), table, batch_id)
         # The batch's dedup counts: valid starts in, left after the seen set, new device-days.
         counts = (rows.select(F.lit("incoming").alias("metric"), "seq")
                   .unionByName(unseen.select(F.lit("after_seen").alias("metric"), "seq"))
@@ -79,9 +81,21 @@ def start_dau_stream(msgs: DataFrame, root: str, trigger: dict | None = None, tz
                  trigger or {"processingTime": "10 seconds"})
 
 
+def _best_rows(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
+    stored = read_days(spark, f"{root}/dau", STORED_SCHEMAS["dau_stream"], days)
+    return first_per_key(stored, ["log_date", "mid"], START_ORDER)
+
+
 def read_dau_table(spark: SparkSession, root: str) -> DataFrame:
-    stored = read_stored(spark, f"{root}/dau", "dau_stream")
-    return first_per_key(stored, ["log_date", "mid"], START_ORDER).select(*DAU_COLUMNS)
+    return _best_rows(spark, root).select(*DAU_COLUMNS)
+
+
+def merge_days(spark: SparkSession, root: str, days: list[str] | None = None) -> None:
+    """Merge the files that micro-batches left in ``days`` (default: in all), while the stream is stopped.
+
+    Readers see a day's old files or its new ones, and the stream goes on from its checkpoint.
+    """
+    write_days(_best_rows(spark, root, days), f"{root}/dau", days)
 
 
 def read_batch_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -68,6 +68,11 @@ def run_until_done(entries: DataFrame, root: str) -> None:
     drain(start_order_stream(entries, root, {"availableNow": True}))
 
 
+def merge_days(spark: SparkSession, root: str, days: list[str] | None = None) -> None:
+    """Write the orders of ``days`` (default: of all) anew in few files, while the stream is stopped."""
+    write_days(read_days(spark, f"{root}/orders", STORED_SCHEMAS["orders"], days), f"{root}/orders", days)
+
+
 def read_order_table(spark: SparkSession, root: str) -> DataFrame:
     return read_orders(spark, f"{root}/orders")
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from shoppulse.operators import activity as A
 from shoppulse.operators import alerts as AL
 from shoppulse.operators import parse
+from shoppulse.sinks.tables import STORED_SCHEMAS
+from shoppulse.sinks.versions import files_per_day
 from shoppulse.sources import read_stream_table, read_table
 from shoppulse.streaming import alert_stream, dau_stream, live_counts, order_stream
 from tests import compare as C
@@ -81,6 +83,17 @@ def test_dau_stream_over_many_batches_equals_batch_rule(spark, small_dir):
     assert all(c["incoming"] >= c["after_seen"] >= c["after_first"] for c in counts)
     assert sum(c["after_first"] for c in counts) == len(before)
     assert sum(c["incoming"] for c in counts) == parse.parse_starts(msgs).count()
+    # merging the days' files keeps every row, and the stream can go on afterwards
+
+    def files():
+        found = files_per_day(spark, f"{root}/dau", STORED_SCHEMAS["dau_stream"], "log_date")
+        return [r["files"] for r in found.collect()]
+
+    assert max(files()) > 1
+    dau_stream.merge_days(spark, root)
+    assert set(files()) == {1}
+    dau_stream.process_batch(batch0, 6, root)
+    assert C.spark_rows(dau_stream.read_dau_table(spark, root)) == before
 
 
 def test_order_stream_over_many_batches_equals_rebuild(spark, small_dir):
@@ -95,6 +108,7 @@ def test_order_stream_over_many_batches_equals_rebuild(spark, small_dir):
     assert C.spark_rows(order_stream.read_live_revenue(spark, root)) == C.spark_rows(PO.gmv_hourly(spark, small_dir))
     batch = spark.read.parquet(os.path.join(folder, "002.parquet"))
     order_stream.process_batch(batch, 2, root)
+    order_stream.merge_days(spark, root)
     assert C.spark_rows(order_stream.read_order_table(spark, root)) == C.spark_rows(want)
 
 
