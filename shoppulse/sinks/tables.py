@@ -161,14 +161,14 @@ def read_reports(spark: SparkSession, path: str, dates: list[str] | None = None)
 ORDER_VERSION_COLUMNS = ORDER_TABLE_COLUMNS + ["seq", "pos"]
 
 
-def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, replaced: Replaced | None = None) -> list[str]:
+def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, replaced: Replaced | None = None,
+                  batch_id: int | None = None) -> None:
     """Merge order versions into the order table: one row per id, the highest (seq, pos) wins.
 
     Rewrites only the days the batch touches: those of its rows and those where its ids are stored
     now. These are looked up within the range of the batch's ids, which the scan compares with the
     range of each file: where ids grow with time, a batch opens only the files of recent orders.
-    ``create_date`` is free text, so orders whose date is none share one folder. Returns the touched
-    days (one per calendar day, a short list).
+    ``create_date`` is free text, so orders whose date is none share one folder.
     """
     newest = [F.col("seq").desc(), F.col("pos").desc()]
     batch = first_per_key(orders.select(*ORDER_VERSION_COLUMNS), ["id"], newest).withColumn(
@@ -176,14 +176,13 @@ def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, replaced: R
     try:
         low, high = batch.agg(F.min("id"), F.max("id")).first()
         if low is None:
-            return []
+            return
         stored = read_days(spark, path, STORED_SCHEMAS["orders"])
         moved_from = (stored.where(F.col("id").between(low, high)).select("id", "day_key")
                       .join(batch.select("id"), "id", "left_semi").select("day_key"))
         days = [r["day_key"] for r in batch.select("day_key").union(moved_from).distinct().collect()]
         merged = read_days(spark, path, STORED_SCHEMAS["orders"], days).unionByName(batch)
-        write_days(first_per_key(merged, ["id"], newest), path, days, replaced)
-        return days
+        write_days(first_per_key(merged, ["id"], newest), path, days, replaced, batch_id)
     finally:
         batch.unpersist()
 

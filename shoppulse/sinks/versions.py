@@ -77,21 +77,31 @@ def _store_list(spark: SparkSession, table: str, entries: list[tuple[str, str]])
     spark.createDataFrame(entries, LIST_SCHEMA).coalesce(1).write.parquet(f"{table}/lists/{number}")
 
 
+def _new_name(batch_id: int | None) -> str:
+    return uuid.uuid4().hex if batch_id is None else f"batch-{batch_id}-{uuid.uuid4().hex}"
+
+
+def written_by(entry: tuple[str, str], batch_id: int) -> bool:
+    """Whether a list entry comes from the micro-batch, at any attempt."""
+    return entry[1].startswith(f"batch-{batch_id}-")
+
+
 def add_rows(df: DataFrame, table: str, batch_id: int) -> None:
     """Add the rows of a micro-batch; adding the same batch again replaces them."""
-    spark, batch = df.sparkSession, f"batch-{batch_id}-"
-    written = _write(df, table, batch + uuid.uuid4().hex)
-    _store_list(spark, table, [f for f in folders(spark, table) if not f[1].startswith(batch)] + written)
+    spark = df.sparkSession
+    written = _write(df, table, _new_name(batch_id))
+    _store_list(spark, table, [f for f in folders(spark, table) if not written_by(f, batch_id)] + written)
 
 
-def write_days(df: DataFrame, table: str, days: list[str] | None = None, replaced: Replaced | None = None) -> None:
+def write_days(df: DataFrame, table: str, days: list[str] | None = None, replaced: Replaced | None = None,
+               batch_id: int | None = None) -> None:
     """Make ``df`` the whole content of ``days`` (default: of the table); a day without rows is gone.
 
     Rows of a day are brought together before they are written, and a large day is split again, so
     the number of files follows the size of the day. ``df`` may read the table itself.
     """
     spark = df.sparkSession
-    written = _write(df.hint("rebalance", "day_key"), table, uuid.uuid4().hex)
+    written = _write(df.hint("rebalance", "day_key"), table, _new_name(batch_id))
     before = folders(spark, table)
     kept = [] if days is None else [f for f in before if f[0] not in days]
     _store_list(spark, table, kept + written)

@@ -19,12 +19,25 @@ from shoppulse.operators import changefeed as CF
 from shoppulse.operators import orders as O
 from shoppulse.sinks.tables import (STORED_SCHEMAS, day_key, overwrite_partitions, read_orders, read_stored,
                                      upsert_orders)
-from shoppulse.sinks.versions import Replaced, read_days, write_days
+from shoppulse.sinks.versions import Replaced, folders, read_days, write_days, written_by
 from shoppulse.streaming.runner import drain, start
 
 
-def process_batch(batch: DataFrame, batch_id: int, root: str, live_revenue: bool = True,
-                  replaced: Replaced | None = None) -> None:
+def refresh_revenue(spark: SparkSession, batch_id: int, root: str, replaced: Replaced | None = None) -> None:
+    """Recompute live revenue for the days whose orders the batch changed.
+
+    These are read from the order table's own list, so a replay also covers the days that an
+    attempt changed before it died.
+    """
+    now = folders(spark, f"{root}/orders")
+    emptied = {day for day, _ in folders(spark, f"{root}/gmv_hourly")} - {day for day, _ in now}
+    days = sorted(emptied | {f[0] for f in now if written_by(f, batch_id)})
+    if days:
+        revenue = O.gmv_hourly(read_orders(spark, f"{root}/orders", days))
+        write_days(revenue.withColumn("day_key", day_key(F.col("create_date"))), f"{root}/gmv_hourly", days, replaced)
+
+
+def process_batch(batch: DataFrame, batch_id: int, root: str, replaced: Replaced | None = None) -> None:
     spark = batch.sparkSession
     msgs = CF.order_messages(batch, dedup=False).persist()
     try:
@@ -34,11 +47,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, live_revenue: bool
                .select("seq", "pos", "reason", "value", F.lit(batch_id).alias("batch_id")))
         overwrite_partitions(bad, f"{root}/order_rejects", ["batch_id"])
         rows = O.clean_orders(O.parse_orders(fields.drop("value")))
-        touched = upsert_orders(spark, rows, f"{root}/orders", replaced)
-        if live_revenue and touched:
-            revenue = O.gmv_hourly(read_orders(spark, f"{root}/orders", touched)).withColumn(
-                "day_key", day_key(F.col("create_date")))
-            write_days(revenue, f"{root}/gmv_hourly", touched, replaced)
+        upsert_orders(spark, rows, f"{root}/orders", replaced, batch_id)
+        refresh_revenue(spark, batch_id, root, replaced)
     finally:
         msgs.unpersist()
 
@@ -60,7 +70,7 @@ def start_capture(entries: DataFrame, root: str, trigger: dict | None = None):
 def start_order_stream(entries: DataFrame, root: str, trigger: dict | None = None):
     """Run the order job over a streaming DataFrame of change entries."""
     replaced = Replaced()
-    return start(entries, lambda df, bid: process_batch(df, bid, root, replaced=replaced), f"{root}/checkpoint",
+    return start(entries, lambda df, bid: process_batch(df, bid, root, replaced), f"{root}/checkpoint",
                  trigger or {"processingTime": "5 seconds"})
 
 
