@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from shoppulse.llm import license_scan
 from shoppulse.llm.license_scan import scan_licences
 from shoppulse.llm.preference_chat import format_preferences
 from shoppulse.llm.url_filter import Rule, filter_urls
@@ -65,6 +66,43 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     assert scan_licences(frame.limit(0)).count() == 0
 
 
+def test_licence_texts_headers_and_near_versions(spark):
+    # Made-up files around real licence texts and headers; all names and years are invented.
+    def text(name):
+        return (license_scan.TEXTS / f"{name}.txt").read_text("utf-8")
+
+    def header(kind, version):
+        return f"""/* frob.c - frobs
+ * Copyright (C) 2019 A. Person
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {kind} Public License as published by
+ * the Free Software Foundation, either version {version} of the License, or
+ * (at your option) any later version.
+ */
+int frob;"""
+
+    mit = text("MIT").replace("<year> <copyright holders>", "2020 A. Person")
+    files = {
+        "m/LICENSE": (mit, "MIT"), "n/LICENSE": (mit.split("\n", 3)[3], "MIT"), "m/src/main.c": ("int main;", "MIT"),
+        "h1.c": ("".join(f"// {line}\n" for line in mit.splitlines()) + "int main;\n" * 400, "MIT"),
+        "h2.c": (header("General", 2), "GPL-2.0"), "h3.c": (header("General", 3), "GPL-3.0"),
+        "h4.c": (header("Lesser General", "2.1"), "LGPL-2.1"), "h5.c": (header("Affero General", 3), "AGPL-3.0"),
+        "h6.py": ("# SPDX-License-Identifier: MIT\nimport os", "MIT"), "h7.c": ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "MIT OR Apache-2.0"),
+        "h8": ("Licensed under CC BY 4.0.", "CC-BY-4.0"), "h9": ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        "h10": ("Licensed under the Apache License, Version 1.1.", None),
+        "h11": ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        "h12": ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        "h13.js": ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was"
+                   " not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */", "MPL-2.0"),
+        "h14.go": ('// Copyright 2019 A. Person\n// Licensed under the Apache License, Version 2.0 (the "License");\n// you may not use this'
+                   " file except in compliance with the License.\npackage main", "Apache-2.0"),
+    } | {f"t/{name}/COPYING": (text(name), name) for name in license_scan.OPENINGS}
+    frame = spark.createDataFrame([(path, words) for path, (words, _) in files.items()], "path string, text string")
+    found = {r["path"]: r["licence"] for r in scan_licences(frame).collect()}
+    assert {path: (found[path], licence) for path, (_, licence) in files.items() if found[path] != licence} == {}
+
+
 def test_pairs_share_their_prompt_and_mask_all_but_answers(spark):
     turns = [(1, s, 0, "user", "Hi") for s in ("chosen", "rejected")] + [
         (1, "chosen", 1, "assistant", "Yes"), (1, "rejected", 1, "assistant", "No"), (1, "rejected", 2, "user", None),
