@@ -19,15 +19,23 @@ UNDETERMINED = "und"
 KEY_BITS = 20
 # Characters counted at a time: bounds memory for texts of any length.
 CHARS_AT_ONCE = 1 << 20
+# Text lengths are told apart by powers of two, from 1 letter to 2 ** (LENGTHS - 1) and more.
+LENGTHS = 16
+# Labelled texts that a limit is learned from, at least.
+LEAST_TEXTS = 20
 
 
 class LanguageModel(NamedTuple):
-    """``weights`` has the inverse document frequency of each known n-gram and, last, of all others."""
+    """``weights`` has the inverse document frequency of each known n-gram and, last, of all others.
+
+    ``limits`` has, for each centroid and text length, the least cosine of a text in its language.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     languages: list[str]
     centroids: np.ndarray
+    limits: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -65,13 +73,26 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.bincount(place, np.concatenate([counts for _, counts in found])).astype(np.int64)
 
 
+def _excerpts(text: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """N-gram counts of pieces from the middle of a text, one for each length that it reaches."""
+    keys = ngram_keys(text[:CHARS_AT_ONCE])
+    pairs = (len(keys) + 1) // 2
+    for length in range(min(LENGTHS, pairs.bit_length())):
+        size = 1 << length
+        at = (pairs - size) // 2
+        piece = np.concatenate((keys[at:at + size], keys[pairs + at:pairs + at + size - 1]))
+        yield length, *np.unique(piece, return_counts=True)
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each labelled text as its n-gram counts."""
+    """The n-gram counts of each labelled text, with length -1, and of its excerpts."""
     for batch in batches:
-        found = [ngram_counts(text.as_py()) for text in batch.column(1)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([keys for keys, _ in found], pa.list_(pa.int32())),
-             pa.array([counts for _, counts in found], pa.list_(pa.int32()))], ["lang", "keys", "counts"])
+        for lang, text in zip(batch.column(0), batch.column(1)):
+            found = [(-1, *ngram_counts(text.as_py())), *_excerpts(text.as_py())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang.as_py()] * len(found), pa.string()), pa.array([length for length, _, _ in found], pa.int32()),
+                 pa.array([keys for _, keys, _ in found], pa.list_(pa.int32())),
+                 pa.array([counts for _, _, counts in found], pa.list_(pa.int32()))], ["lang", "length", "keys", "counts"])
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -98,6 +119,22 @@ def _cluster(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray
     return centres
 
 
+def _least_cosines(cosines: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """For each centroid, the cosine below which hardly any text of its language falls.
+
+    ``cosines`` has a row per text. The limit lies five times as far below the median as the lower
+    quartile does, so odd texts in the sample don't move it, but at half the median at most, so a
+    text with much foreign matter stays in its language. A centroid with few texts takes the
+    limit of its whole language, and a language with few texts of this length the one ``before``.
+    """
+    nearest, best = cosines.argmax(axis=1), cosines.max(axis=1)
+    if len(best) < LEAST_TEXTS:
+        return before
+    groups = [best[nearest == i] for i in range(cosines.shape[1])]
+    quartiles = [np.quantile(group if len(group) >= LEAST_TEXTS else best, (0.25, 0.5)) for group in groups]
+    return np.array([np.clip(middle - 5 * (middle - low), 0, middle / 2) for low, middle in quartiles])
+
+
 def fit_languages(labelled: DataFrame, docs_per_language: int = 500, features: int = 6000,
                   clusters: int = 4) -> LanguageModel:
     """Learn several centroids per language from a bounded sample of labelled texts.
@@ -114,9 +151,10 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 500, features: i
               .where(F.col("place") <= docs_per_language).select("doc_id", "lang"))
     sample = usable.join(broadcast_if_small(materialize(picked)), ["doc_id", "lang"], "left_semi")
     profiles = materialize(sample.select("lang", "text").mapInArrow(
-        _profiles, "lang string, keys array<int>, counts array<int>").where(F.size("keys") > 0))
-    total = profiles.count()
-    known = (profiles.select(F.explode("keys").alias("key")).groupBy("key").count()
+        _profiles, "lang string, length int, keys array<int>, counts array<int>").where(F.size("keys") > 0))
+    whole = profiles.where("length = -1")
+    total = whole.count()
+    known = (whole.select(F.explode("keys").alias("key")).groupBy("key").count()
              .orderBy(F.desc("count"), "key").limit(features).toPandas())
     size = len(known)
     lookup = np.full(1 << KEY_BITS, size, np.int32)
@@ -124,18 +162,28 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 500, features: i
     weights = np.log((1 + total) / (1 + np.append(known["count"].to_numpy(np.float64), 0))) + 1
     weights = weights.astype(np.float32)
 
-    def centroids(group: pd.DataFrame) -> pd.DataFrame:
+    def vectors(group: pd.DataFrame) -> np.ndarray:
         counts = np.zeros((len(group), size + 1), np.float32)
         for row, keys, times in zip(counts, group["keys"], group["counts"]):
             np.add.at(row, lookup[keys], times)
-        centres = _cluster(_vectors(counts, weights), clusters)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centres)})
+        return _vectors(counts, weights)
 
-    learned = (profiles.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>")
+    def centroids(group: pd.DataFrame) -> pd.DataFrame:
+        centres = _cluster(vectors(group[group["length"] == -1]), clusters)
+        known_part = centres.copy()
+        known_part[:, size] = 0
+        limits = [np.zeros(len(centres))]
+        for length in range(LENGTHS):
+            excerpts = group[group["length"] == length]
+            limits.append(_least_cosines(vectors(excerpts) @ known_part.T, limits[-1]) if len(excerpts) else limits[-1])
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centres), "limits": list(np.array(limits[1:]).T)})
+
+    learned = (profiles.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, limits array<double>")
                .orderBy("lang", "centroid").toPandas())
     centres = np.array(learned["centroid"].tolist(), np.float32).reshape(-1, size + 1)
     centres[:, size] = 0
-    return LanguageModel(lookup, weights, learned["lang"].tolist(), centres)
+    limits = np.array(learned["limits"].tolist(), np.float64).reshape(-1, LENGTHS)
+    return LanguageModel(lookup, weights, learned["lang"].tolist(), centres, limits)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, max_distance: float = 0.97) -> DataFrame:
@@ -143,14 +191,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, max_distance: floa
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``, ``lang_pred``,
     ``score`` (cosine similarity to the nearest centroid, 0 to 1) and ``rejected``. A null text or
-    one without letters is ``und`` with score 0. A text farther than ``max_distance`` (one minus
-    the cosine) from every centroid is rejected, as is one that is ``und``. Ties go to the language
+    one without letters is ``und`` with score 0. A text is rejected if it is ``und``, farther from
+    every centroid than labelled texts of its length are, or farther than ``max_distance`` (one
+    minus the cosine). Ties go to the language
     that comes first in the alphabet; repeated rows get one result each; no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, weights, languages, centroids = shared.value
+        features, weights, languages, centroids, limits = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
@@ -160,13 +209,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, max_distance: floa
                         row += np.bincount(features[ngram_keys(piece)], minlength=len(weights))
                 found = counts.any(axis=1) & bool(languages)
                 names, scores = np.full(len(found), UNDETERMINED, object), np.zeros(len(found))
+                far = np.ones(len(found), bool)
                 if found.any():
                     likeness = _vectors(counts[found], weights) @ centroids.T
                     names[found] = np.array(languages, object)[likeness.argmax(axis=1)]
                     scores[found] = np.clip(likeness.max(axis=1), 0, 1)
+                    length = np.log2((counts[found].sum(axis=1) + 1) / 2).astype(int).clip(0, LENGTHS - 1)
+                    far[found] = (likeness < limits[:, length].T).all(axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
-                     pa.array(~found | (1 - scores > max_distance))],
+                     pa.array(far | (1 - scores > max_distance))],
                     ["doc_id", "lang_pred", "score", "rejected"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

@@ -135,6 +135,22 @@ def test_length_totals_equal_brute_force(spark):
     assert sum(r["documents"] for r in token_histogram.length_histogram(documents(spark, ODD), RANKS).collect()) == len(ODD)
 
 
+def test_unlearned_languages_and_random_letters_are_rejected(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    held_out = "crc32(cast(doc_id as string)) % 4 = 2"
+    model = language_id.fit_languages(docs.where(f"not {held_out}"))
+    pick = random.Random(5)
+    letters = "".join(pick.choice("abcdefghijklmnopqrstuvwxyz     ") for _ in range(900))
+    # Made-up sentences in languages that the documents don't have.
+    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto. "
+    dutch = "Alle mensen worden vrij en gelijk in waardigheid en rechten geboren. Zij zijn begiftigd met verstand en geweten. "
+    asked = [(1, letters), (2, finnish * 4), (3, dutch * 4), (4, "That it."), (5, "Von.")]
+    found = {r["doc_id"]: r["rejected"] for r in language_id.identify_languages(documents(spark, asked), model).collect()}
+    assert found == {1: True, 2: True, 3: True, 4: False, 5: False}
+    kept = language_id.identify_languages(docs.where(f"{held_out} and text rlike '[a-z]'"), model)
+    assert kept.where("rejected").count() <= 0.02 * kept.count()
+
+
 def test_languages_of_held_out_and_odd_texts(spark):
     # Made-up languages: words of two different alphabets.
     def text(lang, seed):
