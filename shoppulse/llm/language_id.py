@@ -193,8 +193,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, max_distance: floa
     ``score`` (cosine similarity to the nearest centroid, 0 to 1) and ``rejected``. A null text or
     one without letters is ``und`` with score 0. A text is rejected if it is ``und``, farther from
     every centroid than labelled texts of its length are, or farther than ``max_distance`` (one
-    minus the cosine). Ties go to the language
-    that comes first in the alphabet; repeated rows get one result each; no rows give no rows.
+    minus the cosine); but a model that knows no language rejects only texts without letters. Ties
+    go to the language that comes first in the alphabet; repeated rows get one result each; no rows
+    give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -207,7 +208,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, max_distance: floa
                 for row, text in zip(counts, part.column(1)):
                     for piece in _parts(text.as_py() or ""):
                         row += np.bincount(features[ngram_keys(piece)], minlength=len(weights))
-                found = counts.any(axis=1) & bool(languages)
+                lettered = counts.any(axis=1)
+                found = lettered & bool(languages)
                 names, scores = np.full(len(found), UNDETERMINED, object), np.zeros(len(found))
                 far = np.ones(len(found), bool)
                 if found.any():
@@ -218,7 +220,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, max_distance: floa
                     far[found] = (likeness < limits[:, length].T).all(axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
-                     pa.array(far | (1 - scores > max_distance))],
+                     pa.array(far | (1 - scores > max_distance) if languages else ~lettered)],
                     ["doc_id", "lang_pred", "score", "rejected"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

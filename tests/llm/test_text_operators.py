@@ -135,6 +135,12 @@ def test_length_totals_equal_brute_force(spark):
     assert sum(r["documents"] for r in token_histogram.length_histogram(documents(spark, ODD), RANKS).collect()) == len(ODD)
 
 
+def test_without_known_languages_only_texts_without_letters_are_rejected(spark):
+    docs = documents(spark, [(1, "abc"), (2, "12 !"), (3, None)])
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs)).collect()
+    assert {r["doc_id"]: (r["lang_pred"], r["rejected"]) for r in found} == {1: ("und", False), 2: ("und", True), 3: ("und", True)}
+
+
 def test_unlearned_languages_and_random_letters_are_rejected(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = "crc32(cast(doc_id as string)) % 4 = 2"
