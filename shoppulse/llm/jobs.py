@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import (byte_bpe, exact_dedup, language_id, packing, simhash_dedup, token_histogram,
-                           url_filter, vector_search)
+from shoppulse.llm import (byte_bpe, embedding_dedup, exact_dedup, filter_audit, language_id, packing, simhash_dedup,
+                           token_histogram, url_filter, vector_search)
 from shoppulse.llm.tables import ascii_lower, read_table
 
 
@@ -81,3 +81,17 @@ URL_RULES = [
 def filtered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by the rules or by the templates of its host."""
     return url_filter.filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding: cosines of 0.95 or more link."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters does to the documents of each language, in every order."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select(
+        "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    found = filter_audit.audit_filters(docs, filter_audit.quality_failures(docs), labels, F.col("lang"))
+    return found.withColumn("filter_order", F.array_join("filter_order", ""))
