@@ -19,16 +19,23 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # something else, and a change between letters, digits and other signs (but for apostrophes).
 SAFE_BOUNDARY = regex.compile(
     r"(?<=\S)(?=[ \n])|(?<=\p{L})(?=\p{N})|(?<=\p{N})(?=\p{L})|(?<=[^\s\p{L}\p{N}'])(?=[\p{L}\p{N}])")
+# A run of white space that the library's regular expressions can't take in one match. All but its
+# last character is one match, or all of it at the end of a text.
+LONG_GAP = regex.compile(r"(?<!\p{White_Space})\p{White_Space}{10000,}+")
+ONE_MATCH = "(?s:.+)"
 PART_CHARS = 1 << 18
 ROWS_AT_ONCE = 256
 
 
-@lru_cache(maxsize=2)
-def load_encoding(rank_path: str) -> tiktoken.Encoding:
-    """One encoding per Python worker and rank file: lines of a base64 token and its rank."""
+@lru_cache(maxsize=4)
+def load_encoding(rank_path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+    """One encoding per Python worker, rank file (lines of a base64 token and its rank) and pattern.
+
+    The encoding is named after its file.
+    """
     with open(rank_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(rank_path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(rank_path, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def split_safely(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
@@ -42,8 +49,14 @@ def split_safely(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
 
 def encode(text: str | None, encoding: tiktoken.Encoding) -> array:
     """The token ids of a whole text, special tokens' names being ordinary text; null is empty."""
-    ids = array("I")
-    for part in split_safely(text or ""):
+    ids, text, start = array("I"), text or "", 0
+    for gap in LONG_GAP.finditer(text):
+        end = gap.end() if gap.end() == len(text) else gap.end() - 1
+        for part in split_safely(text[start:gap.start()]):
+            ids.extend(encoding.encode_ordinary(part))
+        ids.extend(load_encoding(encoding.name, ONE_MATCH).encode_ordinary(text[gap.start():end]))
+        start = end
+    for part in split_safely(text[start:]):
         ids.extend(encoding.encode_ordinary(part))
     return ids
 

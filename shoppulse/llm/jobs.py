@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.llm import (byte_bpe, embedding_dedup, exact_dedup, filter_audit, language_id, packing, simhash_dedup,
-                           token_histogram, url_filter, vector_search)
+                           token_alignment, token_histogram, url_filter, vector_search)
 from shoppulse.llm.tables import ascii_lower, read_table
 
 
@@ -95,3 +95,11 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
     found = filter_audit.audit_filters(docs, filter_audit.quality_failures(docs), labels, F.col("lang"))
     return found.withColumn("filter_order", F.array_join("filter_order", ""))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, with a digest of the groups."""
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise(F.col("groups"))
+    found = token_alignment.align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
+                                             tokenizer_file("piece_bpe_32k.model"), digest)
+    return found.documents.withColumnRenamed("groups", "groups_sha256")

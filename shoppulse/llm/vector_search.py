@@ -61,12 +61,13 @@ def fit_index(vectors: DataFrame, queries: int, sample_vectors: int = 20_000, sa
               links: int = 16) -> VectorIndex:
     """Cluster a bounded sample of the usable vectors into balanced lists and link their centroids.
 
-    ``sample_vectors`` bounds the sample, which is picked by a hash of the id and held on the
+    The sample has about ``sample_vectors``, those with a small hash of their id, and is held on the
     driver; more of it gives more and shorter lists.
     """
     norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
     total, largest = vectors.agg(F.count("*"), F.max(norm)).first()
-    picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_vectors).toPandas()
+    share = min(1, sample_vectors / total)
+    picked = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 32)) < int(share * (1 << 32))).toPandas()
     radius = float(np.sqrt(largest or 0))
     random = np.random.default_rng(0)
     leaves = _leaves(_lift(np.stack(picked["embedding"]), radius), sample_per_list, random)
@@ -130,8 +131,8 @@ def _place(vectors: DataFrame, index: VectorIndex, is_query: bool, k: int, repli
             if is_query:
                 scale = index.radius / np.linalg.norm(points, axis=1, keepdims=True)
                 near, distance = nearest_lists(index, np.column_stack([points * scale, np.zeros(len(ids))]), lists)
-                # The distance at which the lists so far should hold several times k vectors.
-                enough = (np.cumsum(index.sizes[near], axis=1) >= 10 * k).argmax(axis=1)
+                # The distance at which the lists so far should hold several times k vectors, or all there are.
+                enough = (np.cumsum(index.sizes[near], axis=1) < 10 * k).sum(axis=1).clip(max=near.shape[1] - 1)
                 chosen = distance <= ratio * distance[np.arange(len(ids)), enough][:, None]
                 blocks, own = vector_blocks, query_blocks
             else:
@@ -178,7 +179,7 @@ def search_block(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.Dat
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
-def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, replicas: int = 4, lists: int = 128,
+def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, replicas: int = 4, lists: int | None = 128,
                     ratio: float = 1.2) -> DataFrame:
     """The ``k`` vectors with the largest inner product found for each query, itself aside.
 
@@ -189,7 +190,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, replicas: int = 4
 
     Vectors near a border between clusters are stored in up to ``replicas`` posting lists. A query
     searches at most ``lists`` of them, and none that is over ``ratio`` times as far as those
-    that already hold several times ``k`` vectors.
+    that already hold several times ``k`` vectors. Without both limits (``lists=None`` and
+    ``ratio=float("inf")``) it searches all lists and so finds exactly the nearest vectors.
     """
     spark = vectors.sparkSession
     usable = usable_vectors(vectors)
@@ -198,6 +200,7 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, replicas: int = 4
     if not asked:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     index = fit_index(usable, asked)
+    lists = lists or len(index.centroids)
     block = ["list", "vector_block", "query_block"]
     stored = _place(usable, index, False, k, replicas, lists, ratio).groupBy(*block)
     searched = _place(queries, index, True, k, replicas, lists, ratio).groupBy(*block)

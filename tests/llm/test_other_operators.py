@@ -1,6 +1,7 @@
 """Urls, vectors, files and conversations made up for the tests, odd ones included."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shoppulse.llm import license_scan
@@ -53,6 +54,24 @@ def test_nearest_vectors_find_most_and_rank_exactly(spark):
     assert nearest_vectors(frame.where("vec_id < 4"), F.lit(True)).count() == 12
 
 
+def exact_neighbours(vectors, is_query, k):
+    scores = np.cumsum(vectors[None] * vectors[:, None], axis=2)[:, :, -1]
+    np.fill_diagonal(scores, -np.inf)
+    return {(q, rank + 1, int(i)) for q in range(len(vectors)) if is_query(q)
+            for rank, i in enumerate(np.lexsort((np.arange(len(vectors)), -scores[q]))[:min(k, len(vectors) - 1)])}
+
+
+@pytest.mark.parametrize("near, far", [(1, 1), (15, 5), (145, 5), (250, 50), (2500, 3)])
+def test_small_far_clusters_get_all_neighbours(spark, near, far):
+    random = np.random.default_rng(near)
+    vectors = np.vstack([random.normal(size=(near, 8)), 0.1 * random.normal(size=(far, 8)) - 50])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(frame, F.col("vec_id") % 5 == 0, k=20)
+    assert found.groupBy("query_id").count().where(F.col("count") == min(20, near + far - 1)).count() == -(-(near + far) // 5)
+    whole = nearest_vectors(frame, F.col("vec_id") % 5 == 0, k=20, lists=None, ratio=float("inf"))
+    assert {tuple(r)[:3] for r in whole.collect()} == exact_neighbours(vectors, lambda i: i % 5 == 0, 20)
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     notice = "Released under the MIT License."
     files = [("a/LICENSE", "Words.\nLicensed under the Apache License, Version 2.0.\nMore"), ("a/b/one.txt", f"Text. {notice}"),
