@@ -1,17 +1,17 @@
 """Coupon-abuse alerts: per device, sliding windows of actions; alert when enough distinct
 accounts claim coupons before the first item click.
 
-Windows are ``[start, start + length)`` in epoch ms with ``start`` a multiple of the slide, so
-each action lands in ``length / slide`` windows. Per (device, window) the actions are sorted by
-(time, seq); the prefix runs up to and including the first ``clickItem`` (or is the whole
-window). From the prefix come the distinct coupon accounts (a null account counts as one), the
-distinct coupon items, and the list of action names. A click ends the scan but does not cancel
-an alert already earned (the default rule); the strict rule wants no click in the window.
-
-Only the prefix is ever collected: each window's first click is found with a partial
-aggregation and joined back (adaptive execution splits a hot device's windows), and the actions
-after it are dropped before grouping. A window's action and account counts are plain
-aggregates. Re-delivered copies of a message are identical and collapse inside each prefix.
+Windows are ``[start, start + 30 s)`` with ``start`` a multiple of the 5-second slide, so each
+action lands in six windows. Per (device, window) the actions are sorted by (time, seq); the prefix
+runs up to and including the first ``clickItem`` (or is the whole window). From the prefix come the
+distinct coupon accounts (a null account counts as one), the distinct coupon items, and the list of
+action names. A click ends the scan but does not cancel an alert already earned (the default rule);
+the strict rule wants no click in the window.
+
+Actions are first brought together in panes, one per device and slide. A pane keeps its actions up to
+its first click, as no window that holds the pane reads on beyond it. Windows are then put together
+from at most six panes, so the actions themselves are shuffled once and never copied per window.
+Re-delivered copies of a message are identical and collapse inside each pane.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from shoppulse.session import materialize
 # over 5 s arrival batches, the action names the rule reads, and ten preview rows per slide.
 WINDOW_MS = 30_000
 SLIDE_MS = 5_000
+MINUTE_MS = 60_000
 MIN_ACCOUNTS = 3
 WATERMARK_DELAY_MS = 10_000
 BATCH_MS = 5_000
@@ -37,63 +38,78 @@ PREVIEW_ROWS = 10
 ALERT_COLUMNS = ["mid", "window_start", "window_end", "uids", "item_ids", "events"]
 
 
-def window_rows(actions: DataFrame, time_col: str = "ts", length_ms: int = WINDOW_MS,
-                slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Each action once per sliding window holding its time, with ``window_start``.
-
-    An action whose time lies outside the calendar is in no window.
-    """
-    actions = actions.where(in_calendar(F.col(time_col)))
-    n = -(-length_ms // slide_ms)
-    last_start = interval_start(F.col(time_col), slide_ms)
-    steps = F.sequence(F.lit(0), F.lit(n - 1))
-    out = actions.withColumn("_k", F.explode(steps)).withColumn(
-        "window_start", last_start - F.col("_k").cast("bigint") * F.lit(slide_ms)).drop("_k")
-    return out.where(F.col("window_start") + F.lit(length_ms) > F.col(time_col))
+def _pane(actions: DataFrame, time_col: str) -> DataFrame:
+    """Add ``pane``, the start of the slide that holds the time; drop times outside the calendar."""
+    return actions.where(in_calendar(F.col(time_col))).withColumn("pane", interval_start(F.col(time_col), SLIDE_MS))
 
 
-def window_counts(win: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
+def window_counts(actions: DataFrame) -> DataFrame:
     """Per (mid, window_start): window_end, actions and distinct accounts (null counts as one).
 
-    Counted with aggregates that never hold a window's actions in memory; counting distinct
-    seq also ignores re-delivered copies.
+    Every pane is counted once, and six panes are added up per window. Counting distinct seq ignores
+    re-delivered copies.
     """
-    return win.groupBy("mid", "window_start").agg(
-        F.count_distinct("seq").alias("n_events"),
-        (F.count_distinct("uid") + F.max(F.col("uid").isNull().cast("int"))).cast("bigint").alias("n_accounts"),
-    ).select("mid", "window_start", (F.col("window_start") + F.lit(length_ms)).alias("window_end"),
+    per_account = _pane(actions, "ts").groupBy("mid", "pane", "uid").agg(F.count_distinct("seq").alias("n"))
+    per_pane = per_account.groupBy("mid", "pane").agg(
+        F.sum("n").alias("n"), F.collect_list(F.struct("uid")).alias("accounts"))
+    starts = F.explode(F.sequence(F.col("pane") - F.lit(WINDOW_MS - SLIDE_MS), F.col("pane"), F.lit(SLIDE_MS)))
+    return per_pane.select("mid", starts.alias("window_start"), "n", "accounts").groupBy("mid", "window_start").agg(
+        F.sum("n").alias("n_events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("accounts")))).cast("bigint").alias("n_accounts"),
+    ).select("mid", "window_start", (F.col("window_start") + F.lit(WINDOW_MS)).alias("window_end"),
              "n_events", "n_accounts")
 
 
-def window_groups(win: DataFrame, order_cols=("ts", "seq"), min_coupons: int = 0) -> DataFrame:
-    """Per (mid, window_start): ``evs``, the window's prefix sorted by ``order_cols``, and
-    ``clicked``.
+def pane_prefixes(actions: DataFrame, order_cols=("ts", "seq")) -> DataFrame:
+    """Per device and pane: ``evs``, its actions up to the first click, sorted by ``order_cols``.
 
-    The first click per window comes from a partial aggregation; joining it back keeps the
-    actions up to and including it, so the collected list is the prefix only. With
-    ``min_coupons``, only windows holding at least that many coupon actions are kept (a window
-    with fewer cannot reach that many coupon accounts); the candidate set is usually small
-    enough for adaptive execution to broadcast, so other windows are dropped before any shuffle.
+    The first of ``order_cols`` is the time that decides the pane. If the actions have a
+    ``watermark``, they join only windows that end after it: ``windows`` says how many of the
+    pane's six, the latest ones, and actions that join none are left out.
     """
-    key = F.struct(*[F.col(c) for c in order_cols])
-    marks = win.where(F.col("evid").isin(CLICK, COUPON) if min_coupons else (F.col("evid") == CLICK))
-    summary = marks.groupBy("mid", "window_start").agg(
-        F.min(F.when(F.col("evid") == CLICK, key)).alias("_click"),
-        F.count_if(F.col("evid") == COUPON).alias("_n"))
-    if min_coupons:
-        summary, how = summary.where(F.col("_n") >= min_coupons), "inner"
+    key = F.struct(*order_cols)
+    rows = _pane(actions, order_cols[0])
+    if "watermark" in actions.columns:
+        rows = rows.withColumn("windows", open_windows()).where("windows > 0")
     else:
-        how = "left"
-    kept = (win.join(summary.drop("_n"), ["mid", "window_start"], how)
-            .where(F.col("_click").isNull() | (key <= F.col("_click"))))
-    fields = [F.col(c) for c in order_cols] + [F.col("evid"), F.col("uid"), F.col("itemid")]
-    evs = F.array_sort(F.collect_set(F.struct(*fields)))
-    return kept.groupBy("mid", "window_start").agg(evs.alias("evs"), F.max(F.col("_click").isNotNull()).alias("clicked"))
+        rows = rows.withColumn("windows", F.lit(WINDOW_MS // SLIDE_MS))
+    pane = ["mid", "pane", "windows"]
+    click = F.min(F.when(F.col("evid") == CLICK, key)).over(Window.partitionBy(*pane))
+    kept = rows.select(*pane, key.alias("_key"), click.alias("_click"),
+                       F.struct(*order_cols, "evid", "uid", "itemid").alias("ev"))
+    return (kept.where(F.col("_click").isNull() | (F.col("_key") <= F.col("_click")))
+            .groupBy(*pane).agg(F.array_sort(F.collect_set("ev")).alias("evs")))
+
+
+def window_groups(panes: DataFrame, min_coupons: int = 0) -> DataFrame:
+    """Per (mid, window_start): ``evs``, the window's sorted prefix, and ``clicked``.
+
+    Panes of a device are brought together by minute. A pane goes to the minute it lies in and, if
+    windows of the minute before reach it, to that one too; each minute then makes its own windows.
+    With ``min_coupons``, minutes and windows with fewer coupon actions are dropped, as they cannot
+    reach that many accounts.
+    """
+    earliest = F.col("pane") - F.lit(WINDOW_MS - SLIDE_MS)
+    minutes = F.array_distinct(F.array(interval_start(earliest, MINUTE_MS), interval_start(F.col("pane"), MINUTE_MS)))
+    grouped = panes.select("mid", F.explode(minutes).alias("minute"), F.struct("pane", "windows", "evs").alias("p")).groupBy(
+        "mid", "minute").agg(F.collect_list("p").alias("panes"))
 
+    def coupons(evs: Column) -> Column:
+        return F.size(F.filter(evs, lambda e: e["evid"] == COUPON))
 
-def rule_groups(win: DataFrame, order_cols=("ts", "seq"), min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """Prefix groups of the windows that can still alert under ``min_accounts``."""
-    return window_groups(win, order_cols, min_coupons=min_accounts)
+    if min_coupons:
+        grouped = grouped.where(coupons(F.flatten(F.transform("panes", lambda p: p["evs"]))) >= min_coupons)
+    starts = F.sequence(F.col("minute"), F.col("minute") + F.lit(MINUTE_MS - SLIDE_MS), F.lit(SLIDE_MS))
+    windows = grouped.select("mid", "panes", F.explode(starts).alias("window_start"))
+    # A pane's latest window starts with it, its next one a slide earlier.
+    start = F.col("window_start")
+    joined = F.filter("panes", lambda p: (p["pane"] >= start) & (p["pane"] - start < p["windows"] * F.lit(SLIDE_MS)))
+    evs = F.flatten(F.transform(joined, lambda p: p["evs"]))
+    windows = windows.select("mid", "window_start", evs.alias("evs"))
+    windows = windows.where(coupons(F.col("evs")) >= min_coupons if min_coupons else F.size("evs") > 0)
+    windows = windows.select("mid", "window_start", F.array_sort(F.array_distinct("evs")).alias("evs"))
+    return windows.select("mid", "window_start", prefix(F.col("evs")).alias("evs"),
+                          (click_position(F.col("evs")) > 0).alias("clicked"))
 
 
 def click_position(evs: Column) -> Column:
@@ -108,9 +124,8 @@ def prefix(evs: Column) -> Column:
 
 def until_click(groups: DataFrame) -> DataFrame:
     """Per window: n_kept, clicked, and the prefix evids (repeats and nulls kept)."""
-    pre = prefix(F.col("evs"))
-    return groups.select("mid", "window_start", F.size(pre).alias("n_kept"), "clicked",
-                         F.transform(pre, lambda e: e["evid"]).alias("events"))
+    return groups.select("mid", "window_start", F.size("evs").alias("n_kept"), "clicked",
+                         F.transform("evs", lambda e: e["evid"]).alias("events"))
 
 
 def _distinct_sorted(values: Column) -> Column:
@@ -118,15 +133,14 @@ def _distinct_sorted(values: Column) -> Column:
     return F.array_sort(F.array_distinct(values))
 
 
-def collect(groups: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
+def collect(groups: DataFrame) -> DataFrame:
     """Per window: uids and item_ids of the prefix's coupon claims, the prefix evids, clicked."""
-    pre = prefix(F.col("evs"))
-    coupons = F.filter(pre, lambda e: e["evid"] == COUPON)
+    coupons = F.filter("evs", lambda e: e["evid"] == COUPON)
     return groups.select(
-        "mid", "window_start", (F.col("window_start") + F.lit(length_ms)).alias("window_end"),
+        "mid", "window_start", (F.col("window_start") + F.lit(WINDOW_MS)).alias("window_end"),
         _distinct_sorted(F.transform(coupons, lambda e: e["uid"])).alias("uids"),
         _distinct_sorted(F.transform(coupons, lambda e: e["itemid"])).alias("item_ids"),
-        F.transform(pre, lambda e: e["evid"]).alias("events"),
+        F.transform("evs", lambda e: e["evid"]).alias("events"),
         "clicked",
     )
 
@@ -139,9 +153,9 @@ def strict_rule(collected: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataF
     return collected.where((F.size("uids") >= min_accounts) & ~F.col("clicked")).select(*ALERT_COLUMNS)
 
 
-def alerts(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """Default-rule alerts over event-time windows."""
-    return default_rule(collect(rule_groups(window_rows(actions), min_accounts=min_accounts)), min_accounts)
+def alerts(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, order_cols=("ts", "seq")) -> DataFrame:
+    """Default-rule alerts over windows of event time, or of another time with its ``order_cols``."""
+    return default_rule(collect(window_groups(pane_prefixes(actions, order_cols), min_accounts)), min_accounts)
 
 
 def batch_max_ts(actions: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
@@ -172,39 +186,26 @@ def batch_watermarks(per_batch: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -
     return joined.select("batch", mark.alias("watermark"))
 
 
-def with_watermark(actions: DataFrame, batch_ms: int = BATCH_MS, delay_ms: int = WATERMARK_DELAY_MS,
-                   per_batch: DataFrame | None = None) -> DataFrame:
-    marks = batch_watermarks(per_batch if per_batch is not None else batch_max_ts(actions, batch_ms), delay_ms)
-    keyed = actions.withColumn("batch", interval_start(F.col("kafka_ms"), batch_ms))
+def with_watermark(actions: DataFrame, per_batch: DataFrame | None = None) -> DataFrame:
+    """Add to each action the ``watermark`` in force for its arrival batch, null before the first."""
+    marks = batch_watermarks(per_batch if per_batch is not None else batch_max_ts(actions))
+    keyed = actions.withColumn("batch", interval_start(F.col("kafka_ms"), BATCH_MS))
     return keyed.join(marks, "batch", "left")
 
 
-def is_late(length_ms: int = WINDOW_MS) -> Column:
-    return F.coalesce(F.col("window_start") + F.lit(length_ms) <= F.col("watermark"), F.lit(False))
+def open_windows() -> Column:
+    """How many windows of a ``pane`` end after the ``watermark``, of six at most."""
+    left = F.ceil((F.col("pane") + F.lit(WINDOW_MS) - F.col("watermark")) / F.lit(SLIDE_MS))
+    every = F.lit(WINDOW_MS // SLIDE_MS)
+    return F.when(F.col("watermark").isNull(), every).otherwise(F.least(F.greatest(left, F.lit(0)), every)).cast("int")
 
 
-def late_joins(actions: DataFrame) -> DataFrame:
+def late_joins(marked: DataFrame) -> DataFrame:
     """(action, window) pairs dropped because the window had closed under the batch's watermark."""
-    win = window_rows(with_watermark(actions))
-    return win.where(is_late()).select("seq", "mid", "ts", "window_start", "watermark")
-
-
-def stream_alerts(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS,
-                  delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
-    """Alerts as the streaming job emits them: late joins dropped, only windows closed by the
-    final watermark (largest ts minus the delay)."""
-    per_batch = batch_max_ts(actions)
-    win = window_rows(with_watermark(actions, delay_ms=delay_ms, per_batch=per_batch)).where(~is_late())
-    found = default_rule(collect(rule_groups(win, min_accounts=min_accounts)), min_accounts)
-    # The final watermark comes from the per-batch maxima, so it reuses that aggregation.
-    final_mark = per_batch.select(F.max("_max_ts") - F.lit(delay_ms)).scalar()
-    return found.where(F.col("window_end") <= final_mark)
-
-
-def arrival_alerts(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """Alerts over windows of arrival time, actions ordered by (arrival, seq)."""
-    win = window_rows(actions, time_col="kafka_ms")
-    return default_rule(collect(rule_groups(win, ("kafka_ms", "seq"), min_accounts)), min_accounts)
+    late = _pane(marked, "ts").withColumn("_open", open_windows()).where(F.col("_open") < WINDOW_MS // SLIDE_MS)
+    steps = F.explode(F.sequence(F.col("_open"), F.lit(WINDOW_MS // SLIDE_MS - 1)))
+    return late.select("seq", "mid", "ts", "pane", "watermark", steps.alias("_k")).select(
+        "seq", "mid", "ts", (F.col("pane") - F.col("_k") * F.lit(SLIDE_MS)).alias("window_start"), "watermark")
 
 
 def preview(alert_rows: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

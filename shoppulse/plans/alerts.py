@@ -10,11 +10,14 @@ from shoppulse.functions.timefields import day_text, hour_text
 from shoppulse.operators import alerts as AL
 from shoppulse.operators.activity import spread_hours
 from shoppulse.plans.common import HOURS_SQL, VALID_ACTIONS_SQL, actions
+from shoppulse.session import job_dir
+from shoppulse.sources import read_stream_input
+from shoppulse.streaming import alert_stream as AS
 
 
 def event_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and 30 s window sliding by 5 s: actions and distinct accounts."""
-    return AL.window_counts(AL.window_rows(actions(spark, data_dir, dedup=False)))
+    return AL.window_counts(actions(spark, data_dir, dedup=False))
 
 
 ALERT_WINDOWS_SQL = f"""
@@ -51,7 +54,7 @@ FROM win GROUP BY mid, window_start
 
 def events_until_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device window: the actions up to and including the first clickItem."""
-    return AL.until_click(AL.window_groups(AL.window_rows(actions(spark, data_dir, dedup=False))))
+    return AL.until_click(AL.window_groups(AL.pane_prefixes(actions(spark, data_dir, dedup=False))))
 
 
 EVENTS_UNTIL_CLICK_SQL = f"""{ALERT_WINDOWS_SQL}
@@ -63,7 +66,7 @@ FROM pre
 
 def alert_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device window: distinct coupon accounts and items of the prefix, and its actions."""
-    c = AL.collect(AL.window_groups(AL.window_rows(actions(spark, data_dir, dedup=False))))
+    c = AL.collect(AL.window_groups(AL.pane_prefixes(actions(spark, data_dir, dedup=False))))
     return c.select("mid", "window_start", "uids", "item_ids", "events")
 
 
@@ -80,8 +83,8 @@ ALERT_FILTER_SQL = f"{ALERT_WINDOWS_SQL} SELECT * FROM alerts"
 
 def coupon_alert_strict(spark: SparkSession, data_dir: str, min_accounts: int = AL.MIN_ACCOUNTS) -> DataFrame:
     """Strict rule: enough coupon accounts and no click anywhere in the window."""
-    win = AL.window_rows(actions(spark, data_dir, dedup=False))
-    return AL.strict_rule(AL.collect(AL.rule_groups(win, min_accounts=min_accounts)), min_accounts)
+    panes = AL.pane_prefixes(actions(spark, data_dir, dedup=False))
+    return AL.strict_rule(AL.collect(AL.window_groups(panes, min_accounts)), min_accounts)
 
 
 COUPON_ALERT_STRICT_SQL = f"""{ALERT_WINDOWS_SQL}
@@ -99,7 +102,7 @@ bw AS (SELECT b.*, (b.ts // 5000) * 5000 - k * 5000 AS window_start, wm.watermar
 
 def alert_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """(action, window) pairs the alert stream drops as late under its 10 s watermark."""
-    return AL.late_joins(actions(spark, data_dir, with_arrival=True))
+    return AL.late_joins(AL.with_watermark(actions(spark, data_dir, with_arrival=True)))
 
 
 ALERT_LATE_EVENTS_SQL = f"""
@@ -108,9 +111,15 @@ SELECT seq, mid, ts, window_start, watermark FROM bw WHERE window_start + 30000
 """
 
 
-def coupon_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts as the 5 s micro-batch stream with a 10 s watermark emits them in append mode."""
-    return AL.stream_alerts(actions(spark, data_dir, dedup=False, with_arrival=True))
+def coupon_alert_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Run the alert stream over the event topic and return the alerts of all closed windows.
+
+    Late actions, rejects and previews are stored beside them under ``target`` (default: a new folder
+    of the checkpoint root). A second run on one target goes on where the first one stopped.
+    """
+    root = target.rstrip("/") if target else job_dir(spark, "coupon_alerts")
+    AS.run_until_done(read_stream_input(spark, data_dir, "event_msgs"), root)
+    return AS.read_alerts(spark, root)
 
 
 COUPON_ALERT_STREAM_SQL = ALERT_FILTER_SQL.replace(
@@ -149,7 +158,7 @@ FROM dated d LEFT JOIN acc USING (alert_date, mid) GROUP BY d.alert_date, d.mid
 
 def coupon_alert_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts over 30 s windows of arrival time, actions in arrival order."""
-    return AL.arrival_alerts(actions(spark, data_dir, dedup=False, with_arrival=True))
+    return AL.alerts(actions(spark, data_dir, dedup=False, with_arrival=True), order_cols=("kafka_ms", "seq"))
 
 
 COUPON_ALERT_ARRIVAL_SQL = (

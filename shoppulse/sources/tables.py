@@ -8,6 +8,9 @@ folder named ``<table>.parquet`` inside a data folder given by the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoppulse.session import job_dir
 
 # Topic messages: a stable position, the broker partition and append time, and the JSON text.
 TOPIC_SCHEMA = "seq bigint, kafka_partition int, kafka_ts timestamp, msg_key string, value string"
@@ -97,13 +100,34 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+# The column that tells in which order the rows of a feed arrived.
+ARRIVAL_COLUMNS = {"startup_msgs": "kafka_ts", "event_msgs": "kafka_ts", "log_posts": "received_at", "binlog_entries": "seq"}
+# Micro-batches that a feed stored as one file is dealt over, and files of a folder per micro-batch.
+FEED_PARTS, FILES_PER_TRIGGER = 3, 1000
+
+
+def deal_feed(spark: SparkSession, path: str, name: str, folder: str, parts: int = FEED_PARTS) -> None:
+    """Store the rows of a feed in ``folder`` as ``parts`` files of about equal size, earlier arrivals first.
+
+    The files are written one after the other, as a stream takes files by their time.
+    """
+    feed, arrival = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), F.col(ARRIVAL_COLUMNS[name])
+    bounds = feed.agg(F.percentile_approx(arrival, [part / parts for part in range(1, parts)])).first()[0] or []
+    for low, high in zip([None, *bounds], [*bounds, None]):
+        after = F.lit(True) if low is None else arrival > F.lit(low)
+        until = F.lit(True) if high is None else arrival <= F.lit(high)
+        feed.where(after & until).coalesce(1).write.mode("append").parquet(folder)
+
+
 def read_stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a data folder read as a stream.
+    """The table ``name`` of a data folder read as a stream of bounded micro-batches.
 
-    A table stored as a folder of part files is streamed as that folder; a table stored as one
-    file is streamed from the data folder, restricted to that file name.
+    A table stored as a folder of part files is streamed as that folder. One stored as a single
+    file would be one micro-batch, so its rows are first dealt over several files.
     """
     path = table_path(data_dir, name)
     if _is_dir(spark, path):
-        return read_stream_table(spark, path, name)
-    return read_stream_table(spark, data_dir, name, file_glob=f"{name}.parquet")
+        return read_stream_table(spark, path, name, max_files_per_trigger=FILES_PER_TRIGGER)
+    folder = f"{job_dir(spark, 'feeds')}/{name}"
+    deal_feed(spark, path, name, folder)
+    return read_stream_table(spark, folder, name, max_files_per_trigger=1)

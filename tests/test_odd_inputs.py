@@ -36,7 +36,7 @@ def test_time_outside_the_calendar_has_no_day(spark):
     actions = parse.parse_actions(messages(spark, texts), with_arrival=True)
     assert sorted(r["seq"] for r in actions.where("log_date is null").collect()) == [0, 1]
     assert alerts.alerts(actions).count() == 6
-    assert alerts.late_joins(actions).count() == 0
+    assert alerts.late_joins(alerts.with_watermark(actions)).count() == 0
 
 
 def test_offsets_of_two_partitions_and_topics_stay_apart(spark):

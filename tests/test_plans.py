@@ -47,7 +47,7 @@ def test_one_day_read_prunes_partitions(spark, small_dir, tmp_path):
     assert "PartitionFilters: [isnotnull(log_date" in scan and "2024-03-05" in scan, scan
 
 
-def test_alert_windows_aggregate_partially(spark, small_dir):
+def test_alert_windows_read_the_topic_once(spark, small_dir):
     from shoppulse.plans import alerts
-    plan = _plan(alerts.alert_filter(spark, small_dir))
-    assert "partial_collect_set" in plan
+    for job in (alerts.alert_filter, alerts.coupon_alert_strict, alerts.events_until_click):
+        assert _plan(job(spark, small_dir)).count("FileScan parquet") == 1

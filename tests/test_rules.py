@@ -22,7 +22,7 @@ def _alerts(spark, seq_events, strict=False):
     msgs = [(i, T0 + 1000 + i, action("m1", T0 + 1000 + i, evid, uid))
             for i, (evid, uid) in enumerate(seq_events)]
     acts = parse.parse_actions(topic_rows(spark, msgs))
-    coll = AL.collect(AL.window_groups(AL.window_rows(acts)))
+    coll = AL.collect(AL.window_groups(AL.pane_prefixes(acts)))
     rows = (AL.strict_rule(coll) if strict else AL.default_rule(coll)).where(F.col("window_start") == T0).collect()
     return rows
 
@@ -69,7 +69,7 @@ def test_late_join_needs_an_earlier_batch(spark):
     # Batch 1 (arrival T0) carries ts T0+60s; batch 2 carries an action stamped at T0.
     msgs = [(1, T0, action("m1", T0 + 60_000, "coupon")), (2, T0 + 5_000, action("m1", T0, "coupon"))]
     acts = parse.parse_actions(topic_rows(spark, msgs), with_arrival=True)
-    late = AL.late_joins(acts).collect()
+    late = AL.late_joins(AL.with_watermark(acts)).collect()
     assert {r["seq"] for r in late} == {2}
     assert len(late) == 6 and all(r["watermark"] == T0 + 50_000 for r in late)
 

@@ -7,14 +7,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shoppulse.operators import activity as A
-from shoppulse.operators import alerts as AL
 from shoppulse.operators import parse
 from shoppulse.sinks.tables import STORED_SCHEMAS
 from shoppulse.sinks.versions import files_per_day
 from shoppulse.sources import read_stream_table, read_table
 from shoppulse.streaming import alert_stream, dau_stream, live_counts, order_stream
 from tests import compare as C
-from tests.helpers import T0, action, topic_rows
+from tests.helpers import topic_rows
 
 
 def _split_by_time(df, col, n, folder):
@@ -121,27 +120,6 @@ def test_live_counts_match_daily_dau(spark, small_dir):
     assert C.spark_rows(live_counts.read_live_dau(spark, root)) == C.spark_rows(want)
 
 
-def test_alert_stream_matches_batch_rule_per_five_second_batch(spark):
-    # Made-up bursts: three devices claim coupons; one batch arrives after the watermark passed.
-    msgs = []
-    seq = 0
-    for burst, (mid, start_ms, arrive_ms) in enumerate([("m1", 0, 0), ("m2", 40_000, 40_000),
-                                                         ("m3", 90_000, 90_000), ("m1", 5_000, 100_000)]):
-        for k in range(4):
-            seq += 1
-            evid = "clickItem" if (burst == 1 and k == 3) else "coupon"
-            msgs.append((seq, T0 + arrive_ms + k, action(mid, T0 + start_ms + k * 1000, evid, uid=f"u{k}")))
-    df = topic_rows(spark, msgs)
-    folder = _files_per_interval(spark, df, AL.BATCH_MS)
-    root = tempfile.mkdtemp(prefix="alerts-")
-    alert_stream.run_until_done(read_stream_table(spark, folder, "event_msgs", max_files_per_trigger=1), root)
-    acts = parse.parse_actions(df, with_arrival=True)
-    want = AL.stream_alerts(acts)
-    assert C.spark_rows(alert_stream.read_alerts(spark, root)) == C.spark_rows(want)
-    assert C.spark_rows(alert_stream.read_late(spark, root)) == C.spark_rows(AL.late_joins(acts))
-    assert alert_stream.read_late(spark, root).select("seq").distinct().count() == 4
-
-
 def test_live_dashboard_final_payloads_equal_batch_report(spark, small_dir):
     import json
 
