@@ -71,17 +71,14 @@ def compare_days(df: DataFrame, date_col: str, hour_col: str, value: F.Column,
                  today: str, yesterday: str, fill=0) -> DataFrame:
     """24 rows (hour, today, yesterday): the summed ``value`` per hour of two dates.
 
-    The two dates are filtered first, then one global aggregation with 48 slots runs with
-    partial aggregation in every task, so the shuffle carries one row per task.
+    The rows of the two dates are first added up by date and hour; at most 48 sums are then spread over
+    24 slots for each date.
     """
-    two_days = df.where(F.col(date_col).isin(today, yesterday))
-    labelled = two_days.withColumn("_day", F.when(F.col(date_col) == today, F.lit("t")).otherwise(F.lit("y")))
-    slots = []
-    for h in HOURS:
-        is_h = F.col(hour_col) == h
-        slots.append(F.sum(F.when(is_h & (F.col("_day") == "t"), value)).alias(f"_t{h}"))
-        slots.append(F.sum(F.when(is_h & (F.col("_day") == "y"), value)).alias(f"_y{h}"))
-    wide = labelled.agg(*slots)
+    is_today = F.col(date_col) == today
+    sums = (df.where(F.col(date_col).isin(today, yesterday)).groupBy(is_today.alias("_today"), F.col(hour_col).alias("_hour"))
+            .agg(F.sum(value).alias("_value")))
+    wide = sums.agg(*[F.max(F.when((F.col("_hour") == h) & (F.col("_today") == F.lit(day)), F.col("_value"))).alias(f"{slot}{h}")
+                      for h in HOURS for slot, day in (("_t", True), ("_y", False))])
     cells = F.array(*[
         F.struct(F.lit(h).alias("hour"),
                  F.coalesce(F.col(f"_t{h}"), F.lit(fill)).alias("today"),

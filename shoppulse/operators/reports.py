@@ -7,7 +7,9 @@ days x 24 hours, so the report steps never gather fact rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.operators import activity as A
@@ -31,33 +33,39 @@ def check_metrics(metrics) -> list[str]:
     return list(metrics)
 
 
-def tiles(dau_of_day: DataFrame, new_of_day: DataFrame, revenue_of_day: DataFrame) -> DataFrame:
-    """Three rows (pos, id, name, value). Each input is a one-row frame with column ``value``."""
-    parts = []
-    for (pos, tile_id, name), frame in zip(TILES, (dau_of_day, new_of_day, revenue_of_day)):
-        parts.append(frame.select(F.lit(pos).cast("int").alias("pos"), F.lit(tile_id).alias("id"),
-                                  F.lit(name).alias("name"), F.col("value").cast("double").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def hourly_series(dau: DataFrame, orders: DataFrame, date: str, yesterday: str,
-                  metrics=HOURLY_METRICS) -> DataFrame:
-    """48 rows (metric, hour, today, yesterday) as doubles, every hour present."""
-    frames = []
-    for metric in check_metrics(metrics):
-        if metric == "dau":
-            s = compare_days(dau, "log_date", "log_hour", F.lit(1), date, yesterday)
-        else:
-            s = compare_days(orders, "create_date", "create_hour", F.col("total_amount"), date, yesterday)
-        frames.append(s.select(F.lit(metric).alias("metric"), "hour",
-                               F.col("today").cast("double"), F.col("yesterday").cast("double")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def report_cells(starts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The figures that all dashboard reports are made of: one row per ``metric``, ``day`` and ``hour``.
+
+    ``value`` is the number of devices whose first start of the day (dau) or ever (new_mid) falls in the
+    hour, or the revenue of the orders created in it, null if none of them has an amount. Hours without
+    device or order have no row. Both inputs are read once.
+    """
+    ever = F.min("ts").over(Window.partitionBy("mid"))
+    devices = A.dau_rows(starts).select("log_date", "log_hour", (F.col("ts") == ever).cast("int").alias("new")).groupBy(
+        "log_date", "log_hour").agg(F.count("*").alias("dau"), F.sum("new").alias("new_mid"))
+    per_metric = F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ("dau", "new_mid")]))
+    devices = devices.select(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"), per_metric).where("value > 0")
+    revenue = O.gmv_hourly(orders).select(F.lit("order_amount").alias("metric"), F.col("create_date").alias("day"),
+                                          F.col("create_hour").alias("hour"), F.col("amount").cast("double").alias("value"))
+    return devices.select("metric", "day", "hour", "value").unionByName(revenue)
+
+
+def tiles(cells: DataFrame, date: str) -> DataFrame:
+    """Three rows (pos, id, name, value) from the cells of a date."""
+    sums = cells.where(F.col("day") == date).agg(*[F.sum(F.when(F.col("metric") == tile, F.col("value"))).alias(tile) for _, tile, _ in TILES])
+    # No device is 0; revenue without any amount is unknown.
+    return sums.select(F.inline(F.array(*[
+        F.struct(F.lit(pos).alias("pos"), F.lit(tile).alias("id"), F.lit(name).alias("name"),
+                 (F.col(tile) if tile == "order_amount" else F.coalesce(tile, F.lit(0.0))).alias("value"))
+        for pos, tile, name in TILES])))
+
+
+def hourly_series(cells: DataFrame, date: str, yesterday: str, metrics=HOURLY_METRICS) -> DataFrame:
+    """24 rows (metric, hour, today, yesterday) as doubles for each metric, every hour present."""
+    return reduce(DataFrame.unionByName, [
+        compare_days(cells.where(F.col("metric") == metric), "day", "hour", F.col("value"), date, yesterday)
+        .select(F.lit(metric).alias("metric"), "hour", F.col("today").cast("double"), F.col("yesterday").cast("double"))
+        for metric in check_metrics(metrics)])
 
 
 def hour_map(hourly: DataFrame, metric: str, date_col: str, hour_col: str, value_col: str) -> DataFrame:
@@ -110,19 +118,11 @@ def day_over_day(daily: DataFrame) -> DataFrame:
     return out.withColumn("pct", pct)
 
 
-def dashboard_payloads(dau: DataFrame, orders: DataFrame, date: str, yesterday: str) -> DataFrame:
-    """The dashboard's three payload rows (total, dau, order_amount) from a DAU table and an order
-    table. New devices are counted from the DAU rows: a device's earliest DAU row is its first
-    start ever."""
-    dau_day = A.dau_total(dau, date).select(F.col("dau").alias("value"))
-    first = A.first_seen(dau, "mid")
-    new_day = first.where(F.col("log_date") == date).agg(F.count(F.lit(1)).alias("value"))
-    revenue_day = O.gmv_total(orders, date).select(F.col("amount").alias("value"))
-    total = tiles_json(tiles(dau_day, new_day, revenue_day))
-    dau_maps = hour_map(A.dau_hourly(dau), "dau", "log_date", "log_hour", "dau")
-    gmv_maps = hour_map(O.gmv_hourly(orders), "order_amount", "create_date", "create_hour", "amount")
-    return (total.unionByName(day_pair_json(dau_maps, "dau", date, yesterday))
-            .unionByName(day_pair_json(gmv_maps, "order_amount", date, yesterday)))
+def dashboard_payloads(cells: DataFrame, date: str, yesterday: str) -> DataFrame:
+    """The dashboard's three payload rows (total, dau, order_amount) from the cells of two days."""
+    maps = [day_pair_json(hour_map(cells.where(F.col("metric") == metric), metric, "day", "hour", "value"), metric, date, yesterday)
+            for metric in HOURLY_METRICS]
+    return reduce(DataFrame.unionByName, maps, tiles_json(tiles(cells, date)))
 
 
 def daily_reports(dau: DataFrame, first_seen: DataFrame, orders: DataFrame, dates: list[str] | None = None) -> DataFrame:

@@ -16,28 +16,27 @@ from shoppulse.plans import activity as PA
 from shoppulse.plans import orders as PO
 from shoppulse.plans.common import DAU_ROWS_SQL, HOURS_SQL, VALID_STARTS_SQL, resolve_day, starts
 from shoppulse.plans.orders import KEPT_ENTRIES_SQL, ORDER_ROWS_SQL, orders_table
+from shoppulse.session import materialize
 from shoppulse.sources import read_table
+from shoppulse.streaming import report_cells as LR
 
 
-def _inputs(spark: SparkSession, data_dir: str, date: str | None):
-    raw = starts(spark, data_dir, dedup=False)
-    day, yesterday = resolve_day(date, raw, "log_date")
-    return raw, A.dau_rows(raw), orders_table(spark, data_dir), day, yesterday
+def _cells(spark: SparkSession, data_dir: str, date: str | None, store: str | None) -> tuple[DataFrame, str, str]:
+    """Report cells with the report date and the day before.
 
+    ``store`` names the folder that the live cell job keeps; only the two days are then read. Without
+    it, the cells are made from the raw feeds first.
+    """
+    cells = LR.read_cells(spark, store) if store else materialize(
+        R.report_cells(starts(spark, data_dir, dedup=False), orders_table(spark, data_dir)))
+    day, yesterday = resolve_day(date, cells.where("metric = 'dau'"), "day")
+    return (LR.read_cells(spark, store, [day, yesterday]) if store else cells), day, yesterday
 
-def _tiles(dau: DataFrame, orders: DataFrame, day: str) -> DataFrame:
-    """A device's earliest DAU row is its first start ever, so new devices come from the DAU rows."""
-    dau_day = A.dau_total(dau, day).select(F.col("dau").alias("value"))
-    first = A.first_seen(dau, "mid")
-    new_day = first.where(F.col("log_date") == day).agg(F.count(F.lit(1)).alias("value"))
-    revenue_day = O.gmv_total(orders, day).select(F.col("amount").alias("value"))
-    return R.tiles(dau_day, new_day, revenue_day)
 
-
-def realtime_total(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+def realtime_total(spark: SparkSession, data_dir: str, date: str | None = None, store: str | None = None) -> DataFrame:
     """The three dashboard tiles of a date: DAU, new devices, revenue (null without orders)."""
-    _, dau, orders, day, _ = _inputs(spark, data_dir, date)
-    return _tiles(dau, orders, day)
+    cells, day, _ = _cells(spark, data_dir, date, store)
+    return R.tiles(cells, day)
 
 
 _REPORT_BASE_SQL = f"""
@@ -64,11 +63,11 @@ REALTIME_TOTAL_SQL = f"{_REPORT_BASE_SQL} SELECT CAST(pos AS INTEGER) AS pos, id
 
 
 def realtime_hours(spark: SparkSession, data_dir: str, date: str | None = None,
-                   metrics=R.HOURLY_METRICS) -> DataFrame:
+                   metrics=R.HOURLY_METRICS, store: str | None = None) -> DataFrame:
     """DAU and revenue per hour of a date and the day before; 48 rows, a missing hour 0."""
     R.check_metrics(metrics)
-    _, dau, orders, day, yesterday = _inputs(spark, data_dir, date)
-    return R.hourly_series(dau, orders, day, yesterday, metrics)
+    cells, day, yesterday = _cells(spark, data_dir, date, store)
+    return R.hourly_series(cells, day, yesterday, metrics)
 
 
 REALTIME_HOURS_SQL = f"""{_REPORT_BASE_SQL}
@@ -101,10 +100,10 @@ FROM gmv_hourly WHERE value IS NOT NULL GROUP BY day
 """
 
 
-def report_json(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+def report_json(spark: SparkSession, data_dir: str, date: str | None = None, store: str | None = None) -> DataFrame:
     """The dashboard's JSON payloads of a date: the tiles, and today/yesterday hour maps per metric."""
-    _, dau, orders, day, yesterday = _inputs(spark, data_dir, date)
-    return R.dashboard_payloads(dau, orders, day, yesterday)
+    cells, day, yesterday = _cells(spark, data_dir, date, store)
+    return R.dashboard_payloads(cells, day, yesterday)
 
 
 REPORT_JSON_SQL = f"""{_REPORT_BASE_SQL},

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.plans import orders as PO
-from shoppulse.plans.common import VALID_STARTS_SQL
+from shoppulse.plans.common import DAU_ROWS_SQL, VALID_STARTS_SQL
 from shoppulse.session import job_dir
 from shoppulse.sinks.tables import STORED_SCHEMAS
 from shoppulse.sinks.versions import files_per_day
 from shoppulse.sources import read_stream_input
 from shoppulse.streaming import dashboard, dau_stream as DS, live_counts as LC, order_stream as OS
+from shoppulse.streaming import report_cells as RC
+from shoppulse.streaming.runner import drain
 
 
 def dau_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,15 +84,34 @@ def dau_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 DAU_LIVE_COUNTS_SQL = f"WITH {VALID_STARTS_SQL} SELECT log_date, count(DISTINCT mid) AS dau FROM starts GROUP BY log_date"
 
 
+def live_report_cells(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Day-and-hour cells of all dashboard figures, as the live cell job leaves them.
+
+    A second run on one ``target`` takes in only what is new.
+    """
+    root = target.rstrip("/") if target else job_dir(spark, "report_cells")
+    RC.run_until_done(read_stream_input(spark, data_dir, "startup_msgs"), read_stream_input(spark, data_dir, "binlog_entries"), root)
+    return RC.read_cells(spark, root)
+
+
+LIVE_REPORT_CELLS_SQL = f"""
+WITH {VALID_STARTS_SQL}, {DAU_ROWS_SQL}, {PO.KEPT_ENTRIES_SQL}, {PO.ORDER_ROWS_SQL}
+SELECT 'dau' AS metric, log_date AS day, log_hour AS hour, CAST(count(*) AS DOUBLE) AS value FROM dau GROUP BY ALL
+UNION ALL
+SELECT 'new_mid', log_date, log_hour, CAST(count(*) AS DOUBLE)
+FROM (SELECT * FROM dau QUALIFY row_number() OVER (PARTITION BY mid ORDER BY ts) = 1) GROUP BY ALL
+UNION ALL
+SELECT 'order_amount', create_date, create_hour, CAST(sum(total_amount) AS DOUBLE) FROM orders GROUP BY ALL
+"""
+
+
 def dashboard_live_refresh(spark: SparkSession, data_dir: str, every_s: float = dashboard.REFRESH_SECONDS) -> DataFrame:
-    """Run the DAU and order streams and refresh the dashboard payloads while they run;
+    """Keep the report cells from the running feeds and refresh the dashboard payloads meanwhile;
     returns the payloads of the last refresh."""
     root = job_dir(spark, "dashboard")
-    dq = DS.start_dau_stream(read_stream_input(spark, data_dir, "startup_msgs"), f"{root}/dau_job",
-                             {"availableNow": True})
-    oq = OS.start_order_stream(read_stream_input(spark, data_dir, "binlog_entries"), f"{root}/order_job",
-                               {"availableNow": True})
-    dashboard.serve(spark, f"{root}/dau_job", f"{root}/order_job", [dq, oq], every_s)
-    for q in (dq, oq):
-        q.awaitTermination()
-    return dashboard.refresh(spark, f"{root}/dau_job", f"{root}/order_job")
+    queries = RC.start_cells(read_stream_input(spark, data_dir, "startup_msgs"), read_stream_input(spark, data_dir, "binlog_entries"),
+                             root, {"availableNow": True})
+    dashboard.serve(spark, root, queries, every_s)
+    for query in queries:
+        drain(query)
+    return dashboard.refresh(spark, root)

@@ -1,9 +1,8 @@
-"""Live dashboard refresh: every few seconds, today's tiles and hourly series from the live
-DAU and order tables while the streams that feed them run.
+"""Live dashboard refresh: every few seconds, today's tiles and hourly series from the report cells
+while the streams that keep them run.
 
-Each refresh is a small batch query over the live tables (partition-pruned to the report date
-and the day before where possible); its three payload rows are handed to a publish callback,
-for example a web cache or a message topic.
+Each refresh reads the cells of the report date and the day before; its three payload rows are
+handed to a publish callback, for example a web cache or a message topic.
 """
 
 from __future__ import annotations
@@ -16,32 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 from shoppulse.functions.timefields import day_before, parse_day
 from shoppulse.operators.reports import dashboard_payloads
 from shoppulse.sinks.tables import path_exists
-from shoppulse.streaming.dau_stream import read_dau_table
-from shoppulse.streaming.order_stream import read_order_table
+from shoppulse.streaming.report_cells import read_cells
 
 REFRESH_SECONDS = 5.0
 
 
-def refresh(spark: SparkSession, dau_root: str, order_root: str, date: str | None = None) -> DataFrame | None:
-    """Payload rows (kind, payload) for ``date`` (default: the latest day in the DAU table)."""
-    if not (path_exists(spark, f"{dau_root}/dau") and path_exists(spark, f"{order_root}/orders")):
+def refresh(spark: SparkSession, root: str, date: str | None = None) -> DataFrame | None:
+    """Payload rows (kind, payload) for ``date`` (default: the latest day with a device)."""
+    if not path_exists(spark, f"{root}/cells"):
         return None
-    dau = read_dau_table(spark, dau_root)
     if date is None:
-        date = dau.agg({"log_date": "max"}).first()[0]
+        date = read_cells(spark, root).where("metric = 'dau'").agg({"day": "max"}).first()[0]
         if date is None:
             return None
     parse_day(date)
-    return dashboard_payloads(dau, read_order_table(spark, order_root), date, day_before(date))
+    return dashboard_payloads(read_cells(spark, root, [date, day_before(date)]), date, day_before(date))
 
 
-def serve(spark: SparkSession, dau_root: str, order_root: str, queries, every_s: float = REFRESH_SECONDS,
+def serve(spark: SparkSession, root: str, queries, every_s: float = REFRESH_SECONDS,
           date: str | None = None, publish: Callable[[list], None] | None = None) -> list:
     """Refresh every ``every_s`` seconds while any query runs, then once more; returns the last rows."""
     last: list = []
     while True:
         running = any(q.isActive for q in queries)
-        frame = refresh(spark, dau_root, order_root, date)
+        frame = refresh(spark, root, date)
         if frame is not None:
             last = frame.collect()
             if publish:
