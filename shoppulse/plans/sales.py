@@ -154,7 +154,7 @@ def sale_report(spark: SparkSession, data_dir: str, keyword: str = "", offset: i
     root = target.rstrip("/") if target else job_dir(spark, "sale_report")
     T.write_sale_detail(_detail(spark, data_dir)[0], f"{root}/sale_detail")
     detail = T.read_sale_detail(spark, f"{root}/sale_detail", S.SALE_DETAIL_COLUMNS, date)
-    T.write_sale_answers(S.sale_report(detail, keyword, offset, size), f"{root}/answers")
+    T.write_sale_answers(S.sale_report(detail, keyword, offset, size), f"{root}/answers", date)
     answers = T.read_sale_answers(spark, f"{root}/answers")
     answers = answers if date is None else answers.where(F.col("dt") == date)
     parsed = answers.select("dt", F.from_json("answer", ANSWER_TYPE).alias("a"))

@@ -174,8 +174,7 @@ def daily_report_store(spark: SparkSession, data_dir: str, dates: list[str] | No
     the day's total.
     """
     root = _target(spark, target, "daily_reports")
-    dau = A.dau_rows(starts(spark, data_dir, dedup=False))
-    T.write_dau(dau, f"{root}/dau")
+    T.write_dau(A.dau_rows(starts(spark, data_dir, dedup=False)), f"{root}/dau", whole=True)
     # A device's earliest DAU row is its first start ever.
     T.write_first_seen(A.first_seen(T.read_dau(spark, f"{root}/dau"), "mid"), f"{root}/first_seen")
     T.write_orders(O.order_table(PO.order_fields(spark, data_dir, dedup=False), keep_version=True), f"{root}/orders")

@@ -32,17 +32,24 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
 def replace_partitions(df: DataFrame, path: str, partition_col: str, kind: str, stale: Column | None = None) -> None:
     """Replace the partitions of ``df`` and empty the stored ones that it has no rows for.
 
-    ``stale`` restricts which stored partitions are replaced. An overwrite cannot leave a partition
-    empty, so each gets one row that is null but for the partition; readers skip rows without key.
+    ``stale`` restricts which stored partitions are emptied. The partition column holds calendar days, or
+    other safe folder names.
     """
     spark = df.sparkSession
-    if path_exists(spark, path):
-        stored = read_stored(spark, path, kind)
-        stored = stored if stale is None else stored.where(stale)
-        # One value per calendar day.
-        days = stored.select(partition_col).distinct().collect()
-        df = df.unionByName(spark.createDataFrame(days, f"{partition_col} string"), allowMissingColumns=True)
-    overwrite_partitions(df, path, [partition_col])
+    if not path_exists(spark, path):
+        return overwrite_partitions(df, path, [partition_col])
+    stored = read_stored(spark, path, kind)
+    stored = {r[0] for r in (stored if stale is None else stored.where(stale)).select(partition_col).distinct().collect()}
+    df = df.persist()
+    try:
+        emptied = stored - {r[0] for r in df.select(partition_col).distinct().collect()}
+        overwrite_partitions(df, path, [partition_col])
+        # A dynamic overwrite leaves partitions without new rows alone.
+        nothing = spark.createDataFrame([], df.drop(partition_col).schema)
+        for name in sorted(emptied):
+            nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={name}")
+    finally:
+        df.unpersist()
 
 
 def day_key(date: Column) -> Column:
@@ -99,14 +106,21 @@ DAU_SCHEMA = ("mid string, uid string, appid string, area string, os string, ch
               "vs string, log_date string, log_hour string, ts bigint")
 
 
-def write_dau(dau: DataFrame, path: str) -> None:
-    """Store DAU rows partitioned by log_date; rewriting the same rows changes nothing."""
-    overwrite_partitions(dau.select(*DAU_COLUMNS), path, ["log_date"])
+def write_dau(dau: DataFrame, path: str, whole: bool = False) -> None:
+    """Store DAU rows partitioned by log_date; rewriting the same rows changes nothing.
+
+    Stored dates without new rows stay, or are emptied if ``dau`` is the ``whole`` table.
+    """
+    rows = dau.select(*DAU_COLUMNS)
+    if whole:
+        replace_partitions(rows, path, "log_date", "dau")
+    else:
+        overwrite_partitions(rows, path, ["log_date"])
 
 
 def read_dau(spark: SparkSession, path: str, date: str | None = None) -> DataFrame:
     """The DAU table (11 columns); with ``date``, only that partition is read."""
-    t = read_stored(spark, path, "dau").where(F.col("mid").isNotNull())
+    t = read_stored(spark, path, "dau")
     if date is not None:
         t = t.where(F.col("log_date") == date)
     return t.select(*DAU_COLUMNS)
@@ -132,7 +146,7 @@ def replace_days(dau: DataFrame, starts: DataFrame, root: str, first: str, last:
 
 def read_seen(spark: SparkSession, path: str, date: str) -> DataFrame:
     """One day's seen devices (partition pruned)."""
-    return read_stored(spark, path, "seen").where((F.col("log_date") == date) & F.col("mid").isNotNull()).select("mid")
+    return read_stored(spark, path, "seen").where(F.col("log_date") == date).select("mid")
 
 
 def write_first_seen(first: DataFrame, path: str) -> None:
@@ -141,7 +155,7 @@ def write_first_seen(first: DataFrame, path: str) -> None:
 
 
 def read_first_seen(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path, "first_seen").where(F.col("mid").isNotNull())
+    return read_stored(spark, path, "first_seen")
 
 
 def write_reports(reports: DataFrame, path: str, dates: list[str] | None = None) -> None:
@@ -151,7 +165,7 @@ def write_reports(reports: DataFrame, path: str, dates: list[str] | None = None)
 
 
 def read_reports(spark: SparkSession, path: str, dates: list[str] | None = None) -> DataFrame:
-    t = read_stored(spark, path, "reports").where(F.col("metric").isNotNull())
+    t = read_stored(spark, path, "reports")
     t = t if dates is None else t.where(F.col("report_date").isin(dates))
     return t.select("report_date", "metric", "hour", "today", "yesterday", "total")
 
@@ -203,17 +217,21 @@ def write_sale_detail(detail: DataFrame, path: str) -> None:
 
 def read_sale_detail(spark: SparkSession, path: str, columns: list[str], date: str | None = None) -> DataFrame:
     """The sale detail table; with ``date``, only the partition that holds it is read."""
-    t = read_stored(spark, path, "sale_detail").where(F.col("order_detail_id").isNotNull())
+    t = read_stored(spark, path, "sale_detail")
     if date is not None:
         t = t.where((F.col("day_key") == day_key(F.lit(date))) & (F.col("dt") == date))
     return t.select(*columns)
 
 
-def write_sale_answers(report: DataFrame, path: str) -> None:
-    """Store each date's search answer as one JSON object with total, stat and detail."""
+def write_sale_answers(report: DataFrame, path: str, date: str | None = None) -> None:
+    """Store each date's search answer as one JSON object with total, stat and detail.
+
+    The answers of an earlier search go, on ``date`` only if it is given, even where this one has no hits.
+    """
     answer = F.to_json(F.struct("total", "stat", "detail"), {"ignoreNullFields": "false"})
-    overwrite_partitions(report.select("dt", answer.alias("answer"), day_key(F.col("dt")).alias("day_key")),
-                         path, ["day_key"])
+    stale = None if date is None else F.col("day_key") == day_key(F.lit(date))
+    replace_partitions(report.select("dt", answer.alias("answer"), day_key(F.col("dt")).alias("day_key")),
+                       path, "day_key", "sale_answers", stale)
 
 
 def read_sale_answers(spark: SparkSession, path: str) -> DataFrame:
@@ -230,8 +248,7 @@ def write_alerts(alerts: DataFrame, path: str) -> None:
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path, "alerts").where(F.col("mid").isNotNull()).select("alert_date", "mid", "window_start", "window_end", "uids",
-                                           "item_ids", "events")
+    return read_stored(spark, path, "alerts").select("alert_date", "mid", "window_start", "window_end", "uids", "item_ids", "events")
 
 
 def archive_lines(accepted: DataFrame) -> DataFrame:
