@@ -52,7 +52,10 @@ def report_cells(starts: DataFrame, orders: DataFrame) -> DataFrame:
 
 def tiles(cells: DataFrame, date: str) -> DataFrame:
     """Three rows (pos, id, name, value) from the cells of a date."""
-    sums = cells.where(F.col("day") == date).agg(*[F.sum(F.when(F.col("metric") == tile, F.col("value"))).alias(tile) for _, tile, _ in TILES])
+    # Added up as decimals, amounts give the same total in any order.
+    value = F.col("value").cast("decimal(28,2)")
+    sums = cells.where(F.col("day") == date).agg(
+        *[F.sum(F.when(F.col("metric") == tile, value)).cast("double").alias(tile) for _, tile, _ in TILES])
     # No device is 0; revenue without any amount is unknown.
     return sums.select(F.inline(F.array(*[
         F.struct(F.lit(pos).alias("pos"), F.lit(tile).alias("id"), F.lit(name).alias("name"),

@@ -44,10 +44,11 @@ ORDER_STREAM_SQL = PO.ORDER_TABLE_REBUILD_SQL
 
 
 def gmv_live_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live revenue per date and hour as the order stream maintains it."""
+    """Live revenue per date and hour as the report cells hold it."""
     root = job_dir(spark, "gmv_live")
-    OS.run_until_done(read_stream_input(spark, data_dir, "binlog_entries"), root)
-    return OS.read_live_revenue(spark, root)
+    drain(RC.start_orders(read_stream_input(spark, data_dir, "binlog_entries"), root, {"availableNow": True}))
+    return RC.read_cells(spark, root).select(
+        F.col("day").alias("create_date"), F.col("hour").alias("create_hour"), F.col("value").alias("amount"))
 
 
 GMV_LIVE_HOURLY_SQL = PO.GMV_HOURLY_SQL

@@ -82,7 +82,6 @@ STORED_SCHEMAS = {
     "rejects": "seq bigint, reason string, value string, batch_id bigint",
     "order_rejects": "seq bigint, pos int, reason string, value string, batch_id bigint",
     "live_dau": "dau bigint, log_date string",
-    "gmv_hourly": "create_date string, create_hour string, amount double, day_key string",
     "topics": "post_id bigint, value string, topic string",
     "archive": "value string, log_date string",
     "sale_detail": ("order_detail_id string, order_id string, user_id string, sku_id string, user_gender string, "

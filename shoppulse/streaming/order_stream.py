@@ -1,13 +1,12 @@
-"""Streaming order capture, order cleaning and live revenue.
+"""Streaming order capture and order cleaning.
 
 The capture query publishes each inserted order row of the change feed to the order topic as
 one JSON object. The order query runs beside it on the same feed: each micro-batch of change
 entries is filtered to order inserts and flattened; orders without an id or a usable
 create_time go to a rejects table; the rest are masked, dated and upserted
-into the order table by id (the highest (seq, pos) wins). Live revenue per date and hour is
-then recomputed for the dates the batch touched, from the order table, so a re-inserted order
-replaces its earlier amount instead of adding to it. Both tables replace whole days at once, so
+into the order table by id (the highest (seq, pos) wins). The table replaces whole days at once, so
 replays and restarts from the checkpoint change nothing, and readers always see complete days.
+Live revenue is kept by ``report_cells``.
 """
 
 from __future__ import annotations
@@ -17,26 +16,11 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators import changefeed as CF
 from shoppulse.operators import orders as O
-from shoppulse.sinks.tables import (STORED_SCHEMAS, day_key, overwrite_partitions, read_orders, read_stored,
-                                     upsert_orders)
-from shoppulse.sinks.versions import Replaced, folders, read_days, write_days, written_by
+from shoppulse.sinks.tables import STORED_SCHEMAS, overwrite_partitions, read_orders, read_stored, upsert_orders
+from shoppulse.sinks.versions import Replaced, read_days, write_days
 from shoppulse.streaming.runner import drain, start
 
 
-def refresh_revenue(spark: SparkSession, batch_id: int, root: str, replaced: Replaced | None = None) -> None:
-    """Recompute live revenue for the days whose orders the batch changed.
-
-    These are read from the order table's own list, so a replay also covers the days that an
-    attempt changed before it died.
-    """
-    now = folders(spark, f"{root}/orders")
-    emptied = {day for day, _ in folders(spark, f"{root}/gmv_hourly")} - {day for day, _ in now}
-    days = sorted(emptied | {f[0] for f in now if written_by(f, batch_id)})
-    if days:
-        revenue = O.gmv_hourly(read_orders(spark, f"{root}/orders", days))
-        write_days(revenue.withColumn("day_key", day_key(F.col("create_date"))), f"{root}/gmv_hourly", days, replaced)
-
-
 def process_batch(batch: DataFrame, batch_id: int, root: str, replaced: Replaced | None = None) -> None:
     spark = batch.sparkSession
     msgs = CF.order_messages(batch, dedup=False).persist()
@@ -48,7 +32,6 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, replaced: Replaced
         overwrite_partitions(bad, f"{root}/order_rejects", ["batch_id"])
         rows = O.clean_orders(O.parse_orders(fields.drop("value")))
         upsert_orders(spark, rows, f"{root}/orders", replaced, batch_id)
-        refresh_revenue(spark, batch_id, root, replaced)
     finally:
         msgs.unpersist()
 
@@ -87,11 +70,6 @@ def read_order_table(spark: SparkSession, root: str) -> DataFrame:
     return read_orders(spark, f"{root}/orders")
 
 
-def read_live_revenue(spark: SparkSession, root: str) -> DataFrame:
-    t = read_days(spark, f"{root}/gmv_hourly", STORED_SCHEMAS["gmv_hourly"])
-    return t.select("create_date", "create_hour", "amount")
-
-
 def read_order_topic(spark: SparkSession, root: str) -> DataFrame:
     t = spark.read.schema("seq bigint, pos int, value string, batch_id bigint").parquet(f"{root}/order_topic")
     return t.select("seq", "pos", "value").dropDuplicates(["seq", "pos"])

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoppulse.operators import changefeed as CF
@@ -69,30 +70,41 @@ def correct_order(key: tuple, versions: Iterator[pd.DataFrame], state: GroupStat
     yield from _corrections(*(Counter([("order_amount", *one[2:])] if one else []) for one in (before, newest)))
 
 
-def start_corrections(msgs: DataFrame, entries: DataFrame, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
-    """The corrections that start messages and change entries bring, as two streams."""
+def device_corrections(msgs: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The corrections that a stream of start messages brings."""
     starts = parse.parse_starts(msgs, tz, dedup=False).select("mid", "log_date", "log_hour", "ts")
+    return starts.groupBy("mid").applyInPandasWithState(
+        correct_device, CORRECTION, "days array<string>, hours array<string>, firsts array<bigint>", "update",
+        GroupStateTimeout.NoTimeout)
+
+
+def order_corrections(entries: DataFrame) -> DataFrame:
+    """The corrections that a stream of change entries brings."""
     orders = O.clean_orders(O.parse_orders(O.order_fields(CF.order_messages(entries, dedup=False)))).select(
         "id", "seq", "pos", "create_date", "create_hour", (F.col("total_amount") * 100).cast("bigint").alias("cents"))
-    return (starts.groupBy("mid").applyInPandasWithState(
-                correct_device, CORRECTION, "days array<string>, hours array<string>, firsts array<bigint>", "update",
-                GroupStateTimeout.NoTimeout),
-            orders.groupBy("id").applyInPandasWithState(
-                correct_order, CORRECTION, "seq bigint, pos int, day string, hour string, cents bigint", "update",
-                GroupStateTimeout.NoTimeout))
-
-
-def start_cells(msgs: DataFrame, entries: DataFrame, root: str, trigger: dict | None = None, tz: str = "UTC") -> list:
-    """Keep the cells under ``root`` from the start messages and the change feed: two queries."""
-    def process(feed: str):
-        def store(batch: DataFrame, batch_id: int) -> None:
-            sums = batch.groupBy("metric", "day", "hour").agg(*[F.sum(c).alias(c) for c in ("members", "valued", "cents")])
-            rows = sums.withColumns({"day_key": day_key(F.col("day")), "feed": F.lit(feed), "batch_id": F.lit(batch_id)})
-            overwrite_partitions(rows.coalesce(1), f"{root}/cells", ["day_key", "feed", "batch_id"])
-        return store
-
-    return [start(corrections, process(feed), f"{root}/checkpoint/{feed}", trigger or {"processingTime": "5 seconds"}, "update")
-            for feed, corrections in zip(("starts", "orders"), start_corrections(msgs, entries, tz))]
+    return orders.groupBy("id").applyInPandasWithState(
+        correct_order, CORRECTION, "seq bigint, pos int, day string, hour string, cents bigint", "update",
+        GroupStateTimeout.NoTimeout)
+
+
+def start_feed(corrections: DataFrame, feed: str, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the cells under ``root`` that one feed decides."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("metric", "day", "hour").agg(*[F.sum(c).alias(c) for c in ("members", "valued", "cents")])
+        rows = sums.withColumns({"day_key": day_key(F.col("day")), "feed": F.lit(feed), "batch_id": F.lit(batch_id)})
+        overwrite_partitions(rows.coalesce(1), f"{root}/cells", ["day_key", "feed", "batch_id"])
+
+    return start(corrections, store, f"{root}/checkpoint/{feed}", trigger or {"processingTime": "5 seconds"}, "update")
+
+
+def start_cells(msgs: DataFrame, entries: DataFrame, root: str, trigger: dict | None = None, tz: str = "UTC") -> list[StreamingQuery]:
+    """Keep all cells under ``root`` from the start messages and the change feed, by one query each."""
+    return [start_feed(device_corrections(msgs, tz), "starts", root, trigger), start_orders(entries, root, trigger)]
+
+
+def start_orders(entries: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep only the revenue cells, from the change feed."""
+    return start_feed(order_corrections(entries), "orders", root, trigger)
 
 
 def run_until_done(msgs: DataFrame, entries: DataFrame, root: str) -> None:

@@ -4,9 +4,11 @@ import pytest
 
 from shoppulse.operators import reports as R
 from shoppulse.plans import reports, streams
+from shoppulse.sinks.tables import overwrite_partitions
 from shoppulse.sources import read_stream_table
 from shoppulse.sources.tables import deal_feed, table_path
 from shoppulse.streaming import report_cells
+from shoppulse.streaming.runner import drain
 from tests import compare as C
 from tests.helpers import T0, binlog, order_row, start, topic_rows
 
@@ -57,6 +59,30 @@ def test_late_messages_move_devices_and_orders(spark, tmp_path):
         ("order_amount", "2024-03-04", "10", 7.25), ("order_amount", "2024-03-05", "11", None)}
 
 
+def test_a_replay_after_a_crash_counts_moved_orders_once(spark, tmp_path, monkeypatch):
+    # Made-up orders: two move to another day, one leaves its day empty, and the job dies after it has stored them.
+    root, feed = str(tmp_path / "job"), str(tmp_path / "entries")
+
+    def run(seq, *orders):
+        rows = [order_row(i, created=f"{day} 10:00:00", amount="2.00") for i, day in orders]
+        if rows:
+            binlog(spark, [(seq, "shop", "order_info", "ROWDATA", "INSERT", rows)]).coalesce(1).write.mode("append").parquet(feed)
+        drain(report_cells.start_orders(read_stream_table(spark, feed, "binlog_entries"), root, {"availableNow": True}))
+
+    def store_and_die(*args):
+        overwrite_partitions(*args)
+        raise RuntimeError("died")
+
+    run(1, ("1", "2024-03-04"), ("2", "2024-03-05"), ("3", "2024-03-05"))
+    with monkeypatch.context() as died:
+        died.setattr(report_cells, "overwrite_partitions", store_and_die)
+        with pytest.raises(Exception, match="died"):
+            run(2, ("1", "2024-03-06"), ("2", "2024-03-06"))
+    run(2)
+    revenue = {(r["day"], r["hour"]): r["value"] for r in report_cells.read_cells(spark, root).collect()}
+    assert revenue == {("2024-03-05", "10"): 2.0, ("2024-03-06", "10"): 4.0}
+
+
 def test_a_day_without_cells(spark, small_dir):
     cells = spark.createDataFrame([], "metric string, day string, hour string, value double")
     assert [r["value"] for r in R.tiles(cells, "2020-01-01").collect()] == [0.0, 0.0, None]

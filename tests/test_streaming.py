@@ -104,7 +104,6 @@ def test_order_stream_over_many_batches_equals_rebuild(spark, small_dir):
     want = PO.order_table_rebuild(spark, small_dir)
     got = order_stream.read_order_table(spark, root)
     assert C.spark_rows(got) == C.spark_rows(want)
-    assert C.spark_rows(order_stream.read_live_revenue(spark, root)) == C.spark_rows(PO.gmv_hourly(spark, small_dir))
     batch = spark.read.parquet(os.path.join(folder, "002.parquet"))
     order_stream.process_batch(batch, 2, root)
     order_stream.merge_days(spark, root)

@@ -5,8 +5,6 @@ import os
 import pytest
 
 from shoppulse.sinks import versions as V
-from shoppulse.streaming import order_stream as OS
-from tests.helpers import binlog, order_row
 
 SCHEMA = "id string, day_key string"
 
@@ -53,20 +51,3 @@ def test_two_writers_cannot_both_store_a_list(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(V, "_newest", lambda *_: 0)
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         V.write_days(rows(spark, ("b", "other")), table)
-
-
-def test_a_replay_completes_revenue_of_moved_orders(spark, tmp_path, monkeypatch):
-    # Made-up orders: two move to another day, one leaves its day empty, and the job dies in between.
-    def batch(seq, *orders):
-        rows = [order_row(i, created=f"{day} 10:00:00", amount="2.00") for i, day in orders]
-        return binlog(spark, [(seq, "shop", "order_info", "ROWDATA", "INSERT", rows)])
-
-    root = str(tmp_path)
-    OS.process_batch(batch(1, ("1", "2024-03-04"), ("2", "2024-03-05"), ("3", "2024-03-05")), 0, root)
-    second = batch(2, ("1", "2024-03-06"), ("2", "2024-03-06"))
-    with monkeypatch.context() as died:
-        died.setattr(OS, "refresh_revenue", lambda *_: None)
-        OS.process_batch(second, 1, root)
-    OS.process_batch(second, 1, root)
-    revenue = {r["create_date"]: r["amount"] for r in OS.read_live_revenue(spark, root).collect()}
-    assert revenue == {"2024-03-05": 2.0, "2024-03-06": 4.0}
