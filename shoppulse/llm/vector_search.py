@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoppulse.session import materialize
+
 # Vectors and queries that meet in one task.
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 20_000
 ROWS_AT_ONCE = 512
@@ -191,7 +193,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, replicas: int = 4
     Vectors near a border between clusters are stored in up to ``replicas`` posting lists. A query
     searches at most ``lists`` of them, and none that is over ``ratio`` times as far as those
     that already hold several times ``k`` vectors. Without both limits (``lists=None`` and
-    ``ratio=float("inf")``) it searches all lists and so finds exactly the nearest vectors.
+    ``ratio=float("inf")``) it searches all lists and so finds exactly the nearest vectors, which
+    is also done for queries that are left with fewer than ``k``.
     """
     spark = vectors.sparkSession
     usable = usable_vectors(vectors)
@@ -200,12 +203,23 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, replicas: int = 4
     if not asked:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     index = fit_index(usable, asked)
-    lists = lists or len(index.centroids)
-    block = ["list", "vector_block", "query_block"]
-    stored = _place(usable, index, False, k, replicas, lists, ratio).groupBy(*block)
-    searched = _place(queries, index, True, k, replicas, lists, ratio).groupBy(*block)
-    found = stored.cogroup(searched).applyInPandas(
-        lambda left, right: search_block(left, right, k), "query_id long, vec_id long, score double")
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    stored = _place(usable, index, False, k, replicas, lists, ratio)
+
+    def search(queries: DataFrame, lists: int | None, ratio: float) -> DataFrame:
+        block = ["list", "vector_block", "query_block"]
+        searched = _place(queries, index, True, k, replicas, lists or len(index.centroids), ratio).groupBy(*block)
+        found = stored.groupBy(*block).cogroup(searched).applyInPandas(
+            lambda left, right: search_block(left, right, k), "query_id long, vec_id long, score double")
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (found.distinct().withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    found = materialize(search(queries, lists, ratio))
+    # Lists can hold fewer vectors than the sample promises. Queries left short search all of them.
+    candidates = usable.select("vec_id").distinct().limit(k + 1).count() - 1
+    complete = found.where(F.col("rank") == min(k, candidates)).select(F.col("query_id").alias("vec_id"))
+    short = materialize(queries.join(complete, "vec_id", "left_anti"))
+    if short.isEmpty() or not candidates:
+        return found
+    again = search(short, None, float("inf"))
+    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(again)
