@@ -61,7 +61,14 @@ def ngram_keys(text: str) -> np.ndarray:
 
 
 def _parts(text: str) -> Iterator[str]:
-    return (text[at:at + CHARS_AT_ONCE] for at in range(0, len(text), CHARS_AT_ONCE))
+    """The text in parts that end at a gap between words, or at full length where none is near."""
+    at = 0
+    while at < len(text):
+        end = at + CHARS_AT_ONCE
+        if end < len(text):
+            end = max(text.rfind(" ", end - 1000, end), text.rfind("\n", end - 1000, end)) + 1 or end
+        yield text[at:end]
+        at = end
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -74,8 +81,12 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _excerpts(text: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """N-gram counts of pieces from the middle of a text, one for each length that it reaches."""
-    keys = ngram_keys(text[:CHARS_AT_ONCE])
+    """N-gram counts of pieces from the middle of a text, one for each length that it reaches.
+
+    The longest piece has some ``2 ** LENGTHS`` letters, so the middle ``CHARS_AT_ONCE`` characters do.
+    """
+    start = max(len(text) - CHARS_AT_ONCE, 0) // 2
+    keys = ngram_keys(text[start:start + CHARS_AT_ONCE])
     pairs = (len(keys) + 1) // 2
     for length in range(min(LENGTHS, pairs.bit_length())):
         size = 1 << length
@@ -146,8 +157,14 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 500, features: i
     """
     usable = labelled.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string")).where(
         "lang is not null and text is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash))
+    ids = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    # Of each language only the lowest hashes are ranked, about twice as many as needed.
+    sizes = ids.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    share = F.col("hash") / 2.0 ** 64 + 0.5
+    low = ids.join(broadcast_if_small(materialize(sizes)), "lang").where(
+        share * F.col("texts") <= 2 * docs_per_language + 50)
+    by_hash = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    picked = (low.withColumn("place", F.row_number().over(by_hash))
               .where(F.col("place") <= docs_per_language).select("doc_id", "lang"))
     sample = usable.join(broadcast_if_small(materialize(picked)), ["doc_id", "lang"], "left_semi")
     profiles = materialize(sample.select("lang", "text").mapInArrow(

@@ -33,6 +33,15 @@ def test_templates_with_mostly_blocked_urls_are_blocked(spark):
     assert {(r["template"], r["verdict"]) for r in left.select("template", "verdict").distinct().collect()} == {("/spam/*", "block")}
 
 
+def test_branches_that_differ_far_down_get_their_own_verdicts(spark):
+    urls = [(f"http://s.com/a/b/c/d/e/{part}/{n}/x", part == "bad" if n % 2 else None) for part in ("bad", "fine") for n in range(200)]
+    urls += [("http://s.com" + "/deep" * 300, None), ("http://other.com/a/b/c/d/e/bad/1", None)]
+    frame = spark.createDataFrame([(i, *row) for i, row in enumerate(urls)], "page_id long, url string, spam boolean")
+    found = {r["page_id"]: r for r in filter_urls(frame, RULES, unwanted="spam").collect()}
+    assert [found[i]["verdict"] for i in range(402)] == ["block"] * 200 + ["allow"] * 202
+    assert found[0]["template"] == "/*/*/*/*/*/bad/*/*" and found[399]["template"] == "/*/*/*/*/*/fine/*/*"
+
+
 def test_nearest_vectors_find_most_and_rank_exactly(spark):
     random = np.random.default_rng(1)
     vectors = np.vstack([random.normal(size=(3000, 16)), np.tile(random.normal(size=16), (300, 1))])

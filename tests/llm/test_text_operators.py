@@ -141,6 +141,14 @@ def test_without_known_languages_only_texts_without_letters_are_rejected(spark):
     assert {r["doc_id"]: (r["lang_pred"], r["rejected"]) for r in found} == {1: ("und", False), 2: ("und", True), 3: ("und", True)}
 
 
+def test_long_texts_count_like_their_words(spark):
+    text = "some words of a text\n" * 60_000
+    keys, counts = language_id.ngram_counts(text)
+    whole, times = np.unique(language_id.ngram_keys(text), return_counts=True)
+    assert len(text) > language_id.CHARS_AT_ONCE and set(keys) == set(whole)
+    assert np.abs(counts - times).max() <= 1
+
+
 def test_unlearned_languages_and_random_letters_are_rejected(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = "crc32(cast(doc_id as string)) % 4 = 2"
