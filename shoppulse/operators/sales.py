@@ -57,12 +57,6 @@ def search_hits(detail: DataFrame, date: str, keyword: str = "") -> DataFrame:
     return detail.where((F.col("dt") == date) & has_all_words(F.col("sku_name"), keyword))
 
 
-def with_total(hits: DataFrame) -> DataFrame:
-    """Adds ``total``, the hit count, to every hit via a scalar subquery (no single-task window)."""
-    total = hits.select(F.count(F.lit(1))).scalar()
-    return hits.withColumn("total", total)
-
-
 def check_page(offset: int, size: int) -> None:
     if size not in PAGE_SIZES:
         raise ValueError(f"page size must be one of {PAGE_SIZES}")
@@ -70,13 +64,14 @@ def check_page(offset: int, size: int) -> None:
         raise ValueError("offset must be >= 0")
 
 
-def page(hits: DataFrame, offset: int, size: int) -> DataFrame:
+def page(hits: DataFrame, offset: int, size: int, before: int = 0) -> DataFrame:
     """Hits ``offset + 1`` .. ``offset + size`` in order_detail_id order, numbered from 1.
 
+    ``before`` is the number of earlier hits that ``hits`` leaves out.
     Planned as a bounded top-k (take-ordered) per task, never a global sort of all hits.
     """
     check_page(offset, size)
-    top = hits.orderBy("order_detail_id").offset(offset).limit(size)
+    top = hits.orderBy("order_detail_id").offset(offset - before).limit(size)
     w = Window.orderBy("order_detail_id")
     return top.select((F.row_number().over(w) + F.lit(offset)).cast("bigint").alias("row_no"),
                       "order_detail_id", "sku_name", "sku_price", "sku_num", "dt")

@@ -1,7 +1,8 @@
 """Sale-detail jobs: the wide detail table, keyword search, paging, shares, per-buyer totals.
 
 Search parameters: ``date`` defaults to the latest order date, ``keyword`` to the empty
-string, which matches every row of the date.
+string, which matches every row of the date. ``catalogue`` is a folder that ``build_catalogue``
+filled; a search without one builds its own first.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from shoppulse.operators import sales as S
 from shoppulse.plans.common import VALID_ACTIONS_SQL, actions, latest_value
 from shoppulse.plans.orders import KEPT_ENTRIES_SQL, ORDER_ROWS_SQL, orders_table
 from shoppulse.session import job_dir
+from shoppulse.sinks import sale_catalogue as C
 from shoppulse.sinks import tables as T
 from shoppulse.sources import read_table
 
@@ -64,25 +66,36 @@ hits AS (
 SALE_DETAIL_SQL = f"{_DETAIL_SQL} SELECT * FROM detail"
 
 
-def _hits(spark: SparkSession, data_dir: str, date: str | None, keyword: str) -> DataFrame:
-    detail, orders = _detail(spark, data_dir)
+def build_catalogue(spark: SparkSession, data_dir: str, target: str | None = None) -> str:
+    """Store the sale detail with its search indexes in the new folder ``target``; returns its path."""
+    root = target.rstrip("/") if target else f"{job_dir(spark, 'sale_catalogue')}/catalogue"
+    C.write_catalogue(_detail(spark, data_dir)[0], root)
+    return root
+
+
+def _resolve(spark: SparkSession, data_dir: str, date: str | None, catalogue: str | None) -> tuple[str, str]:
+    """The catalogue and the date to search."""
     if date is None:
-        date = latest_value(orders, "create_date")
-    return S.search_hits(detail, date, keyword)
+        date = latest_value(orders_table(spark, data_dir), "create_date")
+    return catalogue or build_catalogue(spark, data_dir), date
 
 
-def sale_search(spark: SparkSession, data_dir: str, date: str | None = None, keyword: str = "") -> DataFrame:
+def sale_search(spark: SparkSession, data_dir: str, date: str | None = None, keyword: str = "",
+                catalogue: str | None = None) -> DataFrame:
     """Sale-detail rows of a date whose product name holds all keyword words, with the hit count."""
-    return S.with_total(_hits(spark, data_dir, date, keyword))
+    hits, total = C.search(spark, *_resolve(spark, data_dir, date, catalogue), keyword)
+    return hits.withColumn("total", F.lit(total).cast("bigint"))
 
 
 SALE_SEARCH_SQL = f"{_DETAIL_SQL} SELECT *, count(*) OVER () AS total FROM hits"
 
 
 def sale_page(spark: SparkSession, data_dir: str, date: str | None = None, keyword: str = "",
-              offset: int = 0, size: int = 10) -> DataFrame:
-    """One page of search hits in order-line id order."""
-    return S.page(_hits(spark, data_dir, date, keyword), offset, size)
+              offset: int = 0, size: int = 10, catalogue: str | None = None) -> DataFrame:
+    """One page of search hits in order-line id order; reads only the id ranges that hold the page."""
+    S.check_page(offset, size)
+    hits, before = C.search_page(spark, *_resolve(spark, data_dir, date, catalogue), keyword, offset, size)
+    return S.page(hits, offset, size, before)
 
 
 SALE_PAGE_SQL = f"""{_DETAIL_SQL}
@@ -91,9 +104,11 @@ FROM hits ORDER BY order_detail_id LIMIT 10
 """
 
 
-def sale_gender_share(spark: SparkSession, data_dir: str, date: str | None = None, keyword: str = "") -> DataFrame:
+def sale_gender_share(spark: SparkSession, data_dir: str, date: str | None = None, keyword: str = "",
+                      catalogue: str | None = None) -> DataFrame:
     """Search hits by buyer gender, as stored: count and percent."""
-    return S.share(_hits(spark, data_dir, date, keyword), F.col("user_gender"))
+    hits, _ = C.search(spark, *_resolve(spark, data_dir, date, catalogue), keyword)
+    return S.share(hits, F.col("user_gender"))
 
 
 SALE_GENDER_SHARE_SQL = f"""{_DETAIL_SQL}
@@ -102,9 +117,11 @@ FROM hits GROUP BY user_gender
 """
 
 
-def sale_age_share(spark: SparkSession, data_dir: str, date: str | None = None, keyword: str = "") -> DataFrame:
+def sale_age_share(spark: SparkSession, data_dir: str, date: str | None = None, keyword: str = "",
+                   catalogue: str | None = None) -> DataFrame:
     """Search hits by buyer age band: count and percent."""
-    return S.share(_hits(spark, data_dir, date, keyword), S.age_band(F.col("user_age")))
+    hits, _ = C.search(spark, *_resolve(spark, data_dir, date, catalogue), keyword)
+    return S.share(hits, S.age_band(F.col("user_age")))
 
 
 SALE_AGE_SHARE_SQL = f"""{_DETAIL_SQL}
