@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 ORDER_DATABASE = "shop"
 ORDER_TABLE = "order_info"
+PAYMENT_TABLE = "payment_info"
 
 
 def n_rows(after_rows: Column) -> Column:
@@ -45,6 +46,26 @@ def order_images(binlog: DataFrame) -> DataFrame:
         column_value(F.col("columns"), "order_status").alias("order_status"))
 
 
+def order_changes(binlog: DataFrame) -> DataFrame:
+    """Each order row as an insert or update left it: seq, pos, executed_at, id, status and amount text.
+
+    A replayed entry counts once.
+    """
+    changed = binlog.where(
+        (F.col("database") == ORDER_DATABASE) & (F.col("table_name") == ORDER_TABLE)
+        & (F.col("entry_type") == "ROWDATA") & F.col("event_type").isin("INSERT", "UPDATE"))
+    rows = changed.select("seq", "executed_at", F.posexplode("after_rows").alias("pos", "columns"))
+    return rows.select("seq", "pos", "executed_at", *[
+        column_value(F.col("columns"), name).alias(name) for name in ("id", "order_status", "total_amount")
+    ]).dropDuplicates(["seq", "pos"])
+
+
+def payments(binlog: DataFrame) -> DataFrame:
+    """Inserted payment rows: seq, pos, id, order_id and total_amount as text, replays included."""
+    return flatten(inserts_on(binlog, table=PAYMENT_TABLE).select("seq", "after_rows")).select("seq", "pos", *[
+        column_value(F.col("columns"), name).alias(name) for name in ("id", "order_id", "total_amount")])
+
+
 def kept_entries(binlog: DataFrame) -> DataFrame:
     """Distinct order-insert entries: seq, executed_at, n_rows."""
     return (inserts_on(binlog)

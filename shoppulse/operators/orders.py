@@ -9,7 +9,7 @@ from the highest (seq, pos), so replays and re-inserts converge to the same tabl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.masking import mask_phone
@@ -110,3 +110,40 @@ def payment_funnel(orders: DataFrame, images: DataFrame) -> DataFrame:
         F.count_if(F.col("finished")).alias("finished_orders"),
         F.sum("total_amount").cast("double").alias("amount"),
         F.sum(F.when(paid, F.col("total_amount"))).cast("double").alias("paid_amount"))
+
+
+def status_history(changes: DataFrame) -> DataFrame:
+    """The versions of each order: state, amount, and the times each version began and ended.
+
+    ``changes`` has one row per change of an order. A change begins a version if status or amount
+    differ from the change before it. The window of an order holds its few changes only.
+    """
+    kept = changes.where(has_key(F.col("id"))).withColumn("total_amount", F.col("total_amount").try_cast(AMOUNT_TYPE))
+    state = F.struct("order_status", "total_amount")
+    in_order = Window.partitionBy("id").orderBy("seq", "pos")
+    begun = kept.withColumn("_before", F.lag(state).over(in_order)).where(~state.eqNullSafe(F.col("_before")))
+    return begun.select("id", F.row_number().over(in_order).alias("version"), "order_status", "total_amount",
+                        F.col("executed_at").alias("valid_from"), F.lead("executed_at").over(in_order).alias("valid_to"))
+
+
+def is_payment(payments: DataFrame) -> Column:
+    """True for payments that name themselves and their order."""
+    return F.coalesce(has_key(payments["id"]) & has_key(payments["order_id"]), F.lit(False))
+
+
+def reconcile_payments(payments: DataFrame, orders: DataFrame, images: DataFrame) -> DataFrame:
+    """Payments against orders, one row per order that was paid for or that claims to be paid.
+
+    ``images`` has the id and order_status of each change of an order. ``result`` names the first
+    fault: no_order, no_payment, not_paid (the order never said so), amount_differs; or ok.
+    """
+    received = latest_per_id(payments.where(is_payment(payments))).groupBy("order_id").agg(
+        F.count("*").alias("payments"), F.sum(F.col("total_amount").try_cast(AMOUNT_TYPE)).alias("received"))
+    said_paid = images.where(F.col("order_status").isin(PAID, FINISHED)).select("id", F.lit(True).alias("paid")).distinct()
+    known = orders.select("id", F.col("total_amount").alias("order_amount")).join(said_paid, "id", "left")
+    both = known.join(received, known["id"] == received["order_id"], "full").where("payments is not null or paid")
+    result = (F.when(F.col("id").isNull(), "no_order").when(F.col("payments").isNull(), "no_payment")
+              .when(F.col("paid").isNull(), "not_paid")
+              .when(F.coalesce(F.col("received") == F.col("order_amount"), F.lit(False)), "ok").otherwise("amount_differs"))
+    return both.select(F.coalesce("order_id", "id").alias("order_id"), F.coalesce("payments", F.lit(0)).alias("payments"),
+                       F.col("received").cast("decimal(26,2)").alias("received"), "order_amount", result.alias("result"))

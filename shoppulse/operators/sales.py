@@ -161,3 +161,24 @@ def product_conversion(actions: DataFrame, detail: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
     pct = F.when(F.col("clicks") > 0, F.lit(100.0) * F.col("orders") / F.col("clicks"))
     return both.withColumn("order_pct", pct)
+
+
+def last_actions(sold: DataFrame, actions: DataFrame) -> DataFrame:
+    """For each order line the buyer's last app action on its product, at or before the order.
+
+    ``sold`` has order_detail_id, dt, user_id, sku_id and create_time. Lines and actions of a buyer
+    and product are sorted by time together, and one pass carries the latest action along, so no
+    line meets all of its actions. Lines without a buyer have nothing to match and skip the sort.
+    """
+    lines = sold.select("order_detail_id", "dt", F.col("user_id").alias("uid"), F.col("sku_id").alias("itemid"),
+                        F.unix_millis("create_time").alias("at"), F.lit(1).alias("is_line"))
+    matchable = F.col("uid").isNotNull() & F.col("itemid").isNotNull()
+    acts = actions.where(matchable).select("uid", "itemid", F.col("ts").alias("at"), F.lit(0).alias("is_line"), "seq",
+                                           F.struct("evid", "ts", "mid").alias("action"))
+    until_now = (Window.partitionBy("uid", "itemid").orderBy("at", "is_line", "seq")
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = lines.where(matchable).unionByName(acts, allowMissingColumns=True)
+    matched = both.withColumn("action", F.last("action", ignorenulls=True).over(until_now)).where("is_line = 1")
+    every = matched.unionByName(lines.where(~matchable), allowMissingColumns=True)
+    return every.select("order_detail_id", "dt", "action.evid", F.col("action.ts").alias("action_ts"), "action.mid",
+                        (F.col("at") - F.col("action.ts")).alias("wait_ms"))

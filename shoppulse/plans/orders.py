@@ -268,3 +268,70 @@ SELECT create_date, count(*) AS orders, count(*) FILTER (paid) AS paid_orders,
        CAST(sum(total_amount) FILTER (paid) AS DOUBLE) AS paid_amount
 FROM flags GROUP BY create_date
 """
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state an order went through, with the commit times at which it began and ended."""
+    return O.status_history(CF.order_changes(_binlog(spark, data_dir)))
+
+
+ORDER_STATUS_HISTORY_SQL = f"""
+WITH entries AS (
+  SELECT DISTINCT seq, executed_at, after_rows FROM binlog_entries
+  WHERE database = 'shop' AND table_name = 'order_info' AND entry_type = 'ROWDATA' AND event_type IN ('INSERT', 'UPDATE')
+),
+images AS (SELECT seq, pos, executed_at, after_rows[pos] AS columns FROM entries, generate_series(1, len(after_rows)) AS t(pos)),
+states AS (
+  SELECT seq, pos, executed_at, {_field_sql('id')}, {_field_sql('order_status')},
+         TRY_CAST(list_filter(columns, lambda c: c.name = 'total_amount')[-1].value AS DECIMAL(16,2)) AS total_amount FROM images
+),
+steps AS (
+  SELECT *, row_number() OVER w AS n, lag(order_status) OVER w AS old_status, lag(total_amount) OVER w AS old_amount
+  FROM states WHERE id <> '' WINDOW w AS (PARTITION BY id ORDER BY seq, pos)
+)
+SELECT id, CAST(row_number() OVER v AS INTEGER) AS version, order_status, total_amount, executed_at AS valid_from,
+       lead(executed_at) OVER v AS valid_to
+FROM steps WHERE n = 1 OR order_status IS DISTINCT FROM old_status OR total_amount IS DISTINCT FROM old_amount
+WINDOW v AS (PARTITION BY id ORDER BY seq, pos)
+"""
+
+
+def payment_reconcile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Payments matched with orders: missing orders, missing payments and wrong amounts.
+
+    Payments without an id or order id go to ``payment_rejects`` under ``target`` (default: a new
+    folder of the checkpoint root).
+    """
+    root = target.rstrip("/") if target else job_dir(spark, "payment_reconcile")
+    payments = CF.payments(_binlog(spark, data_dir))
+    rejects = payments.where(~O.is_payment(payments)).dropDuplicates(["seq", "pos"])
+    rejects.write.mode("overwrite").parquet(f"{root}/payment_rejects")
+    return O.reconcile_payments(payments, orders_table(spark, data_dir), CF.order_images(_binlog(spark, data_dir)))
+
+
+PAYMENT_RECONCILE_SQL = f"""
+WITH {KEPT_ENTRIES_SQL}, {ORDER_ROWS_SQL},
+paid_entries AS (
+  SELECT DISTINCT seq, after_rows FROM binlog_entries
+  WHERE database = 'shop' AND table_name = 'payment_info' AND entry_type = 'ROWDATA' AND event_type = 'INSERT'
+),
+paid_rows AS (SELECT seq, pos, after_rows[pos] AS columns FROM paid_entries, generate_series(1, len(after_rows)) AS t(pos)),
+sent AS (SELECT seq, pos, {_field_sql('id')}, {_field_sql('order_id')}, {_field_sql('total_amount')} FROM paid_rows),
+newest AS (
+  SELECT * FROM sent WHERE id <> '' AND order_id <> '' QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, pos DESC) = 1
+),
+received AS (
+  SELECT order_id, count(*) AS payments, CAST(sum(TRY_CAST(total_amount AS DECIMAL(16,2))) AS DECIMAL(26,2)) AS received
+  FROM newest GROUP BY order_id
+),
+images AS (
+  SELECT unnest(after_rows) AS columns FROM binlog_entries
+  WHERE database = 'shop' AND table_name = 'order_info' AND entry_type = 'ROWDATA' AND event_type IN ('INSERT', 'UPDATE')
+),
+states AS (SELECT {_field_sql('id')}, {_field_sql('order_status')} FROM images),
+flags AS (SELECT id, total_amount, id IN (SELECT id FROM states WHERE order_status IN ('1002', '1004') AND id IS NOT NULL) AS paid FROM orders)
+SELECT coalesce(r.order_id, f.id) AS order_id, coalesce(r.payments, 0) AS payments, r.received, f.total_amount AS order_amount,
+       CASE WHEN f.id IS NULL THEN 'no_order' WHEN r.order_id IS NULL THEN 'no_payment' WHEN NOT f.paid THEN 'not_paid'
+            WHEN r.received = f.total_amount THEN 'ok' ELSE 'amount_differs' END AS result
+FROM received r FULL JOIN flags f ON r.order_id = f.id WHERE r.order_id IS NOT NULL OR f.paid
+"""

@@ -222,3 +222,27 @@ SELECT dt, sku_id, count(*) FILTER (evid = 'clickItem') AS clicks, count(*) FILT
             THEN 100.0 * count(DISTINCT order_id) / count(*) FILTER (evid = 'clickItem') END AS order_pct
 FROM counted GROUP BY dt, sku_id
 """
+
+
+def sale_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buyer's last app action on each bought product before the order, and the time between."""
+    orders = orders_table(spark, data_dir).select(F.col("id").alias("order"), "user_id", F.col("create_date").alias("dt"))
+    lines = read_table(spark, data_dir, "order_detail").select(
+        F.col("id").cast("string").alias("order_detail_id"), F.col("order_id").cast("string").alias("order"),
+        F.col("sku_id").cast("string").alias("sku_id"), "create_time")
+    return S.last_actions(lines.join(orders, "order"), actions(spark, data_dir))
+
+
+SALE_ATTRIBUTION_SQL = f"""{_DETAIL_SQL}, {VALID_ACTIONS_SQL},
+sold AS (
+  SELECT d.order_detail_id, d.dt, d.user_id, d.sku_id, epoch_us(l.create_time) AS at
+  FROM detail d JOIN order_detail l ON CAST(l.id AS VARCHAR) = d.order_detail_id
+),
+before AS (
+  SELECT s.order_detail_id, a.evid, a.ts, a.mid FROM sold s JOIN actions a
+    ON a.uid = s.user_id AND a.itemid = s.sku_id AND a.ts * 1000 <= s.at
+  QUALIFY row_number() OVER (PARTITION BY s.order_detail_id ORDER BY a.ts DESC, a.seq DESC) = 1
+)
+SELECT s.order_detail_id, s.dt, b.evid, b.ts AS action_ts, b.mid, CAST(floor(s.at / 1000) AS BIGINT) - b.ts AS wait_ms
+FROM sold s LEFT JOIN before b USING (order_detail_id)
+"""
