@@ -118,7 +118,7 @@ def coupon_alert_stream(spark: SparkSession, data_dir: str, target: str | None =
     of the checkpoint root). A second run on one target goes on where the first one stopped.
     """
     root = target.rstrip("/") if target else job_dir(spark, "coupon_alerts")
-    AS.run_until_done(read_stream_input(spark, data_dir, "event_msgs"), root)
+    AS.run_until_done(read_stream_input(spark, data_dir, "event_msgs", root), root)
     return AS.read_alerts(spark, root)
 
 

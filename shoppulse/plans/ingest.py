@@ -64,7 +64,7 @@ def collector_ingest(spark: SparkSession, data_dir: str, target: str | None = No
     checkpoint root). Returns the published logs; a second run on one target takes in only new posts.
     """
     root = target.rstrip("/") if target else job_dir(spark, "collector")
-    CS.run_until_done(read_stream_input(spark, data_dir, "log_posts"), root)
+    CS.run_until_done(read_stream_input(spark, data_dir, "log_posts", root), root)
     return CS.read_topics(spark, root)
 
 
@@ -82,8 +82,8 @@ def topic_source(spark: SparkSession, data_dir: str, target: str | None = None)
     of the checkpoint root); a second run on one target reads only what is new.
     """
     root = target.rstrip("/") if target else job_dir(spark, "topics")
-    TS.run_until_done(both_topics(read_stream_input(spark, data_dir, "startup_msgs"),
-                                  read_stream_input(spark, data_dir, "event_msgs")), root)
+    TS.run_until_done(both_topics(read_stream_input(spark, data_dir, "startup_msgs", root),
+                                  read_stream_input(spark, data_dir, "event_msgs", root)), root)
     return TS.read_messages(spark, root)
 
 

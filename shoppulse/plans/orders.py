@@ -101,7 +101,7 @@ def order_cdc_capture(spark: SparkSession, data_dir: str, target: str | None = N
     new folder of the checkpoint root); a second run on one target goes on after the last entry.
     """
     root = target.rstrip("/") if target else job_dir(spark, "order_capture")
-    drain(OS.start_capture(read_stream_input(spark, data_dir, "binlog_entries"), root, {"availableNow": True}))
+    drain(OS.start_capture(read_stream_input(spark, data_dir, "binlog_entries", root), root, {"availableNow": True}))
     return OS.read_order_topic(spark, root)
 
 

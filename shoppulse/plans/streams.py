@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shoppulse.plans import orders as PO
 from shoppulse.plans.common import DAU_ROWS_SQL, VALID_STARTS_SQL
-from shoppulse.session import job_dir
+from shoppulse.session import job_dir, materialize
+from shoppulse.sinks.day_tables import files_per_day
 from shoppulse.sinks.tables import STORED_SCHEMAS
-from shoppulse.sinks.versions import files_per_day
 from shoppulse.sources import read_stream_input
 from shoppulse.streaming import dashboard, dau_stream as DS, live_counts as LC, order_stream as OS
 from shoppulse.streaming import report_cells as RC
@@ -21,7 +21,7 @@ from shoppulse.streaming.runner import drain
 def dau_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DAU table as the streaming DAU job leaves it."""
     root = job_dir(spark, "dau_stream")
-    DS.run_until_done(read_stream_input(spark, data_dir, "startup_msgs"), root)
+    DS.run_until_done(read_stream_input(spark, data_dir, "startup_msgs", root), root)
     return DS.read_dau_table(spark, root)
 
 
@@ -36,7 +36,7 @@ SELECT mid, uid, appid, area, os, ch, type, vs, log_date, log_hour, ts FROM (
 def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table as the streaming order job leaves it."""
     root = job_dir(spark, "order_stream")
-    OS.run_until_done(read_stream_input(spark, data_dir, "binlog_entries"), root)
+    OS.run_until_done(read_stream_input(spark, data_dir, "binlog_entries", root), root)
     return OS.read_order_table(spark, root)
 
 
@@ -46,7 +46,7 @@ ORDER_STREAM_SQL = PO.ORDER_TABLE_REBUILD_SQL
 def gmv_live_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live revenue per date and hour as the report cells hold it."""
     root = job_dir(spark, "gmv_live")
-    drain(RC.start_orders(read_stream_input(spark, data_dir, "binlog_entries"), root, {"availableNow": True}))
+    drain(RC.start_orders(read_stream_input(spark, data_dir, "binlog_entries", root), root, {"availableNow": True}))
     return RC.read_cells(spark, root).select(
         F.col("day").alias("create_date"), F.col("hour").alias("create_hour"), F.col("value").alias("amount"))
 
@@ -60,13 +60,13 @@ def stored_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     Per table and day: the rows stored, and the files that hold them before and after the merge.
     """
     root = job_dir(spark, "compaction")
-    DS.run_until_done(read_stream_input(spark, data_dir, "startup_msgs"), f"{root}/dau_job")
-    OS.run_until_done(read_stream_input(spark, data_dir, "binlog_entries"), f"{root}/order_job")
+    DS.run_until_done(read_stream_input(spark, data_dir, "startup_msgs", f"{root}/dau_job"), f"{root}/dau_job")
+    OS.run_until_done(read_stream_input(spark, data_dir, "binlog_entries", f"{root}/order_job"), f"{root}/order_job")
     jobs = [("dau", f"{root}/dau_job/dau", "dau_stream", "log_date", lambda: DS.merge_days(spark, f"{root}/dau_job")),
             ("orders", f"{root}/order_job/orders", "orders", "create_date", lambda: OS.merge_days(spark, f"{root}/order_job"))]
     parts = []
     for name, table, kind, day, merge in jobs:
-        before = files_per_day(spark, table, STORED_SCHEMAS[kind], day)
+        before = materialize(files_per_day(spark, table, STORED_SCHEMAS[kind], day))
         merge()
         after = files_per_day(spark, table, STORED_SCHEMAS[kind], day).withColumnRenamed("files", "files_after")
         both = after.join(before.select(F.col("day").alias("_day"), F.col("files").alias("files_before")),
@@ -78,7 +78,7 @@ def stored_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def dau_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct active devices per day, as the live tile stream leaves it."""
     root = job_dir(spark, "dau_live")
-    LC.run_until_done(read_stream_input(spark, data_dir, "startup_msgs"), root)
+    LC.run_until_done(read_stream_input(spark, data_dir, "startup_msgs", root), root)
     return LC.read_live_dau(spark, root)
 
 
@@ -91,7 +91,8 @@ def live_report_cells(spark: SparkSession, data_dir: str, target: str | None = N
     A second run on one ``target`` takes in only what is new.
     """
     root = target.rstrip("/") if target else job_dir(spark, "report_cells")
-    RC.run_until_done(read_stream_input(spark, data_dir, "startup_msgs"), read_stream_input(spark, data_dir, "binlog_entries"), root)
+    RC.run_until_done(read_stream_input(spark, data_dir, "startup_msgs", root),
+                      read_stream_input(spark, data_dir, "binlog_entries", root), root)
     return RC.read_cells(spark, root)
 
 
@@ -110,8 +111,8 @@ def dashboard_live_refresh(spark: SparkSession, data_dir: str, every_s: float =
     """Keep the report cells from the running feeds and refresh the dashboard payloads meanwhile;
     returns the payloads of the last refresh."""
     root = job_dir(spark, "dashboard")
-    queries = RC.start_cells(read_stream_input(spark, data_dir, "startup_msgs"), read_stream_input(spark, data_dir, "binlog_entries"),
-                             root, {"availableNow": True})
+    queries = RC.start_cells(read_stream_input(spark, data_dir, "startup_msgs", root),
+                             read_stream_input(spark, data_dir, "binlog_entries", root), root, {"availableNow": True})
     dashboard.serve(spark, root, queries, every_s)
     for query in queries:
         drain(query)

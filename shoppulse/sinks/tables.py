@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 from shoppulse.functions.timefields import day_text
 from shoppulse.operators.activity import DAU_COLUMNS, first_per_key
 from shoppulse.operators.orders import ORDER_TABLE_COLUMNS
-from shoppulse.sinks.versions import Replaced, read_days, write_days
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from shoppulse.sinks.day_tables import Replaced, path_exists, read_days, write_days
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
@@ -172,37 +166,56 @@ def read_reports(spark: SparkSession, path: str, dates: list[str] | None = None)
 # --- Order table ------------------------------------------------------------------------------
 
 ORDER_VERSION_COLUMNS = ORDER_TABLE_COLUMNS + ["seq", "pos"]
+# A batch of so many orders is looked up by its very ids, a larger one by their range.
+LOOKUP_IDS = 10_000
+
 
+def _store_orders(rows: DataFrame, path: str, days: list[str] | None = None, replaced: Replaced | None = None) -> None:
+    """Replace ``days`` of the order table, with Bloom filters by which a reader of few ids skips files."""
+    write_days(rows, path, STORED_SCHEMAS["orders"], days, replaced, {"parquet.bloom.filter.enabled#id": "true"})
 
-def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, replaced: Replaced | None = None,
-                  batch_id: int | None = None) -> None:
+
+def stored_ids(spark: SparkSession, path: str, ids: DataFrame) -> DataFrame:
+    """``id`` and ``day_key`` of the stored orders that may be among ``ids`` (one row per id).
+
+    The filter reaches the Parquet reader, which opens only row groups that can hold one of the ids.
+    """
+    few = [r[0] for r in ids.select("id").limit(LOOKUP_IDS + 1).collect()]
+    if len(few) <= LOOKUP_IDS:
+        wanted = F.col("id").isin(few)
+    else:
+        wanted = F.col("id").between(*ids.agg(F.min("id"), F.max("id")).first())
+    return read_days(spark, path, STORED_SCHEMAS["orders"]).where(wanted).select("id", "day_key")
+
+
+def upsert_orders(spark: SparkSession, orders: DataFrame, path: str, replaced: Replaced | None = None) -> None:
     """Merge order versions into the order table: one row per id, the highest (seq, pos) wins.
 
     Rewrites only the days the batch touches: those of its rows and those where its ids are stored
-    now. These are looked up within the range of the batch's ids, which the scan compares with the
-    range of each file: where ids grow with time, a batch opens only the files of recent orders.
-    ``create_date`` is free text, so orders whose date is none share one folder.
+    now. ``create_date`` is free text, so orders whose date is none share one folder.
     """
     newest = [F.col("seq").desc(), F.col("pos").desc()]
     batch = first_per_key(orders.select(*ORDER_VERSION_COLUMNS), ["id"], newest).withColumn(
         "day_key", day_key(F.col("create_date"))).persist()
     try:
-        low, high = batch.agg(F.min("id"), F.max("id")).first()
-        if low is None:
+        if batch.isEmpty():
             return
-        stored = read_days(spark, path, STORED_SCHEMAS["orders"])
-        moved_from = (stored.where(F.col("id").between(low, high)).select("id", "day_key")
-                      .join(batch.select("id"), "id", "left_semi").select("day_key"))
+        moved_from = stored_ids(spark, path, batch).join(batch.select("id"), "id", "left_semi").select("day_key")
         days = [r["day_key"] for r in batch.select("day_key").union(moved_from).distinct().collect()]
         merged = read_days(spark, path, STORED_SCHEMAS["orders"], days).unionByName(batch)
-        write_days(first_per_key(merged, ["id"], newest), path, days, replaced, batch_id)
+        _store_orders(first_per_key(merged, ["id"], newest), path, days, replaced)
     finally:
         batch.unpersist()
 
 
 def write_orders(orders: DataFrame, path: str) -> None:
     """Make ``orders`` (one row per id, with versions) the whole content of the order table."""
-    write_days(orders.select(*ORDER_VERSION_COLUMNS, day_key(F.col("create_date")).alias("day_key")), path)
+    _store_orders(orders.select(*ORDER_VERSION_COLUMNS, day_key(F.col("create_date")).alias("day_key")), path)
+
+
+def merge_order_files(spark: SparkSession, path: str, days: list[str] | None = None) -> None:
+    """Write the orders of ``days`` (default: of all) anew in few files."""
+    _store_orders(read_days(spark, path, STORED_SCHEMAS["orders"], days), path, days)
 
 
 def read_orders(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:

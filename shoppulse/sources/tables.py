@@ -93,11 +93,11 @@ def read_stream_table(spark: SparkSession, folder: str, name: str, file_glob: st
     return reader.parquet(folder)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def _status(spark: SparkSession, path: str):
+    """The file status of a path, None where nothing is stored."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    return fs.getFileStatus(p) if fs.exists(p) else None
 
 
 # The column that tells in which order the rows of a feed arrived.
@@ -109,25 +109,31 @@ FEED_PARTS, FILES_PER_TRIGGER = 3, 1000
 def deal_feed(spark: SparkSession, path: str, name: str, folder: str, parts: int = FEED_PARTS) -> None:
     """Store the rows of a feed in ``folder`` as ``parts`` files of about equal size, earlier arrivals first.
 
-    The files are written one after the other, as a stream takes files by their time.
+    The files are written one after the other, as a stream takes files by their time. A feed that is dealt
+    already stays as it is; one that a stopped run left unfinished is dealt anew.
     """
+    if _status(spark, f"{folder}/part-{parts - 1}/_SUCCESS"):
+        return
     feed, arrival = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), F.col(ARRIVAL_COLUMNS[name])
-    bounds = feed.agg(F.percentile_approx(arrival, [part / parts for part in range(1, parts)])).first()[0] or []
-    for low, high in zip([None, *bounds], [*bounds, None]):
+    found = feed.agg(F.percentile_approx(arrival, [part / parts for part in range(1, parts)])).first()[0]
+    bounds = found or [None] * (parts - 1)
+    for part, (low, high) in enumerate(zip([None, *bounds], [*bounds, None])):
         after = F.lit(True) if low is None else arrival > F.lit(low)
         until = F.lit(True) if high is None else arrival <= F.lit(high)
-        feed.where(after & until).coalesce(1).write.mode("append").parquet(folder)
+        feed.where(after & until).coalesce(1).write.mode("overwrite").parquet(f"{folder}/part-{part}")
 
 
-def read_stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stream_input(spark: SparkSession, data_dir: str, name: str, root: str) -> DataFrame:
     """The table ``name`` of a data folder read as a stream of bounded micro-batches.
 
     A table stored as a folder of part files is streamed as that folder. One stored as a single
-    file would be one micro-batch, so its rows are first dealt over several files.
+    file would be one micro-batch, so its rows are first dealt over several files in ``root``, the folder
+    of the job, where the job finds them again after a restart.
     """
     path = table_path(data_dir, name)
-    if _is_dir(spark, path):
+    status = _status(spark, path)
+    if status and status.isDirectory():
         return read_stream_table(spark, path, name, max_files_per_trigger=FILES_PER_TRIGGER)
-    folder = f"{job_dir(spark, 'feeds')}/{name}"
+    folder = f"{root}/feeds/{name}"
     deal_feed(spark, path, name, folder)
-    return read_stream_table(spark, folder, name, max_files_per_trigger=1)
+    return read_stream_table(spark, f"{folder}/part-*", name, max_files_per_trigger=1)

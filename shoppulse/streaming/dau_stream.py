@@ -7,8 +7,8 @@ default) and each (log_date, mid) keeps the start of its earliest interval with
 table itself, whose keys are the seen set, so marking a device seen and storing its row are one
 write. Where an arrival interval spans two batches, an earlier start in the second one is stored
 too, and readers take the better row. Every batch adds its own files to the days it touches: a
-replayed batch compares only with earlier batch ids and replaces only its own files, so the stored
-rows never change. ``merge_days`` brings a day's files together.
+replayed batch finds the same new rows as before and adds only those that aren't stored yet, so
+it changes nothing. ``merge_days`` brings a day's files together.
 Because arrival intervals are kept inside a batch, the result is the same however many
 intervals a micro-batch spans, as long as micro-batches arrive in broker-time order.
 """
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from shoppulse.functions.timefields import interval_start
 from shoppulse.operators import parse
 from shoppulse.operators.activity import DAU_COLUMNS, first_per_key
+from shoppulse.sinks.day_tables import add_rows, read_days, write_days
 from shoppulse.sinks.tables import STORED_SCHEMAS, day_key, overwrite_partitions, read_stored
-from shoppulse.sinks.versions import add_rows, folders, read_days, write_days
 from shoppulse.streaming.runner import drain, start
 
 ARRIVAL_INTERVAL_MS = 10_000
@@ -34,35 +34,33 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, tz: str = "UTC",
                   interval_ms: int = ARRIVAL_INTERVAL_MS) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
-    first = None
+    first = fresh = None
     try:
         bad = parse.rejects(batch).withColumn("batch_id", F.lit(batch_id))
         overwrite_partitions(bad, f"{root}/rejects", ["batch_id"])
         rows = parse.parse_starts(batch, tz, dedup=False, with_arrival=True)
         rows = rows.withColumn("arrival", interval_start(F.col("kafka_ms"), interval_ms))
         first = first_per_key(rows, ["log_date", "mid"], START_ORDER).persist()
-        fresh = first
         table = f"{root}/dau"
-        unseen = rows
-        if folders(spark, table):
-            # Only the stored days this batch touches are read: one short list of dates per
-            # batch, so the cost follows those days' DAU, not the history.
-            days = [r[0] for r in first.select(day_key(F.col("log_date"))).distinct().collect()]
-            stored = (read_days(spark, table, STORED_SCHEMAS["dau_stream"], days)
-                      .where(F.col("batch_id") < batch_id)
-                      .select("log_date", "mid", *START_ORDER).alias("stored"))
-
-            def new(starts: DataFrame, order: list[str]) -> DataFrame:
-                """Starts without a stored row of their device and day that comes before them."""
-                own, other = (F.struct(*[F.col(f"{side}.{c}") for c in order]) for side in ("own", "stored"))
-                same = [F.col(f"own.{c}") == F.col(f"stored.{c}") for c in ("log_date", "mid")]
-                before = other < own if order == ["arrival"] else other <= own
-                return starts.alias("own").join(stored, same[0] & same[1] & before, "left_anti")
-
-            fresh = new(first, START_ORDER)
-            unseen = new(rows, ["arrival"])
+        # Only the stored days this batch touches are read: one short list of dates per
+        # batch, so the cost follows those days' DAU, not the history.
+        days = [r[0] for r in first.select(day_key(F.col("log_date"))).distinct().collect()]
+        rows_of_days = read_days(spark, table, STORED_SCHEMAS["dau_stream"], days)
+        stored = rows_of_days.where(F.col("batch_id") < batch_id).select("log_date", "mid", *START_ORDER).alias("stored")
+
+        def new(starts: DataFrame, order: list[str]) -> DataFrame:
+            """Starts without a stored row of their device and day that comes before them."""
+            own, other = (F.struct(*[F.col(f"{side}.{c}") for c in order]) for side in ("own", "stored"))
+            same = [F.col(f"own.{c}") == F.col(f"stored.{c}") for c in ("log_date", "mid")]
+            before = other < own if order == ["arrival"] else other <= own
+            return starts.alias("own").join(stored, same[0] & same[1] & before, "left_anti")
+
+        fresh = new(first, START_ORDER).persist()
+        unseen = new(rows, ["arrival"])
         out = fresh.select(*DAU_COLUMNS, "arrival", "seq", F.lit(batch_id).alias("batch_id"))
-        add_rows(out.withColumn("day_key", day_key(F.col("log_date"))), table, batch_id)
+        replayed = rows_of_days.where(F.col("batch_id") == batch_id).select("log_date", "mid")
+        add_rows(out.join(replayed, ["log_date", "mid"], "left_anti").withColumn("day_key", day_key(F.col("log_date"))),
+                 table, STORED_SCHEMAS["dau_stream"])
         # The batch's dedup counts: valid starts in, left after the seen set, new device-days.
         counts = (rows.select(F.lit("incoming").alias("metric"), "seq")
                   .unionByName(unseen.select(F.lit("after_seen").alias("metric"), "seq"))
@@ -71,8 +69,9 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, tz: str = "UTC",
         overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), f"{root}/batch_counts", ["batch_id"])
     finally:
         batch.unpersist()
-        if first is not None:
-            first.unpersist()
+        for kept in (first, fresh):
+            if kept is not None:
+                kept.unpersist()
 
 
 def start_dau_stream(msgs: DataFrame, root: str, trigger: dict | None = None, tz: str = "UTC"):
@@ -95,7 +94,7 @@ def merge_days(spark: SparkSession, root: str, days: list[str] | None = None) ->
 
     Readers see a day's old files or its new ones, and the stream goes on from its checkpoint.
     """
-    write_days(_best_rows(spark, root, days), f"{root}/dau", days)
+    write_days(_best_rows(spark, root, days), f"{root}/dau", STORED_SCHEMAS["dau_stream"], days)
 
 
 def read_batch_counts(spark: SparkSession, root: str) -> DataFrame:

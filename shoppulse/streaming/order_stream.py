@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators import changefeed as CF
 from shoppulse.operators import orders as O
-from shoppulse.sinks.tables import STORED_SCHEMAS, overwrite_partitions, read_orders, read_stored, upsert_orders
-from shoppulse.sinks.versions import Replaced, read_days, write_days
+from shoppulse.sinks.day_tables import Replaced
+from shoppulse.sinks.tables import merge_order_files, overwrite_partitions, read_orders, read_stored, upsert_orders
 from shoppulse.streaming.runner import drain, start
 
 
@@ -31,7 +31,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, replaced: Replaced
                .select("seq", "pos", "reason", "value", F.lit(batch_id).alias("batch_id")))
         overwrite_partitions(bad, f"{root}/order_rejects", ["batch_id"])
         rows = O.clean_orders(O.parse_orders(fields.drop("value")))
-        upsert_orders(spark, rows, f"{root}/orders", replaced, batch_id)
+        upsert_orders(spark, rows, f"{root}/orders", replaced)
     finally:
         msgs.unpersist()
 
@@ -62,8 +62,8 @@ def run_until_done(entries: DataFrame, root: str) -> None:
 
 
 def merge_days(spark: SparkSession, root: str, days: list[str] | None = None) -> None:
-    """Write the orders of ``days`` (default: of all) anew in few files, while the stream is stopped."""
-    write_days(read_days(spark, f"{root}/orders", STORED_SCHEMAS["orders"], days), f"{root}/orders", days)
+    """Merge the stored files of ``days`` (default: of all), while the stream is stopped."""
+    merge_order_files(spark, f"{root}/orders", days)
 
 
 def read_order_table(spark: SparkSession, root: str) -> DataFrame:

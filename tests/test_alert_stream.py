@@ -42,7 +42,7 @@ def test_rows_do_not_depend_on_micro_batches(spark, bursts, tmp_path, parts):
     path, con = bursts
     folder, root = str(tmp_path / "in"), str(tmp_path / "job")
     deal_feed(spark, path, "event_msgs", folder, parts)
-    alert_stream.run_until_done(read_stream_table(spark, folder, "event_msgs", max_files_per_trigger=1), root)
+    alert_stream.run_until_done(read_stream_table(spark, f"{folder}/part-*", "event_msgs", max_files_per_trigger=1), root)
     assert len([name for name in os.listdir(f"{root}/progress") if name.startswith("batch_id=")]) >= min(parts, 4)
     check(spark, con, root)
     assert alert_stream.read_late(spark, root).count() > 0

@@ -22,7 +22,7 @@ def store(spark, small_dir, tmp_path_factory):
     feeds = []
     for name in ("startup_msgs", "binlog_entries"):
         deal_feed(spark, table_path(small_dir, name), name, f"{folder}/{name}", 4)
-        feeds.append(read_stream_table(spark, f"{folder}/{name}", name, max_files_per_trigger=1))
+        feeds.append(read_stream_table(spark, f"{folder}/{name}/part-*", name, max_files_per_trigger=1))
     report_cells.run_until_done(*feeds, f"{folder}/job")
     return f"{folder}/job"
 

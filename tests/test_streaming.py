@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoppulse.operators import activity as A
 from shoppulse.operators import parse
 from shoppulse.sinks.tables import STORED_SCHEMAS
-from shoppulse.sinks.versions import files_per_day
+from shoppulse.sinks.day_tables import files_per_day
 from shoppulse.sources import read_stream_table, read_table
 from shoppulse.streaming import alert_stream, dau_stream, live_counts, order_stream
 from tests import compare as C
