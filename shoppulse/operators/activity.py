@@ -8,7 +8,7 @@ device's or a day's rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.timefields import day_text, hour_text, interval_start
@@ -200,3 +200,41 @@ def device_retention(starts: DataFrame) -> DataFrame:
     # Every device of a cohort has a start on day 0. One row per pair of days is left here.
     size = F.max(F.when(F.col("day_number") == 0, F.col("devices"))).over(Window.partitionBy("cohort_date"))
     return counts.withColumn("pct", F.lit(100.0) * F.col("devices") / size)
+
+
+VISIT_GAP_MS = 1_800_000
+
+
+def device_visits(starts: DataFrame, actions: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """Visits per device: starts and actions that follow each other within ``gap_ms``.
+
+    Two events in one slot of gap_ms + 1 milliseconds always belong to the same visit. So each slot is
+    summed up first, and only these sums are put in order: a device has at most one row per slot
+    there, however busy it is.
+    """
+    no_page = F.lit(None).cast("string")
+    events = starts.select("mid", "uid", "ts", "seq", no_page.alias("pgid"), no_page.alias("npgid"), F.lit(True).alias("is_start"))
+    events = events.unionByName(actions.select("mid", "uid", "ts", "seq", "pgid", "npgid", F.lit(False).alias("is_start")))
+    # Integer division rounds towards zero, so times before 1970 go one slot down.
+    slot = F.expr(f"ts div {gap_ms + 1}L") - (F.col("ts") % F.lit(gap_ms + 1) < 0).cast("bigint")
+    events = events.withColumn("slot", slot)
+
+    def page(name: str) -> Column:
+        return F.when(~F.col("is_start"), F.struct("ts", "seq", F.col(name).alias("page")))
+
+    slots = events.groupBy("mid", "slot").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count_if("is_start").alias("starts"),
+        F.count_if(~F.col("is_start")).alias("actions"), F.min(page("pgid")).alias("entry"), F.max(page("npgid")).alias("exit"))
+    in_order = Window.partitionBy("mid").orderBy("slot")
+    pause = F.try_subtract(F.col("first"), F.lag("last").over(in_order))
+    opened = slots.withColumn("opens", F.when(F.coalesce(pause > gap_ms, F.lit(True)), F.col("first")))
+    slots = opened.withColumn("session_start", F.last("opens", ignorenulls=True).over(in_order))
+    visits = slots.groupBy("mid", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("starts").alias("starts"), F.sum("actions").alias("actions"),
+        F.min("entry")["page"].alias("entry_page"), F.max("exit")["page"].alias("exit_page"))
+    users = events.where(F.col("uid").isNotNull()).select("mid", "slot", "uid").distinct()
+    accounts = users.join(slots.select("mid", "slot", "session_start"), ["mid", "slot"]).groupBy(
+        "mid", "session_start").agg(F.count_distinct("uid").alias("accounts"))
+    return visits.join(accounts, ["mid", "session_start"], "left").select(
+        "mid", "session_start", "session_end", "starts", "actions", F.coalesce("accounts", F.lit(0)).alias("accounts"),
+        "entry_page", "exit_page")

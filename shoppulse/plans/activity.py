@@ -305,3 +305,26 @@ SELECT strftime(cohort, '%Y-%m-%d') AS cohort_date, CAST(day - cohort AS INTEGER
        count(*) AS devices, 100.0::DOUBLE * count(*) / any_value(n) AS pct
 FROM days JOIN cohorts USING (mid) JOIN sizes USING (cohort) GROUP BY cohort, day
 """
+
+
+def device_sessions(spark: SparkSession, data_dir: str, gap_ms: int = A.VISIT_GAP_MS) -> DataFrame:
+    """Visits per device from starts and actions: how long people stay, what they do, where they enter and leave."""
+    return A.device_visits(starts(spark, data_dir), actions(spark, data_dir), gap_ms)
+
+
+DEVICE_SESSIONS_SQL = f"""
+WITH {VALID_STARTS_SQL}, {VALID_ACTIONS_SQL},
+events AS (
+  SELECT mid, uid, ts, seq, NULL AS pgid, NULL AS npgid, true AS is_start FROM starts
+  UNION ALL SELECT mid, uid, ts, seq, pgid, npgid, false FROM actions
+),
+marked AS (
+  SELECT *, CASE WHEN CAST(ts AS HUGEINT) - lag(ts) OVER (PARTITION BY mid ORDER BY ts) <= 1800000 THEN 0 ELSE 1 END AS opens FROM events
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY mid ORDER BY ts) AS visit FROM marked)
+SELECT mid, min(ts) AS session_start, max(ts) AS session_end, count(*) FILTER (is_start) AS starts,
+       count(*) FILTER (NOT is_start) AS actions, count(DISTINCT uid) AS accounts,
+       (min({{'ts': ts, 'seq': seq, 'page': pgid}}) FILTER (NOT is_start)).page AS entry_page,
+       (max({{'ts': ts, 'seq': seq, 'page': npgid}}) FILTER (NOT is_start)).page AS exit_page
+FROM numbered GROUP BY mid, visit
+"""

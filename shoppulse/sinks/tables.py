@@ -120,11 +120,22 @@ def read_dau(spark: SparkSession, path: str, date: str | None = None) -> DataFra
 
 
 def append_seen(spark: SparkSession, starts: DataFrame, path: str) -> None:
-    """Add (log_date, mid) pairs not yet in the seen set; appending the same starts adds nothing."""
-    keys = starts.select("log_date", "mid").distinct()
-    if path_exists(spark, path):
-        keys = keys.join(read_stored(spark, path, "seen").select("log_date", "mid"), ["log_date", "mid"], "left_anti")
-    keys.write.mode("append").partitionBy("log_date").parquet(path)
+    """Add (log_date, mid) pairs not yet in the seen set; appending the same starts adds nothing.
+
+    Of the stored days, only those of ``starts`` are read.
+    """
+    keys = starts.select("log_date", "mid").distinct().persist()
+    try:
+        new = keys
+        if path_exists(spark, path):
+            # A start whose time is outside the calendar has no day; such starts share one folder.
+            days = [r[0] for r in keys.where("log_date is not null").select("log_date").distinct().collect()]
+            stored = read_stored(spark, path, "seen").where(F.col("log_date").isin(days) | F.col("log_date").isNull())
+            same = (keys["mid"] == stored["mid"]) & keys["log_date"].eqNullSafe(stored["log_date"])
+            new = keys.join(stored, same, "left_anti")
+        new.write.mode("append").partitionBy("log_date").parquet(path)
+    finally:
+        keys.unpersist()
 
 
 def replace_days(dau: DataFrame, starts: DataFrame, root: str, first: str, last: str) -> None:

@@ -70,3 +70,18 @@ def test_reinsert_on_another_date_leaves_no_stale_row(spark):
                                    order_row("2", created="2024-03-05 12:00:00")])]), f"{root}/orders")
     got = sorted((r["id"], r["create_date"], str(r["total_amount"])) for r in T.read_orders(spark, f"{root}/orders").collect())
     assert got == [("1", "2024-03-05", "9.00"), ("2", "2024-03-05", "12.50")]
+
+
+def test_seen_devices_are_added_once_and_only_their_days_are_read(spark, tmp_path):
+    path, schema = str(tmp_path / "seen"), "log_date string, mid string"
+    first = spark.createDataFrame([("2024-03-04", "a"), ("2024-03-05", "a"), (None, "a")], schema)
+    T.append_seen(spark, first, path)
+    T.append_seen(spark, first, path)
+    # Made-up damage: a day that the next append must not open.
+    for name in (tmp_path / "seen" / "log_date=2024-03-04").glob("*.parquet"):
+        name.write_bytes(b"unreadable")
+        (name.parent / f".{name.name}.crc").unlink()
+    T.append_seen(spark, spark.createDataFrame([("2024-03-05", "a"), ("2024-03-05", "b"), ("2024-03-06", "a")], schema), path)
+    stored = T.read_stored(spark, path, "seen").where("log_date is null or log_date > '2024-03-04'")
+    assert sorted((r["log_date"] or "", r["mid"]) for r in stored.collect()) == [
+        ("", "a"), ("2024-03-05", "a"), ("2024-03-05", "b"), ("2024-03-06", "a")]
