@@ -49,11 +49,14 @@ def _text(value: str) -> str:
     return f"'{escaped}'"
 
 
-def table_name(spark: SparkSession, path: str, schema: str) -> str:
-    """Name of the catalog table that is stored under ``path``; a new folder gets a new table."""
+def table_name(spark: SparkSession, path: str, schema: str, anew: bool = False) -> str:
+    """Name of the catalog table that is stored under ``path``; a new folder gets a new table.
+
+    So does, with ``anew``, a folder whose table the catalog doesn't know: for writers of whole tables.
+    """
     name = f"days_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
     if not spark.catalog.tableExists(name):
-        if path_exists(spark, path):
+        if not anew and path_exists(spark, path):
             raise ValueError(f"{path} holds a table that this session's catalog doesn't know: use a lasting catalog")
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY (day_key) LOCATION {_text(path)}")
     return name
@@ -82,7 +85,7 @@ def write_days(df: DataFrame, path: str, schema: str, days: list[str] | None = N
     ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
-    name = table_name(spark, path, schema)
+    name = table_name(spark, path, schema, anew=days is None)
     folder, seen = f"{path}/{uuid.uuid4().hex}", Observation()
     (df.hint("rebalance", "day_key").observe(seen, F.collect_set("day_key").alias("days"))
      .write.options(**(options or {})).partitionBy("day_key").parquet(folder))

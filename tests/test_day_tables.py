@@ -56,6 +56,9 @@ def test_a_table_missing_in_the_catalog_is_refused(spark, tmp_path):
     spark.sql(f"DROP TABLE {D.table_name(spark, table, SCHEMA)}")
     with pytest.raises(ValueError, match="lasting catalog"):
         D.read_days(spark, table, SCHEMA)
+    # Writing the whole table needs no old rows.
+    D.write_days(rows(spark, ("b", "2024-03-04")), table, SCHEMA)
+    assert stored(D.read_days(spark, table, SCHEMA)) == [("b", "2024-03-04")]
 
 
 def test_a_lookup_of_random_ids_skips_files_that_lack_them(spark, tmp_path):
