@@ -92,7 +92,7 @@ def start_feed(corrections: DataFrame, feed: str, root: str, trigger: dict | Non
     def store(batch: DataFrame, batch_id: int) -> None:
         sums = batch.groupBy("metric", "day", "hour").agg(*[F.sum(c).alias(c) for c in ("members", "valued", "cents")])
         rows = sums.withColumns({"day_key": day_key(F.col("day")), "feed": F.lit(feed), "batch_id": F.lit(batch_id)})
-        overwrite_partitions(rows.coalesce(1), f"{root}/cells", ["day_key", "feed", "batch_id"])
+        overwrite_partitions(rows.repartition(1), f"{root}/cells", ["day_key", "feed", "batch_id"])
 
     return start(corrections, store, f"{root}/checkpoint/{feed}", trigger or {"processingTime": "5 seconds"}, "update")
 

@@ -83,6 +83,21 @@ def test_a_replay_after_a_crash_counts_moved_orders_once(spark, tmp_path, monkey
     assert revenue == {("2024-03-05", "10"): 2.0, ("2024-03-06", "10"): 4.0}
 
 
+def test_one_task_writes_a_batch_but_does_not_add_it_up(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def store(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        overwrite_partitions(rows, *args)
+
+    monkeypatch.setattr(report_cells, "overwrite_partitions", store)
+    feed, root = str(tmp_path / "entries"), str(tmp_path / "job")
+    binlog(spark, [(1, "shop", "order_info", "ROWDATA", "INSERT", [order_row("1")])]).coalesce(1).write.parquet(feed)
+    drain(report_cells.start_orders(read_stream_table(spark, feed, "binlog_entries"), root, {"availableNow": True}))
+    assert len(plans) == 1 and "Coalesce 1" not in plans[0]
+    assert len(spark.read.parquet(f"{root}/cells").inputFiles()) == 1
+
+
 def test_a_day_without_cells(spark, small_dir):
     cells = spark.createDataFrame([], "metric string, day string, hour string, value double")
     assert [r["value"] for r in R.tiles(cells, "2020-01-01").collect()] == [0.0, 0.0, None]
