@@ -9,11 +9,11 @@ two days, whatever the length of the feeds' history.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -29,62 +29,93 @@ from shoppulse.streaming.runner import drain, start
 CORRECTION = "metric string, day string, hour string, members bigint, valued bigint, cents bigint"
 STORED_SCHEMA = f"{CORRECTION}, day_key string, feed string, batch_id bigint"
 
+# Devices and orders share this many groups, as a call of Python per group costs far more than the work on
+# one key. A group's state is written anew when one of its keys changes, so there should not be too few.
+KEY_GROUPS = 4096
 
-def _corrections(before: Counter, after: Counter) -> Iterator[pd.DataFrame]:
-    """Rows that lead from one set of (metric, day, hour, cents) to another; cents may be missing."""
-    rows = [(metric, day, hour, sign, 0 if cents is None else sign, sign * (cents or 0))
-            for sign, cells in ((-1, before - after), (1, after - before)) for metric, day, hour, cents in cells]
+
+def _in_groups(rows: DataFrame, key: str) -> GroupedData:
+    return rows.withColumn("key_group", F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)).cast("int")).groupBy("key_group")
+
+
+def _corrections(before: Iterable[tuple], after: Iterable[tuple]) -> Iterator[pd.DataFrame]:
+    """Rows that lead from one list of (metric, day, hour, valued, cents) to another, added up by cell."""
+    cells = defaultdict(lambda: [0, 0, 0])
+    for sign, members in ((-1, before), (1, after)):
+        for metric, day, hour, valued, cents in members:
+            sums = cells[metric, day, hour]
+            sums[0] += sign
+            sums[1] += sign * valued
+            sums[2] += sign * cents
+    rows = [(*cell, *sums) for cell, sums in cells.items() if any(sums)]
     if rows:
         yield pd.DataFrame(rows, columns=[field.split()[0] for field in CORRECTION.split(", ")])
 
 
-def _device_cells(days: dict) -> Counter:
-    cells = Counter(("dau", day, hour, 0) for day, (_, hour) in days.items())
-    if days:
-        day, (_, hour) = min(days.items(), key=lambda first: first[1][0])
-        cells["new_mid", day, hour, 0] += 1
-    return cells
+def _rows(part: pd.DataFrame, columns: list[str]) -> Iterator[tuple]:
+    return zip(*(part[column].tolist() for column in columns))
+
+
+def _device_cells(devices: Iterable[dict]) -> Iterator[tuple]:
+    for days in devices:
+        yield from (("dau", day, hour, 1, 0) for day, (_, hour) in days.items())
+        if days:
+            day, (_, hour) = min(days.items(), key=lambda first: first[1][0])
+            yield "new_mid", day, hour, 1, 0
 
 
-def correct_device(key: tuple, starts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def correct_devices(key: tuple, starts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """A device counts in the hour of its first start of each day, and once in that of its first ever."""
-    days = {day: (ts, hour) for day, hour, ts in zip(*state.get)} if state.exists else {}
-    before = _device_cells(days)
+    devices: dict[str, dict] = defaultdict(dict)
+    for mid, day, hour, ts in zip(*state.get) if state.exists else ():
+        devices[mid][day] = (ts, hour)
+    before: dict[str, dict] = {}
     for part in starts:
-        for day, hour, ts in part[["log_date", "log_hour", "ts"]].itertuples(index=False):
+        for mid, day, hour, ts in _rows(part, ["mid", "log_date", "log_hour", "ts"]):
+            days = devices[mid]
             if day not in days or ts < days[day][0]:
-                days[day] = (int(ts), hour)
-    state.update((list(days), [hour for _, hour in days.values()], [ts for ts, _ in days.values()]))
-    yield from _corrections(before, _device_cells(days))
+                before.setdefault(mid, dict(days))
+                days[day] = (ts, hour)
+    if before:
+        firsts = [(mid, day, hour, ts) for mid, days in devices.items() for day, (ts, hour) in days.items()]
+        state.update(tuple(map(list, zip(*firsts))))
+        yield from _corrections(_device_cells(before.values()), _device_cells(devices[mid] for mid in before))
 
 
-def correct_order(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def correct_orders(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """An order counts with the amount and hour of its newest version."""
-    newest = tuple(state.get) if state.exists else None
-    before = newest
+    newest = {row[0]: row for row in zip(*state.get)} if state.exists else {}
+    before: dict[str, tuple | None] = {}
     for part in versions:
-        for row in part[["seq", "pos", "create_date", "create_hour", "cents"]].itertuples(index=False):
-            if newest is None or row[:2] > newest[:2]:
-                newest = (int(row[0]), int(row[1]), row[2], row[3], None if pd.isna(row[4]) else int(row[4]))
-    state.update(newest)
-    yield from _corrections(*(Counter([("order_amount", *one[2:])] if one else []) for one in (before, newest)))
+        for row in _rows(part, ["id", "seq", "pos", "create_date", "create_hour", "valued", "cents"]):
+            known = newest.get(row[0])
+            if known is None or row[1:3] > known[1:3]:
+                before.setdefault(row[0], known)
+                newest[row[0]] = row
+    if before:
+        state.update(tuple(map(list, zip(*newest.values()))))
+        yield from _corrections((("order_amount", *row[3:]) for row in before.values() if row),
+                                (("order_amount", *newest[order][3:]) for order in before))
 
 
 def device_corrections(msgs: DataFrame, tz: str = "UTC") -> DataFrame:
     """The corrections that a stream of start messages brings."""
     starts = parse.parse_starts(msgs, tz, dedup=False).select("mid", "log_date", "log_hour", "ts")
-    return starts.groupBy("mid").applyInPandasWithState(
-        correct_device, CORRECTION, "days array<string>, hours array<string>, firsts array<bigint>", "update",
-        GroupStateTimeout.NoTimeout)
+    return _in_groups(starts, "mid").applyInPandasWithState(
+        correct_devices, CORRECTION, "mids array<string>, days array<string>, hours array<string>, firsts array<bigint>",
+        "update", GroupStateTimeout.NoTimeout)
 
 
 def order_corrections(entries: DataFrame) -> DataFrame:
     """The corrections that a stream of change entries brings."""
+    cents = (F.col("total_amount") * 100).cast("bigint")
+    # Without nulls the amounts stay whole numbers in pandas.
     orders = O.clean_orders(O.parse_orders(O.order_fields(CF.order_messages(entries, dedup=False)))).select(
-        "id", "seq", "pos", "create_date", "create_hour", (F.col("total_amount") * 100).cast("bigint").alias("cents"))
-    return orders.groupBy("id").applyInPandasWithState(
-        correct_order, CORRECTION, "seq bigint, pos int, day string, hour string, cents bigint", "update",
-        GroupStateTimeout.NoTimeout)
+        "id", "seq", "pos", "create_date", "create_hour", cents.isNotNull().cast("int").alias("valued"),
+        F.coalesce(cents, F.lit(0)).alias("cents"))
+    return _in_groups(orders, "id").applyInPandasWithState(
+        correct_orders, CORRECTION, "ids array<string>, seqs array<bigint>, positions array<int>, days array<string>, "
+        "hours array<string>, valued array<int>, cents array<bigint>", "update", GroupStateTimeout.NoTimeout)
 
 
 def start_feed(corrections: DataFrame, feed: str, root: str, trigger: dict | None = None) -> StreamingQuery:

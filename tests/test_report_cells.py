@@ -98,6 +98,22 @@ def test_one_task_writes_a_batch_but_does_not_add_it_up(spark, tmp_path, monkeyp
     assert len(spark.read.parquet(f"{root}/cells").inputFiles()) == 1
 
 
+def test_devices_and_orders_share_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_cells, "KEY_GROUPS", 3)
+    root, ids = str(tmp_path / "job"), range(40)
+    topic_rows(spark, [(n, T0, start(f"m{n}", T0 + n % 2 * HOUR)) for n in ids]).coalesce(1).write.parquet(str(tmp_path / "starts"))
+    rows = [order_row(f"o{n}", amount="x" if n == 7 else "0.10") for n in ids]
+    binlog(spark, [(1, "shop", "order_info", "ROWDATA", "INSERT", rows)]).coalesce(1).write.parquet(str(tmp_path / "entries"))
+    queries = report_cells.start_cells(read_stream_table(spark, str(tmp_path / "starts"), "startup_msgs"),
+                                       read_stream_table(spark, str(tmp_path / "entries"), "binlog_entries"), root, {"availableNow": True})
+    for query in queries:
+        drain(query)
+        assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators) <= 3
+    cells = {(r["metric"], r["hour"]): r["value"] for r in report_cells.read_cells(spark, root).collect()}
+    assert cells == {("dau", "00"): 20.0, ("dau", "01"): 20.0, ("new_mid", "00"): 20.0, ("new_mid", "01"): 20.0,
+                     ("order_amount", "10"): 3.9}
+
+
 def test_a_day_without_cells(spark, small_dir):
     cells = spark.createDataFrame([], "metric string, day string, hour string, value double")
     assert [r["value"] for r in R.tiles(cells, "2020-01-01").collect()] == [0.0, 0.0, None]
