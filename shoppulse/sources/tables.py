@@ -104,30 +104,43 @@ def _status(spark: SparkSession, path: str):
 ARRIVAL_COLUMNS = {"startup_msgs": "kafka_ts", "event_msgs": "kafka_ts", "log_posts": "received_at", "binlog_entries": "seq"}
 # Micro-batches that a feed stored as one file is dealt over, and files of a folder per micro-batch.
 FEED_PARTS, FILES_PER_TRIGGER = 3, 1000
+# Bytes of a feed per dealt file: one task writes a file, and one parses it.
+DEALT_FILE_BYTES = 8 << 20
 
 
 def deal_feed(spark: SparkSession, path: str, name: str, folder: str, parts: int = FEED_PARTS) -> None:
-    """Store the rows of a feed in ``folder`` as ``parts`` files of about equal size, earlier arrivals first.
+    """Store the rows of a feed in ``folder`` as ``parts`` parts of about equal size, earlier arrivals first.
 
-    The files are written one after the other, as a stream takes files by their time. A feed that is dealt
-    already stays as it is; one that a stopped run left unfinished is dealt anew.
+    The parts are written one after the other, as a stream takes files by their time. Each has the same number of
+    files, so that a micro-batch of so many files is one part. A feed that is dealt already stays as it is; one
+    that a stopped run left unfinished is dealt anew.
     """
     if _status(spark, f"{folder}/part-{parts - 1}/_SUCCESS"):
         return
     feed, arrival = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), F.col(ARRIVAL_COLUMNS[name])
     found = feed.agg(F.percentile_approx(arrival, [part / parts for part in range(1, parts)])).first()[0]
     bounds = found or [None] * (parts - 1)
-    for part, (low, high) in enumerate(zip([None, *bounds], [*bounds, None])):
+    spans = []
+    for low, high in zip([None, *bounds], [*bounds, None]):
         after = F.lit(True) if low is None else arrival > F.lit(low)
         until = F.lit(True) if high is None else arrival <= F.lit(high)
-        feed.where(after & until).coalesce(1).write.mode("overwrite").parquet(f"{folder}/part-{part}")
+        spans.append(after & until)
+    files = _status(spark, path).getLen() // (parts * DEALT_FILE_BYTES) + 1
+    if files > 1:
+        # Spark writes no file without rows. Each file gets some if one task of the scan has a row for every file.
+        fewest = min(feed.agg(*map(F.count_if, spans)).first())
+        files = max(1, min(files, fewest // feed.rdd.getNumPartitions()))
+    for part, span in enumerate(spans):
+        rows = feed.where(span)
+        rows = rows.repartition(files) if files > 1 else rows.coalesce(1)
+        rows.write.mode("overwrite").parquet(f"{folder}/part-{part}")
 
 
 def read_stream_input(spark: SparkSession, data_dir: str, name: str, root: str) -> DataFrame:
     """The table ``name`` of a data folder read as a stream of bounded micro-batches.
 
     A table stored as a folder of part files is streamed as that folder. One stored as a single
-    file would be one micro-batch, so its rows are first dealt over several files in ``root``, the folder
+    file would be one micro-batch, so its rows are first dealt over several parts in ``root``, the folder
     of the job, where the job finds them again after a restart.
     """
     path = table_path(data_dir, name)
@@ -136,4 +149,5 @@ def read_stream_input(spark: SparkSession, data_dir: str, name: str, root: str)
         return read_stream_table(spark, path, name, max_files_per_trigger=FILES_PER_TRIGGER)
     folder = f"{root}/feeds/{name}"
     deal_feed(spark, path, name, folder)
-    return read_stream_table(spark, f"{folder}/part-*", name, max_files_per_trigger=1)
+    files = len(spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/part-0").inputFiles())
+    return read_stream_table(spark, f"{folder}/part-*", name, max_files_per_trigger=files)

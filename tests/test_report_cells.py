@@ -5,10 +5,10 @@ import pytest
 from shoppulse.operators import reports as R
 from shoppulse.plans import reports, streams
 from shoppulse.sinks.tables import overwrite_partitions
-from shoppulse.sources import read_stream_table
+from shoppulse.sources import read_stream_input, read_stream_table, tables
 from shoppulse.sources.tables import deal_feed, table_path
 from shoppulse.streaming import report_cells
-from shoppulse.streaming.runner import drain
+from shoppulse.streaming.runner import drain, start as start_stream
 from tests import compare as C
 from tests.helpers import T0, binlog, order_row, start, topic_rows
 
@@ -114,6 +114,25 @@ def test_devices_and_orders_share_groups(spark, tmp_path, monkeypatch):
                      ("order_amount", "10"): 3.9}
 
 
+def test_a_large_feed_in_one_file_is_dealt_over_several_files_per_micro_batch(spark, tmp_path, monkeypatch):
+    data, root = str(tmp_path / "data"), str(tmp_path / "job")
+    msgs = topic_rows(spark, [(n, T0 + n * 1000, start(f"m{n}", T0 + n * 1000)) for n in range(600)])
+    msgs.coalesce(1).write.parquet(str(tmp_path / "written"))
+    (file,) = (tmp_path / "written").glob("*.parquet")
+    (tmp_path / "data").mkdir()
+    (tmp_path / "data/startup_msgs.parquet").write_bytes(file.read_bytes())
+    monkeypatch.setattr(tables, "DEALT_FILE_BYTES", file.stat().st_size // 10)
+    batches = {}
+    for _ in range(2):  # A second run finds the dealt feed and has nothing left to read.
+        drain(start_stream(read_stream_input(spark, data, "startup_msgs", root),
+                           lambda batch, n: batches.update({n: {r["seq"] for r in batch.collect()}}),
+                           f"{root}/checkpoint"))
+    assert [len(list((tmp_path / f"job/feeds/startup_msgs/part-{part}").glob("*.parquet"))) for part in range(3)] == [4, 4, 4]
+    seqs = [batches[n] for n in sorted(batches)]
+    assert len(seqs) == 3 and sum(map(len, seqs)) == 600 and set.union(*seqs) == set(range(600))
+    assert max(seqs[0]) < min(seqs[1]) and max(seqs[1]) < min(seqs[2])
+
+
 def test_a_day_without_cells(spark, small_dir):
     cells = spark.createDataFrame([], "metric string, day string, hour string, value double")
     assert [r["value"] for r in R.tiles(cells, "2020-01-01").collect()] == [0.0, 0.0, None]
